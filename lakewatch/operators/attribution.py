@@ -110,7 +110,8 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
                        max_unanchored_rows: int = 10_000) -> DataFrame:
     """The substring rule as exact equi-joins.
 
-    For a stored ``src = "src=" + K``, ``"src=" + P`` contains it exactly when
+    The snapshot's stored ``src`` is used when present (else it is derived
+    from the location).  For a stored ``src = "src=" + K``, ``"src=" + P`` contains it exactly when
     some anchor ``A`` of ``P`` (see :func:`_anchors`) starts with ``K``.  With
     ``K = parent/leaf``, that means ``A`` has a segment following ``parent``
     that starts with ``leaf``.  So the join key is ``(date, parent, leaf)``,
@@ -121,8 +122,9 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     prefix) are matched by a plain substring test against a broadcast of
     those rows, which must stay below ``max_unanchored_rows``.
     """
-    snap = snapshot.select("date", "db", "table_name", "location",
-                           paths.location_match_key("location", fs_prefix).alias("src"))
+    src = (F.col("src") if "src" in snapshot.columns
+           else paths.location_match_key("location", fs_prefix))
+    snap = snapshot.select("date", "db", "table_name", "location", src.alias("src"))
     snap = snap.where(F.col("src").isNotNull() & F.col("date").isNotNull())
     ev = (events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
           .withColumn("event_id", F.monotonically_increasing_id()))

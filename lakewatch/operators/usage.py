@@ -162,3 +162,47 @@ def access_anomaly_days(counts: DataFrame, min_days: int = 5, sigmas: float = 3.
                         & (F.col("n") > F.col("m") + sigmas * F.col("s")))
             .select("date", "db", "table_name", "n",
                     ((F.col("n") - F.col("m")) / F.col("s")).alias("z")))
+
+
+def command_mix(counts: DataFrame, commands) -> DataFrame:
+    """Per table: total events and the share of each command."""
+    pivot = (counts.groupBy("db", "table_name").pivot("cmd", list(commands))
+             .agg(F.sum("cmdcount")).na.fill(0))
+    total = sum((F.col(c) for c in commands), F.lit(0))
+    return pivot.select("db", "table_name", total.cast("bigint").alias("n_events"),
+                        *[(F.col(c) / total).alias(f"{c}_share") for c in commands])
+
+
+def table_access_clusters(counts: DataFrame, commands, k: int = 4, seed: int = 11) -> DataFrame:
+    """Cluster tables by their command mix with k-means, and name each cluster.
+
+    Features are each table's shares of reads (``open``), writes
+    (``create``, ``append``, ``mkdirs``) and churn (``delete``, ``rename``).
+    A cluster is named by its centre's largest share: ``read-mostly``,
+    ``write-heavy`` or ``churn``.  Training is distributed (MLlib k-means);
+    only the k centres come back to the driver.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    mix = command_mix(counts, commands)
+    share = {c: F.col(f"{c}_share") for c in commands}
+    feats = mix.select(
+        "db", "table_name", "n_events",
+        share["open"].alias("read_share"),
+        (share["create"] + share["append"] + share["mkdirs"]).alias("write_share"),
+        (share["delete"] + share["rename"]).alias("churn_share"))
+    cols = ["read_share", "write_share", "churn_share"]
+    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
+    n_tables = vec.limit(k).count()
+    model = KMeans(k=max(1, min(k, n_tables)), seed=seed, featuresCol="features",
+                   predictionCol="cluster").fit(vec)
+    names = []
+    for i, centre in enumerate(model.clusterCenters()):
+        label = ("read-mostly", "write-heavy", "churn")[int(max(range(3), key=lambda j: centre[j]))]
+        names.append((i, label))
+    spark = counts.sparkSession
+    labels = spark.createDataFrame(names, "cluster int, profile string")
+    return (model.transform(vec).drop("features")
+            .join(F.broadcast(labels), "cluster")
+            .select("db", "table_name", "n_events", *cols, "cluster", "profile"))

@@ -101,7 +101,8 @@ class UsageStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return _dates_filter(reader.parquet(self.path), dates)
+        out = _dates_filter(reader.parquet(self.path), dates)
+        return out.select(*schema.fieldNames()) if schema is not None else out
 
 
 # --- JDBC forms of the stores -------------------------------------------
