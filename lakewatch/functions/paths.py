@@ -6,7 +6,7 @@ paths in the audit log carry no file system prefix (``/warehouse/x.db/t/f``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,17 @@ def log_path_key(location, fs_prefix: str) -> Column:
     )
 
 
+def segment_count(path) -> Column:
+    """Number of ``/``-separated segments: one more than the number of slashes."""
+    p = _col(path)
+    return F.length(p) - F.length(F.replace(p, F.lit("/"), F.lit(""))) + 1
+
+
+def prefix_at(path, depth) -> Column:
+    """The prefix of ``path`` made of its first ``depth`` segments."""
+    return F.call_function("substring_index", _col(path), F.lit("/"), _col(depth))
+
+
 def path_prefixes(path, min_segments: int = 1) -> Column:
     """Every prefix of ``path`` that ends just before a ``/``, plus the path itself.
 
@@ -56,11 +67,23 @@ def path_prefixes(path, min_segments: int = 1) -> Column:
     That turns the containment test into an equi-join on the prefix.  With
     ``min_segments`` the shortest prefixes are left out.
     """
-    parts = F.split(_col(path), "/")
     return F.transform(
-        F.sequence(F.lit(min_segments), F.greatest(F.size(parts), F.lit(min_segments))),
-        lambda i: F.array_join(F.slice(parts, 1, i), "/"),
-    )
+        F.sequence(F.lit(min_segments), F.greatest(segment_count(path), F.lit(min_segments))),
+        lambda i: prefix_at(path, i))
+
+
+def explode_prefixes(df: DataFrame, path: str, alias: str = "prefix",
+                     min_segments: int = 1) -> DataFrame:
+    """One row per (row of ``df``, prefix of its ``path``), the prefix in ``alias``.
+
+    The same prefixes as :func:`path_prefixes`, generated as a sequence of
+    depths and cut with ``substring_index``: both are compiled expressions,
+    so the explosion stays inside whole-stage code generation.
+    """
+    depth = "__prefix_depth"
+    n = F.greatest(segment_count(path), F.lit(min_segments))
+    return (df.select("*", F.explode(F.sequence(F.lit(min_segments), n)).alias(depth))
+            .withColumn(alias, prefix_at(path, depth)).drop(depth))
 
 
 def is_under(path, location_key) -> Column:

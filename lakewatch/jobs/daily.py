@@ -130,7 +130,8 @@ def daily_usage_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = SnapshotStore(spark, f"{work}/snapshots", snapshots(t))
     backfill = UsageStore(spark, f"{work}/backfill", partition_by="run_date")
     out = plan.daily_usage_backfill(spark, plan.MetastoreInputs.from_tables(t), t.fs_files,
-                                    t.audit_lines, days, store, backfill, f"{work}/run", SETTINGS)
+                                    t.audit_lines, days, store, backfill, f"{work}/run", SETTINGS,
+                                    days_per_job=15)
     return out.select("run_date", "date", "db", "table_name", "location", "cmd", "cmdcount",
                       "filesize")
 

@@ -40,7 +40,7 @@ def table_keys(snapshot: DataFrame, fs_prefix: str) -> DataFrame:
 
 def _segment_join(events: DataFrame, tables: DataFrame, max_broadcast_rows: int,
                   carry: list[str]) -> DataFrame:
-    exploded = events.select(*carry, F.explode(paths.path_prefixes("path")).alias("key"))
+    exploded = paths.explode_prefixes(events.select(*carry), "path", "key")
     if at_most(tables, max_broadcast_rows):
         return exploded.join(F.broadcast(tables), ["date", "key"])
     keyset = tables.select("key").distinct()
@@ -60,23 +60,38 @@ def attribute_segment(events: DataFrame, snapshot: DataFrame, fs_prefix: str = D
 
 def segment_access_counts(events: DataFrame, snapshot: DataFrame,
                           fs_prefix: str = DEFAULT.fs_prefix,
-                          max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
-    """Attributed events counted per (date, db, table_name, location, cmd).
+                          max_broadcast_rows: int = DEFAULT.broadcast_rows,
+                          carry: tuple[str, ...] = (), visible_from: str | None = None,
+                          ) -> DataFrame:
+    """Attributed events counted per (``carry``..., date, db, table_name, location, cmd).
 
     With a broadcastable table side, events are attributed and counted with
     no shuffle of events at all (the count is partially aggregated before its
     shuffle).  Otherwise events are first counted per (date, cmd, path), which
     collapses repeated accesses to one file before the shuffle join.
+
+    ``carry`` names event columns kept in the grouping (such as the log
+    directory day).  ``visible_from`` names a snapshot column: a row whose
+    value is set matches only events whose ``log_day`` is on or after it.
     """
     tables = table_keys(snapshot, fs_prefix)
+    if visible_from is not None:
+        tables = tables.join(snapshot.select("date", "db", "table_name", visible_from),
+                             ["date", "db", "table_name"])
     ev = events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
-    keys = ["date", "db", "table_name", "location", "cmd"]
+    keys = [*carry, "date", "db", "table_name", "location", "cmd"]
+    base = [*carry, "date", "cmd", "path"]
     if at_most(tables, max_broadcast_rows):
-        joined = _segment_join(ev, tables, max_broadcast_rows, ["date", "cmd", "path"])
-        return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("cmdcount"))
-    weighted = ev.groupBy("date", "cmd", "path").agg(F.count(F.lit(1)).alias("n"))
-    joined = _segment_join(weighted, tables, max_broadcast_rows, ["date", "cmd", "path", "n"])
-    return joined.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("cmdcount"))
+        joined = _segment_join(ev, tables, max_broadcast_rows, base)
+        weight = F.lit(1)
+    else:
+        weighted = ev.groupBy(*base).agg(F.count(F.lit(1)).alias("n"))
+        joined = _segment_join(weighted, tables, max_broadcast_rows, [*base, "n"])
+        weight = F.col("n")
+    if visible_from is not None:
+        vis = F.col(visible_from)
+        joined = joined.where(vis.isNull() | (vis <= F.col("log_day")))
+    return joined.groupBy(*keys).agg(F.sum(weight).cast("bigint").alias("cmdcount"))
 
 
 # --- the substring rule --------------------------------------------------

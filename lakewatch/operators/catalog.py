@@ -118,9 +118,9 @@ def nested_location_pairs(kept: DataFrame, max_broadcast_rows: int = DEFAULT.bro
     """
     base = kept.select("db", "table_name",
                        paths.strip_trailing_slashes("location").alias("key"))
-    inner = (base.select(F.col("db").alias("inner_db"), F.col("table_name").alias("inner_table"),
-                         "key", F.explode(paths.path_prefixes("key")).alias("ancestor"))
-             .where(F.col("ancestor") != F.col("key")))
+    inner = (paths.explode_prefixes(
+        base.select(F.col("db").alias("inner_db"), F.col("table_name").alias("inner_table"), "key"),
+        "key", "ancestor").where(F.col("ancestor") != F.col("key")))
     outer = base.select(F.col("db").alias("outer_db"), F.col("table_name").alias("outer_table"),
                         F.col("key").alias("ancestor"))
     return (inner.join(outer, "ancestor")

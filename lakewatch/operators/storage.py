@@ -53,12 +53,12 @@ def path_rollup(files: DataFrame, keys: DataFrame | None = None,
     if keys is None:
         # Directories need a row even when empty, so each directory keeps its
         # own prefix; a file contributes only to its parents.
-        exploded = rows.select("*", F.explode(paths.path_prefixes("path")).alias("prefix"))
+        exploded = paths.explode_prefixes(rows, "path", "prefix")
         exploded = exploded.where(F.col("is_dir") | (F.col("prefix") != F.col("path")))
         return exploded.groupBy("prefix").agg(*_rollup_aggs())
 
     wanted = keys.select("prefix").where(F.col("prefix").isNotNull()).distinct()
-    exploded = rows.select("*", F.explode(paths.path_prefixes("path")).alias("prefix"))
+    exploded = paths.explode_prefixes(rows, "path", "prefix")
     if at_most(wanted, max_broadcast_rows):
         return exploded.join(F.broadcast(wanted), "prefix").groupBy("prefix").agg(*_rollup_aggs())
     return exploded.groupBy("prefix").agg(*_rollup_aggs()).join(wanted, "prefix")
@@ -121,8 +121,7 @@ def file_inventory(kept: DataFrame, files: DataFrame,
     """
     locs = (kept.select("location").where(F.col("location").isNotNull()).distinct()
             .withColumn("prefix", paths.strip_trailing_slashes("location")))
-    exploded = files.select("path", "is_dir", "length",
-                            F.explode(paths.path_prefixes("path")).alias("prefix"))
+    exploded = paths.explode_prefixes(files.select("path", "is_dir", "length"), "path")
     if at_most(locs, max_broadcast_rows):
         locs = F.broadcast(locs)
     return exploded.join(locs, "prefix").select("location", "path", "is_dir", "length")
@@ -145,7 +144,7 @@ def orphan_storage(kept: DataFrame, files: DataFrame, fs_prefix: str,
     keys = (kept.select(paths.strip_trailing_slashes("location").alias("prefix"))
             .where(F.col("prefix").isNotNull()).distinct())
     own = files.where(~F.col("is_dir") & F.col("path").startswith(fs_prefix + "/"))
-    exploded = own.select("path", F.explode(paths.path_prefixes("path")).alias("prefix"))
+    exploded = paths.explode_prefixes(own.select("path"), "path")
     if at_most(keys, max_broadcast_rows):
         keys = F.broadcast(keys)
     covered = exploded.join(keys, "prefix", "left_semi").select("path")

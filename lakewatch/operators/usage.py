@@ -48,7 +48,7 @@ def touched_keys(events: DataFrame, keys: DataFrame,
                  max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
     """Distinct table keys that some event path equals or lies below."""
     distinct_paths = events.select("path").where(F.col("path").isNotNull()).distinct()
-    exploded = distinct_paths.select(F.explode(paths.path_prefixes("path")).alias("key"))
+    exploded = paths.explode_prefixes(distinct_paths, "path", "key").select("key")
     k = keys.select("key").where(F.col("key").isNotNull()).distinct()
     if at_most(k, max_broadcast_rows):
         k = F.broadcast(k)
@@ -72,7 +72,7 @@ def unattributed_paths(events: DataFrame, kept: DataFrame, fs_prefix: str = DEFA
             .where(F.col("key").isNotNull()).distinct())
     if at_most(keys, max_broadcast_rows):
         keys = F.broadcast(keys)
-    covered = (per_path.select("path", F.explode(paths.path_prefixes("path")).alias("key"))
+    covered = (paths.explode_prefixes(per_path.select("path"), "path", "key")
                .join(keys, "key", "left_semi").select("path"))
     return per_path.join(covered, "path", "left_anti").select("path", "n_events")
 

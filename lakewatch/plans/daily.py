@@ -36,9 +36,10 @@ from lakewatch.functions.dates import as_date, snapshot_date
 from lakewatch.operators import audit as audit_ops
 from lakewatch.operators import catalog as cat
 from lakewatch.operators.storage import location_sizes
+from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.usage import size_enrichment, table_access_counts
 from lakewatch.plans.ingest import ingest_audit_lines
-from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, USAGE_COLUMNS
+from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE_COLUMNS
 from lakewatch.session import path_exists
 from lakewatch.settings import DEFAULT, Settings
 from lakewatch.sources.store import SnapshotStore, UsageStore
@@ -170,37 +171,75 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
                        prepared.rejected)
 
 
+def _chunks(days: list, size: int | None) -> list[list]:
+    if not size:
+        return [days] if days else []
+    return [days[i:i + size] for i in range(0, len(days), size)]
+
+
 def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: DataFrame,
                          lines: DataFrame, log_days: list, snapshot_store: SnapshotStore,
                          backfill_store: UsageStore, work_dir: str,
-                         settings: Settings = DEFAULT) -> DataFrame:
-    """Run the daily job once per log directory day, in date order.
-
-    The catalog and sizes are computed once (every run uses today's), and the
-    whole log is parsed once, partitioned by directory day.  Run ``D`` uses
-    run date ``D + 1``, stores the snapshot of ``D`` (insert-if-absent, so
-    later runs see it) and writes its usage rows, tagged with ``run_date``,
-    into the ``run_date`` partition of ``backfill_store`` by dynamic
-    partition overwrite.  A restarted backfill skips days whose partition
-    exists; a day cut short is simply rewritten whole.
+                         settings: Settings = DEFAULT, days_per_job: int | None = 7
+                         ) -> DataFrame:
+    """The daily job once per log directory day, in date order, in few Spark jobs.
+
+    Run ``D`` (run date ``D + 1``) stores the snapshot of ``D``
+    insert-if-absent and counts the events of directory ``D`` against every
+    snapshot row present at that point.  The catalog and sizes are computed
+    once (every run uses today's), and the log is parsed once, partitioned by
+    directory day.  Days are then handled ``days_per_job`` at a time in one
+    attribution pass: a snapshot row that run ``X`` of the chunk inserts is
+    visible to the runs of days on or after ``X``, rows stored before the
+    chunk to all of them, exactly as in one-by-one runs.
+
+    Usage rows, tagged with ``run_date``, replace their ``run_date``
+    partitions of ``backfill_store`` (dynamic partition overwrite), and each
+    finished chunk is recorded under ``work_dir/progress``.  A restarted
+    backfill with the same paths skips recorded days; a chunk cut short is
+    redone whole, which rewrites the same partitions and inserts nothing
+    twice.
     """
-    prepared = prepare_catalog(spark, meta, files, work_dir, settings)
+    progress = f"{work_dir}/progress"
+    done = set()
+    if path_exists(spark, progress):
+        done = {r["log_day"] for r in spark.read.parquet(progress).collect()}
+    todo = sorted(d for d in {as_date(x) for x in log_days} if d not in done)
+    if not todo:
+        return backfill_store.read()
+
+    prepared = prepare_catalog(spark, meta, files, f"{work_dir}/catalog", settings)
     ingest = ingest_audit_lines(audit_ops.completed_log_files(lines), f"{work_dir}/audit",
                                 settings.commands)
-    done = set()
-    if path_exists(spark, backfill_store.path):
-        # One row per finished run: the distinct partition values.
-        done = {r["run_date"] for r in backfill_store.read().select("run_date").distinct()
-                .collect()}
-    for day in sorted(as_date(d) for d in log_days):
-        run_date = day + dt.timedelta(days=1)
-        if run_date in done:
-            continue
-        store_snapshot(prepared, snapshot_store, day, settings)
-        events = ingest.events(spark, log_day=day)
-        dates = [r["date"] for r in events.select("date").distinct().collect()]
-        out = f"{work_dir}/usage/day-{day.isoformat()}"
-        count_usage(spark, events, dates, snapshot_store, prepared.sizes, out, settings)
-        rows = spark.read.parquet(out).withColumn("run_date", F.lit(run_date))
-        backfill_store.append(rows, replace=[run_date])
+    for chunk in _chunks(todo, days_per_job):
+        _backfill_chunk(spark, prepared, ingest.path, chunk, snapshot_store, backfill_store,
+                        f"{work_dir}/usage", settings)
+        spark.createDataFrame([(d,) for d in chunk], "log_day date").write.mode(
+            "append").parquet(progress)
     return backfill_store.read()
+
+
+def _backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_path: str,
+                    days: list, store: SnapshotStore, backfill_store: UsageStore,
+                    usage_dir: str, settings: Settings) -> None:
+    events = (spark.read.parquet(audit_path)
+              .where((F.col("outcome") == "parsed") & F.col("log_day").isin(days))
+              .select("log_day", "date", "cmd", "path"))
+    # Event dates are calendar days: a small, bounded set.
+    event_dates = [r["date"] for r in events.select("date").distinct().collect()]
+    before = store.read(sorted(set(event_dates) | set(days)))
+    rows = snapshot_rows(prepared.kept, prepared.sizes, days[0], settings.fs_prefix).drop("date")
+    new = rows.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("date"), *rows.columns)
+    inserted = new.select(*SNAPSHOT_COLUMNS).join(before.select(*SNAPSHOT_KEY), SNAPSHOT_KEY,
+                                                  "left_anti")
+    visible = (before.withColumn("visible_from", F.lit(None).cast("date"))
+               .unionByName(inserted.withColumn("visible_from", F.col("date"))))
+    counts = segment_access_counts(events, visible, settings.fs_prefix, settings.broadcast_rows,
+                                   carry=("log_day",), visible_from="visible_from")
+    out = f"{usage_dir}/{days[0].isoformat()}"
+    (counts.join(prepared.sizes.select("location", "filesize"), "location")
+     .select(F.date_add("log_day", 1).alias("run_date"), *USAGE_COLUMNS)
+     .write.mode("overwrite").parquet(out))
+    run_dates = [d + dt.timedelta(days=1) for d in days]
+    backfill_store.append(spark.read.parquet(out), replace=run_dates)
+    store.insert_if_absent(new, days)

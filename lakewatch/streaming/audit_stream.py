@@ -86,8 +86,8 @@ def start_access_counts(lines: DataFrame, snapshot: DataFrame, out_dir: str,
     tables = table_keys(snapshot, settings.fs_prefix)
     if at_most(tables, settings.broadcast_rows):
         tables = F.broadcast(tables)
-    exploded = events.select("event_day", "date", "cmd",
-                             F.explode(paths.path_prefixes("path")).alias("key"))
+    exploded = paths.explode_prefixes(events.select("event_day", "date", "cmd", "path"),
+                                      "path", "key").drop("path")
     counts = (exploded.join(tables, ["date", "key"])
               .groupBy("event_day", "db", "table_name", "cmd")
               .agg(F.count(F.lit(1)).alias("cmdcount")))
