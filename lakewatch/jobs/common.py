@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewatch.operators import audit as audit_ops
 from lakewatch.operators import catalog as cat
-from lakewatch.operators.history import typed_snapshot
+from lakewatch.operators.history import text_snapshot_history, typed_snapshot
 from lakewatch.operators.storage import location_sizes
 from lakewatch.settings import DEFAULT
 from lakewatch.sources.tables import WarehouseTables
@@ -39,6 +39,11 @@ def snapshots(t: WarehouseTables) -> DataFrame:
     return typed_snapshot(t.snapshot_store)
 
 
+def snapshot_history(t: WarehouseTables):
+    """The exported text snapshots as a store history that prunes by date."""
+    return text_snapshot_history(t.snapshot_store)
+
+
 # --- SQL building blocks (DuckDB) ------------------------------------------
 # Each is a WITH-list item; the queries below combine them.  They state the
 # rules directly (starts_with tests, correlated sums) rather than the

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import audit as fa
 from lakewatch.jobs.common import (AUDIT_CTES, KEPT_CTES, LOG_DAY_SQL, SETTINGS, SIZES_CTE,
-                                   SNAP_CTE, attributed_cte, log_key, snapshots, tables, under)
+                                   SNAP_CTE, attributed_cte, log_key, snapshot_history, tables, under)
 from lakewatch.operators import audit as audit_ops
 from lakewatch.plans import daily as plan
 from lakewatch.plans.ingest import ingest_audit_lines
@@ -36,7 +36,7 @@ def _run_daily(spark, tables_dir, name, lag_days=1, remote=False, with_history=T
                replace_dates=None):
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, name)
-    store = SnapshotStore(spark, f"{work}/snapshots", snapshots(t) if with_history else None)
+    store = SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t) if with_history else None)
     ustore = UsageStore(spark, f"{work}/usage")
     day = RUN_DATE - dt.timedelta(days=lag_days)
     res = plan.daily_table_usage(
@@ -50,7 +50,7 @@ def daily_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the catalog snapshot of 2024-03-30 and return that day's stored rows."""
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, "daily_table_snapshot")
-    store = SnapshotStore(spark, f"{work}/snapshots", snapshots(t))
+    store = SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t))
     res = plan.daily_table_snapshot(spark, plan.MetastoreInputs.from_tables(t), t.fs_files,
                                     store, RUN_DATE, f"{work}/run", 1, SETTINGS)
     return res.snapshot.select(*SNAPSHOT_COLUMNS)
@@ -106,7 +106,7 @@ def snapshot_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame
     """Insert the 2024-03-30 rows into the history, twice; the second insert writes nothing."""
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, "snapshot_insert_if_absent")
-    store = SnapshotStore(spark, f"{work}/snapshots", snapshots(t))
+    store = SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t))
     prepared = plan.prepare_catalog(spark, plan.MetastoreInputs.from_tables(t), t.fs_files,
                                     f"{work}/run", SETTINGS)
     day = RUN_DATE - dt.timedelta(days=1)
@@ -127,7 +127,7 @@ def daily_usage_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = [r["log_day"] for r in t.audit_lines
             .select(fa.log_day("file_name").alias("log_day"))
             .where(F.col("log_day").between(BACKFILL_FROM, BACKFILL_TO)).distinct().collect()]
-    store = SnapshotStore(spark, f"{work}/snapshots", snapshots(t))
+    store = SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t))
     backfill = UsageStore(spark, f"{work}/backfill", partition_by="run_date")
     out = plan.daily_usage_backfill(spark, plan.MetastoreInputs.from_tables(t), t.fs_files,
                                     t.audit_lines, days, store, backfill, f"{work}/run", SETTINGS,

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.jobs.common import KEPT_CTES, SETTINGS, SNAP_CTE, kept, snapshots, tables
+from lakewatch.jobs.common import (KEPT_CTES, SETTINGS, SNAP_CTE, kept, snapshot_history,
+                                   snapshots, tables)
 from lakewatch.operators import history as hist
 
 SCAN_FROM, SCAN_TO = dt.date(2024, 3, 25), dt.date(2024, 3, 29)
@@ -92,7 +93,7 @@ DIFF_DATE = dt.date(2024, 3, 29)
 def catalog_snapshot_diff(spark: SparkSession, tables_dir: str, date=DIFF_DATE) -> DataFrame:
     """Tables added, dropped or moved between the last stored snapshot and the catalog."""
     t = tables(spark, tables_dir)
-    old = snapshots(t).where(F.col("date") == F.lit(date))
+    old = snapshot_history(t)([date])
     return hist.catalog_snapshot_diff(old, kept(t))
 
 

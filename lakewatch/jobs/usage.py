@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.jobs.common import (AUDIT_CTES, COUNTS_CTE, KEPT_CTES, SETTINGS, SIZES_CTE,
                                    SNAP_CTE, attributed_cte, events, kept, kept_sizes, log_key,
-                                   snapshots, tables, under)
+                                   snapshot_history, snapshots, tables, under)
 from lakewatch.operators import attribution as attr
 from lakewatch.operators import storage as st
 from lakewatch.operators import usage as us
@@ -34,7 +34,7 @@ def attribute_contains(spark: SparkSession, tables_dir: str, date=CONTAINS_DATE)
     """Events of one date matched by the substring rule on the stored ``src``."""
     t = tables(spark, tables_dir)
     ev = events(t).where(F.col("date") == F.lit(date))
-    snap = snapshots(t).where(F.col("date") == F.lit(date))
+    snap = snapshot_history(t)([date])
     return attr.attribute_contains(ev, snap, SETTINGS.fs_prefix, SETTINGS.broadcast_rows)
 
 

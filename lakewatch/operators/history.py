@@ -32,6 +32,21 @@ def typed_snapshot(text_rows: DataFrame) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
+def text_snapshot_history(text_rows: DataFrame):
+    """A history reader over text snapshot rows for :class:`SnapshotStore`.
+
+    Wanted dates are matched on the stored text (a valid ``yyyy-MM-dd`` date
+    has exactly one spelling), so the filter reaches the scan of the text
+    rows instead of parsing all of them first.
+    """
+    def read(dates=None) -> DataFrame:
+        rows = text_rows
+        if dates is not None:
+            rows = rows.where(F.col("date").isin([d.isoformat() for d in dates]))
+        return typed_snapshot(rows)
+    return read
+
+
 def stored_snapshot_validation(text_rows: DataFrame, fs_prefix: str) -> DataFrame:
     """Text snapshot rows failing at least one check, with the sorted failed checks."""
     def is_int(c):

@@ -46,12 +46,19 @@ def size_enrichment(counts: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def touched_keys(events: DataFrame, keys: DataFrame,
                  max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
-    """Distinct table keys that some event path equals or lies below."""
-    distinct_paths = events.select("path").where(F.col("path").isNotNull()).distinct()
-    exploded = paths.explode_prefixes(distinct_paths, "path", "key").select("key")
+    """Distinct table keys that some event path equals or lies below.
+
+    With a small key set, each event's prefixes are filtered against the
+    broadcast keys right after the scan and only surviving keys are
+    de-duplicated (map-side first), so no per-path data is shuffled.
+    Otherwise distinct paths are formed first and then joined.
+    """
     k = keys.select("key").where(F.col("key").isNotNull()).distinct()
+    ev = events.select("path").where(F.col("path").isNotNull())
     if at_most(k, max_broadcast_rows):
-        k = F.broadcast(k)
+        return (paths.explode_prefixes(ev, "path", "key").select("key")
+                .join(F.broadcast(k), "key", "left_semi").distinct())
+    exploded = paths.explode_prefixes(ev.distinct(), "path", "key").select("key")
     return exploded.join(k, "key", "left_semi").distinct()
 
 

@@ -33,10 +33,13 @@ def _dates_filter(df: DataFrame, dates) -> DataFrame:
 class SnapshotStore:
     """Daily snapshot rows keyed by ``(date, db, table_name)``."""
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, history=None):
+        """``history`` is a typed DataFrame of older rows, or a function of the
+        wanted dates (None for all) returning them, so a reader can push the
+        date filter into its own scan."""
         self.spark = spark
         self.path = path.rstrip("/")
-        self.history = history.select(*SNAPSHOT_COLUMNS) if history is not None else None
+        self.history = history
 
     def _stored(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
@@ -46,15 +49,25 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
+    def _history(self, dates) -> DataFrame | None:
+        if self.history is None:
+            return None
+        if callable(self.history):
+            return self.history(dates).select(*SNAPSHOT_COLUMNS)
+        return _dates_filter(self.history.select(*SNAPSHOT_COLUMNS), dates)
+
     def read(self, dates=None) -> DataFrame:
         """All rows (history and stored), optionally only of ``dates``."""
-        parts = [p for p in (self.history, self._stored()) if p is not None]
+        stored = self._stored()
+        parts = [p for p in (self._history(dates),
+                             _dates_filter(stored, dates) if stored is not None else None)
+                 if p is not None]
         if not parts:
             return self.spark.createDataFrame([], SNAPSHOT)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return _dates_filter(out, dates)
+        return out
 
     def insert_if_absent(self, rows: DataFrame, dates) -> int:
         """Append the rows whose key is not stored yet; return how many were written.
