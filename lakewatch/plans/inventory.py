@@ -8,7 +8,6 @@ the file system listing.  The key is ``(db, table_name)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakewatch.functions import ddl as fddl
 from lakewatch.operators import catalog as cat
@@ -29,30 +28,3 @@ def catalog_size_inventory(spark: SparkSession, listing: DataFrame, tbls: DataFr
     out = inv.join(sizes, "location", "left").select("db", "table_name", "location", "filesize")
     out.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
-
-
-def session_catalog_listing(spark: SparkSession) -> DataFrame:
-    """``db, tables`` for the databases of the session's SQL catalog.
-
-    Lists through the catalog API, so it needs no metastore credentials.
-    Temporary views are left out.  Catalog calls run on the driver, one per
-    database; for very large catalogs read the metastore relations instead.
-    """
-    rows = []
-    for db in spark.catalog.listDatabases():
-        names = sorted(t.name for t in spark.catalog.listTables(db.name) if not t.isTemporary)
-        rows.append((db.name, names))
-    return spark.createDataFrame(rows, "db string, tables array<string>")
-
-
-def session_table_locations(spark: SparkSession, db: str) -> DataFrame:
-    """``db, table_name, location`` of one database's tables, from ``SHOW TABLE EXTENDED``.
-
-    ``SHOW CREATE TABLE`` omits the location of managed tables, so the
-    ``Location:`` line of the extended information is read instead.
-    """
-    info = spark.sql(f"SHOW TABLE EXTENDED IN `{db}` LIKE '*'")
-    return (info.where(~F.col("isTemporary"))
-            .select(F.col("namespace").alias("db"), F.col("tableName").alias("table_name"),
-                    F.nullif(F.regexp_extract("information", r"(?m)^Location: (.*)$", 1),
-                             F.lit("")).alias("location")))
