@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 # Token positions (0-based) of the date, command and path in each layout.
 LAYOUTS = {13: (0, 8, 9), 16: (0, 11, 12)}
 
+# Position of the ``ugi=`` token, the same in both layouts.  For a proxy
+# call it names the user on whose behalf the proxy acted.
+USER_POSITION = 5
+
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -57,6 +61,12 @@ def parsed_fields(tokens: Column) -> dict[str, Column]:
     }
 
 
+def user_name(tokens: Column) -> Column:
+    """The calling user (``ugi=`` without its prefix) of an accepted layout, else NULL."""
+    n = F.size(tokens)
+    return F.when(n.isin(*LAYOUTS), strip_prefix(F.get(tokens, USER_POSITION), "ugi="))
+
+
 def log_day(file_name) -> Column:
     """The ``yyyyMMdd`` directory holding a log file, as a date."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name

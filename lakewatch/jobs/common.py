@@ -82,14 +82,16 @@ PARSED_CTE = """fields AS (
   SELECT file_name, value, CAST(len(t) AS INTEGER) AS n_tokens,
          CASE len(t) WHEN 13 THEN t[1] WHEN 16 THEN t[1] END AS date_tok,
          CASE len(t) WHEN 13 THEN t[9] WHEN 16 THEN t[12] END AS cmd_tok,
-         CASE len(t) WHEN 13 THEN t[10] WHEN 16 THEN t[13] END AS path_tok
+         CASE len(t) WHEN 13 THEN t[10] WHEN 16 THEN t[13] END AS path_tok,
+         CASE WHEN len(t) IN (13, 16) THEN t[6] END AS user_tok
   FROM tokens),
 parsed AS (
   SELECT file_name, value, n_tokens,
          CASE WHEN regexp_full_match(date_tok, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN CAST(try_strptime(date_tok, '%Y-%m-%d') AS DATE) END AS date,
          CASE WHEN starts_with(cmd_tok, 'cmd=') THEN substr(cmd_tok, 5) END AS cmd,
-         CASE WHEN starts_with(path_tok, 'src=') THEN substr(path_tok, 5) END AS path
+         CASE WHEN starts_with(path_tok, 'src=') THEN substr(path_tok, 5) END AS path,
+         CASE WHEN starts_with(user_tok, 'ugi=') THEN substr(user_tok, 5) END AS user
   FROM fields)"""
 
 EVENTS_CTE = """events AS (

@@ -152,6 +152,14 @@ def audit_events_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.events(spark)
 
 
+def quarantined_audit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines the ingest set aside, with their file, directory day and reason."""
+    t = tables(spark, tables_dir)
+    work = new_run_dir(spark, "quarantined_audit_lines")
+    res = ingest_audit_lines(t.audit_lines, f"{work}/audit", SETTINGS.commands)
+    return res.quarantine(spark).select("log_day", "file_name", "reason", "value")
+
+
 # --- reference SQL -----------------------------------------------------------
 
 
@@ -291,3 +299,16 @@ def usage_rerun_sql() -> str:
 
 
 USAGE_RERUN_REPLACE_DATE_SQL = usage_rerun_sql()
+
+
+QUARANTINED_AUDIT_LINES_SQL = f"""WITH {AUDIT_CTES}
+SELECT {LOG_DAY_SQL} AS log_day, file_name,
+       CASE WHEN n_tokens NOT IN (13, 16) THEN 'layout'
+            WHEN cmd IS NULL OR cmd NOT IN ('open', 'create', 'append', 'delete', 'mkdirs', 'rename')
+            THEN 'command'
+            ELSE 'bad_date' END AS reason,
+       value
+FROM parsed
+WHERE NOT ends_with(file_name, 'tmp')
+  AND (n_tokens NOT IN (13, 16) OR cmd IS NULL
+       OR cmd NOT IN ('open', 'create', 'append', 'delete', 'mkdirs', 'rename') OR date IS NULL)"""

@@ -165,3 +165,34 @@ WHERE days >= 5 AND s > 0 AND n > m + 3 * s"""
 def table_access_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables grouped by command mix: read-mostly, write-heavy or churn."""
     return us.table_access_clusters(table_access_counts(spark, tables_dir), SETTINGS.commands)
+
+
+def user_table_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who touched which table: attributed events per day, user, table and command."""
+    from lakewatch.operators.audit import events_with_user
+    t = tables(spark, tables_dir)
+    return us.user_table_access(events_with_user(t.audit_lines, SETTINGS.commands), snapshots(t),
+                                SETTINGS.fs_prefix, SETTINGS.broadcast_rows)
+
+
+USER_TABLE_ACCESS_SQL = f"""WITH {AUDIT_CTES},
+{SNAP_CTE},
+user_events AS (
+  SELECT date, cmd, path, user FROM parsed
+  WHERE NOT ends_with(file_name, 'tmp')
+    AND cmd IN ('open', 'create', 'append', 'delete', 'mkdirs', 'rename'))
+SELECT e.date, e.user, s.db, s.table_name, e.cmd, COUNT(*) AS cmdcount
+FROM user_events e JOIN snap s ON e.date = s.date
+WHERE {under('e.path', log_key('s.location'))}
+GROUP BY e.date, e.user, s.db, s.table_name, e.cmd"""
+
+
+def cold_storage_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty idle tables holding the most bytes: the first place to reclaim space."""
+    return us.cold_storage_candidates(idle_tables(spark, tables_dir), 20)
+
+
+COLD_STORAGE_CANDIDATES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY filesize DESC, db, table_name) AS INTEGER) AS rank,
+       db, table_name, location, filesize
+FROM ({IDLE_TABLES_SQL}) WHERE filesize IS NOT NULL
+ORDER BY filesize DESC, db, table_name LIMIT 20"""

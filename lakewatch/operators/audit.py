@@ -26,6 +26,15 @@ def audit_parse(lines: DataFrame) -> DataFrame:
         "file_name", "value", *[c.alias(n) for n, c in fields.items()])
 
 
+def events_with_user(lines: DataFrame, commands=DEFAULT.commands) -> DataFrame:
+    """Tracked events of finished log files with the calling ``user``."""
+    parsed = with_tokens(completed_log_files(lines))
+    fields = fa.parsed_fields(F.col("tokens"))
+    return (parsed.select(fields["date"].alias("date"), fields["cmd"].alias("cmd"),
+                          fields["path"].alias("path"), fa.user_name(F.col("tokens")).alias("user"))
+            .where(F.col("cmd").isin(*commands)))
+
+
 def completed_log_files(lines: DataFrame) -> DataFrame:
     """Lines of finished log files; files whose name ends in ``tmp`` are skipped."""
     return lines.where(~fa.is_unfinished_log("file_name"))

@@ -213,3 +213,19 @@ def table_access_clusters(counts: DataFrame, commands, k: int = 4, seed: int = 1
     return (model.transform(vec).drop("features")
             .join(F.broadcast(labels), "cluster")
             .select("db", "table_name", "n_events", *cols, "cluster", "profile"))
+
+
+def user_table_access(events: DataFrame, snapshot: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
+                      max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Attributed events per (date, user, db, table_name, cmd)."""
+    counts = segment_access_counts(events, snapshot, fs_prefix, max_broadcast_rows,
+                                   carry=("user",))
+    return counts.groupBy("date", "user", "db", "table_name", "cmd").agg(
+        F.sum("cmdcount").cast("bigint").alias("cmdcount"))
+
+
+def cold_storage_candidates(idle: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` idle tables holding the most bytes, ranked from 1."""
+    sized = idle.where(F.col("filesize").isNotNull())
+    return _ranked(sized, [F.desc("filesize"), F.asc("db"), F.asc("table_name")], k,
+                   ["db", "table_name", "location", "filesize"])
