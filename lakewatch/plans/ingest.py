@@ -1,11 +1,15 @@
 """Audit-log ingest: raw lines to a typed events table plus a quarantine.
 
 One pass over the lines writes both outputs: every line of a finished log
-file is stored once under ``outcome=<why>`` and ``log_day=<directory day>``
-partitions.  ``outcome=parsed`` rows are the events (date, cmd, path); the
-other outcomes (``layout``, ``command``, ``bad_date``) form the quarantine
-and keep the file name and raw text.  Readers prune to the partitions they
-need, so the events reader never touches quarantined text.
+file is stored once under an ``outcome=<why>`` partition.  ``outcome=parsed``
+rows are the events (date, cmd, path); the other outcomes (``layout``,
+``command``, ``bad_date``) form the quarantine and keep the file name and raw
+text.  Readers prune to the partitions they need, so the events reader never
+touches quarantined text.
+
+Rows are sorted by directory day within each written file, so a reader of
+one day skips other days' row groups by their statistics.  (Partitioning by
+day as well would make every task write one file per day it holds.)
 """
 
 from __future__ import annotations
@@ -60,7 +64,8 @@ def ingest_audit_lines(lines: DataFrame, out_path: str, commands=DEFAULT.command
         F.when(~parsed, F.col("file_name")).alias("file_name"),
         F.when(~parsed, F.col("value")).alias("value"),
         "date", "cmd", "path", "log_day", "outcome")
-    out.write.mode(mode).partitionBy("outcome", "log_day").parquet(out_path)
+    (out.sortWithinPartitions("outcome", "log_day", "date")
+     .write.mode(mode).partitionBy("outcome").parquet(out_path))
     got = obs.get
     counts = {o: int(got[o]) for o in OUTCOMES}
     return IngestResult(out_path, counts, list(got["dates"] or []))

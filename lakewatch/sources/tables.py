@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewatch.schemas import INPUT_SCHEMAS
 
 
+# Relations whose rows feed CPU-bound work (tokenizing log lines, exploding
+# paths into prefixes).  An export written as a few large row groups is read
+# by as few tasks; such an input is spread over the session's cores first.
+# Inputs already split finer than that (any real log volume) are read as is.
+SPREAD = ("audit_lines", "fs_files")
+
+
 class WarehouseTables:
     """Lazy accessor for the relations of one export folder."""
 
@@ -29,7 +36,12 @@ class WarehouseTables:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        if name in SPREAD:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_SCHEMAS:
