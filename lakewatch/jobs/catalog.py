@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakewatch.functions import ddl as fddl
 from lakewatch.jobs.common import (CATALOG_CTE, KEPT_CTES, SERDE_KEPT_CTE, SETTINGS, catalog,
@@ -152,7 +151,3 @@ TABLE_DEFINITION_SCAN_SQL = f"""SELECT db, table_name, starts_with(ddl, 'CREATE
             THEN regexp_extract(ddl, '{_DDL_PATTERN.replace("'", "''")}', 1) END AS location
 FROM table_ddl"""
 
-
-def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Only the rejected rows of :func:`catalog_validation`."""
-    return catalog_validation(spark, tables_dir).where(F.col("reject_reason").isNotNull())

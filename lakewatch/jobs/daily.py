@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lakewatch.functions import audit as fa
 from lakewatch.jobs.common import (AUDIT_CTES, KEPT_CTES, LOG_DAY_SQL, SETTINGS, SIZES_CTE,
                                    SNAP_CTE, attributed_cte, log_key, snapshot_history, tables, under)
-from lakewatch.operators import audit as audit_ops
 from lakewatch.plans import daily as plan
 from lakewatch.plans.ingest import ingest_audit_lines
 from lakewatch.plans.inventory import catalog_size_inventory as inventory_plan

@@ -40,7 +40,7 @@ from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.usage import size_enrichment, table_access_counts
 from lakewatch.plans.ingest import ingest_audit_lines
 from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE_COLUMNS
-from lakewatch.session import path_exists
+from lakewatch.session import fresh_dir, path_exists
 from lakewatch.settings import DEFAULT, Settings
 from lakewatch.sources.store import SnapshotStore, UsageStore
 
@@ -103,15 +103,15 @@ def sizes_for(kept: DataFrame, files: DataFrame, settings: Settings, remote: boo
 
 def prepare_catalog(spark: SparkSession, meta: MetastoreInputs, files: DataFrame, work_dir: str,
                     settings: Settings = DEFAULT, remote: bool = False) -> PreparedCatalog:
-    """Steps 1 and 2; sizes and rejects are written to ``work_dir`` and read back."""
+    """Steps 1 and 2; sizes and rejects are written below ``work_dir`` and read back."""
     validated = cat.catalog_validation(cat.serde_filter(
         cat.catalog_join(meta.tbls, meta.dbs, meta.sds, meta.serdes), settings.hbase_marker))
     kept, rejected = cat.split_valid(validated)
-    rejected.write.mode("overwrite").parquet(f"{work_dir}/rejected")
-    sizes_for(kept, files, settings, remote).write.mode("overwrite").parquet(f"{work_dir}/sizes")
-    return PreparedCatalog(kept.select(*CATALOG_COLUMNS),
-                           spark.read.parquet(f"{work_dir}/sizes"),
-                           spark.read.parquet(f"{work_dir}/rejected"))
+    out = fresh_dir(work_dir)
+    rejected.write.parquet(f"{out}/rejected")
+    sizes_for(kept, files, settings, remote).write.parquet(f"{out}/sizes")
+    return PreparedCatalog(kept.select(*CATALOG_COLUMNS), spark.read.parquet(f"{out}/sizes"),
+                           spark.read.parquet(f"{out}/rejected"))
 
 
 def store_snapshot(prepared: PreparedCatalog, store: SnapshotStore, date,
@@ -139,7 +139,7 @@ def count_usage(spark: SparkSession, events: DataFrame, dates: list, store: Snap
     counts_obs, usage_obs = Observation("counts"), Observation("usage")
     counts = counts.observe(counts_obs, F.count(F.lit(1)).alias("n"))
     usage = size_enrichment(counts, sizes).observe(usage_obs, F.count(F.lit(1)).alias("n"))
-    usage.select(*USAGE_COLUMNS).write.mode("overwrite").parquet(out_path)
+    usage.select(*USAGE_COLUMNS).write.parquet(out_path)
     return {"counts": int(counts_obs.get["n"]), "usage": int(usage_obs.get["n"])}
 
 
@@ -157,12 +157,13 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
     prepared = prepare_catalog(spark, meta, files, work_dir, settings, remote)
     inserted = store_snapshot(prepared, snapshot_store, date, settings)
 
+    attempt = fresh_dir(work_dir)
     day_lines = audit_ops.lines_in_directory(lines, log_dir)
-    ingest = ingest_audit_lines(day_lines, f"{work_dir}/audit", settings.commands)
+    ingest = ingest_audit_lines(day_lines, f"{attempt}/audit", settings.commands)
     events = ingest.events(spark)
     counted = count_usage(spark, events, ingest.dates, snapshot_store, prepared.sizes,
-                          f"{work_dir}/usage", settings)
-    usage = spark.read.parquet(f"{work_dir}/usage")
+                          f"{attempt}/usage", settings)
+    usage = spark.read.parquet(f"{attempt}/usage")
     usage_store.append(usage, replace=replace_dates)
 
     metrics = {"events": ingest.n_events, **counted}
@@ -208,12 +209,13 @@ def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: Data
     if not todo:
         return backfill_store.read()
 
-    prepared = prepare_catalog(spark, meta, files, f"{work_dir}/catalog", settings)
-    ingest = ingest_audit_lines(audit_ops.completed_log_files(lines), f"{work_dir}/audit",
+    attempt = fresh_dir(work_dir)
+    prepared = prepare_catalog(spark, meta, files, attempt, settings)
+    ingest = ingest_audit_lines(audit_ops.completed_log_files(lines), f"{attempt}/audit",
                                 settings.commands)
     for chunk in _chunks(todo, days_per_job):
         _backfill_chunk(spark, prepared, ingest.path, chunk, snapshot_store, backfill_store,
-                        f"{work_dir}/usage", settings)
+                        f"{attempt}/usage", settings)
         spark.createDataFrame([(d,) for d in chunk], "log_day date").write.mode(
             "append").parquet(progress)
     return backfill_store.read()
@@ -239,7 +241,7 @@ def _backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_path:
     out = f"{usage_dir}/{days[0].isoformat()}"
     (counts.join(prepared.sizes.select("location", "filesize"), "location")
      .select(F.date_add("log_day", 1).alias("run_date"), *USAGE_COLUMNS)
-     .write.mode("overwrite").parquet(out))
+     .write.parquet(out))
     run_dates = [d + dt.timedelta(days=1) for d in days]
     backfill_store.append(spark.read.parquet(out), replace=run_dates)
     store.insert_if_absent(new, days)

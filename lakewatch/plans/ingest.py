@@ -48,7 +48,7 @@ class IngestResult:
 
 
 def ingest_audit_lines(lines: DataFrame, out_path: str, commands=DEFAULT.commands,
-                       mode: str = "overwrite") -> IngestResult:
+                       mode: str = "errorifexists") -> IngestResult:
     """Parse ``lines`` once and write events and quarantine under ``out_path``.
 
     Lines of unfinished (``tmp``) files are skipped and only counted.  The

@@ -26,5 +26,5 @@ def catalog_size_inventory(spark: SparkSession, listing: DataFrame, tbls: DataFr
     inv = listed.join(locations, ["db", "table_name"], "left")
     sizes = location_sizes(inv.select("location").distinct(), files, max_broadcast_rows)
     out = inv.join(sizes, "location", "left").select("db", "table_name", "location", "filesize")
-    out.write.mode("overwrite").parquet(out_path)
+    out.write.parquet(out_path)
     return spark.read.parquet(out_path)

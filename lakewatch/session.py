@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,11 +27,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakewatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared root when it is not yet set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/lakewatch/rdd-checkpoints")
+def fresh_dir(base: str) -> str:
+    """A new, unique folder below ``base`` for one attempt of a job.
+
+    Jobs write their intermediate tables into a fresh folder and never with
+    ``overwrite``, so they cannot remove anything they did not create.
+    """
+    return f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
 
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
@@ -44,13 +45,6 @@ def at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Return ``(broadcast(df), True)`` when its size is proven small, else ``(df, False)``."""
-    if at_most(df, max_rows):
-        return F.broadcast(df), True
-    return df, False
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
