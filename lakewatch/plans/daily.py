@@ -58,6 +58,14 @@ class MetastoreInputs:
     def from_tables(cls, tables) -> "MetastoreInputs":
         return cls(tables.meta_tbls, tables.meta_dbs, tables.meta_sds, tables.meta_serdes)
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict,
+                  num_partitions: int = 8) -> "MetastoreInputs":
+        """Read the relations from the metastore database itself."""
+        from lakewatch.sources.metastore import read_metastore
+        r = read_metastore(spark, url, properties, num_partitions)
+        return cls(r["meta_tbls"], r["meta_dbs"], r["meta_sds"], r["meta_serdes"])
+
 
 @dataclass
 class PreparedCatalog:
