@@ -31,9 +31,9 @@ from lakewatch.settings import DEFAULT
 ATTRIBUTED_COLUMNS = ["date", "db", "table_name", "location", "cmd", "path"]
 
 
-def table_keys(snapshot: DataFrame, fs_prefix: str) -> DataFrame:
+def table_keys(snapshot: DataFrame, fs_prefix: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Snapshot rows with the ``key`` an event path is matched against."""
-    return (snapshot.select("date", "db", "table_name", "location",
+    return (snapshot.select("date", "db", "table_name", "location", *extra,
                             paths.log_path_key("location", fs_prefix).alias("key"))
             .where(F.col("key").isNotNull() & F.col("date").isNotNull()))
 
@@ -74,10 +74,7 @@ def segment_access_counts(events: DataFrame, snapshot: DataFrame,
     directory day).  ``visible_from`` names a snapshot column: a row whose
     value is set matches only events whose ``log_day`` is on or after it.
     """
-    tables = table_keys(snapshot, fs_prefix)
-    if visible_from is not None:
-        tables = tables.join(snapshot.select("date", "db", "table_name", visible_from),
-                             ["date", "db", "table_name"])
+    tables = table_keys(snapshot, fs_prefix, (visible_from,) if visible_from else ())
     ev = events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
     keys = [*carry, "date", "db", "table_name", "location", "cmd"]
     base = [*carry, "date", "cmd", "path"]
