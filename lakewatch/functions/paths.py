@@ -73,15 +73,19 @@ def path_prefixes(path, min_segments: int = 1) -> Column:
 
 
 def explode_prefixes(df: DataFrame, path: str, alias: str = "prefix",
-                     min_segments: int = 1) -> DataFrame:
+                     min_segments: int = 1, max_segments: int | None = None) -> DataFrame:
     """One row per (row of ``df``, prefix of its ``path``), the prefix in ``alias``.
 
     The same prefixes as :func:`path_prefixes`, generated as a sequence of
     depths and cut with ``substring_index``: both are compiled expressions,
-    so the explosion stays inside whole-stage code generation.
+    so the explosion stays inside whole-stage code generation.  Prefixes of
+    fewer than ``min_segments`` or more than ``max_segments`` segments are
+    not generated (a path shorter than ``min_segments`` yields itself).
     """
     depth = "__prefix_depth"
     n = F.greatest(segment_count(path), F.lit(min_segments))
+    if max_segments is not None:
+        n = F.least(n, F.lit(max(max_segments, min_segments)))
     return (df.select("*", F.explode(F.sequence(F.lit(min_segments), n)).alias(depth))
             .withColumn(alias, prefix_at(path, depth)).drop(depth))
 
