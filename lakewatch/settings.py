@@ -1,7 +1,7 @@
 """Run settings shared by the jobs.
 
-The values describe the warehouse being watched, the way the reference
-deployment configured them in a properties file: the default file system's
+The values describe the warehouse being watched, as a deployment would
+keep them in a properties file: the default file system's
 URI prefix, the remote cluster that mirrors some tables, the six audited
 commands, and the tuning bounds used when deciding whether a side of a join
 may be broadcast.
