@@ -38,7 +38,7 @@ from lakewatch.operators import catalog as cat
 from lakewatch.operators.storage import location_sizes
 from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.usage import size_enrichment, table_access_counts
-from lakewatch.plans.ingest import ingest_audit_lines
+from lakewatch.plans.ingest import INGESTED, ingest_audit_lines
 from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE_COLUMNS
 from lakewatch.session import fresh_dir, path_exists
 from lakewatch.settings import DEFAULT, Settings
@@ -232,7 +232,7 @@ def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: Data
 def _backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_path: str,
                     days: list, store: SnapshotStore, backfill_store: UsageStore,
                     usage_dir: str, settings: Settings) -> None:
-    events = (spark.read.parquet(audit_path)
+    events = (spark.read.schema(INGESTED).parquet(audit_path)
               .where((F.col("outcome") == "parsed") & F.col("log_day").isin(days))
               .select("log_day", "date", "cmd", "path"))
     # Event dates are calendar days: a small, bounded set.

@@ -1,15 +1,13 @@
 """Audit-log ingest: raw lines to a typed events table plus a quarantine.
 
 One pass over the lines writes both outputs: every line of a finished log
-file is stored once under an ``outcome=<why>`` partition.  ``outcome=parsed``
-rows are the events (date, cmd, path); the other outcomes (``layout``,
-``command``, ``bad_date``) form the quarantine and keep the file name and raw
-text.  Readers prune to the partitions they need, so the events reader never
-touches quarantined text.
-
-Rows are sorted by directory day within each written file, so a reader of
-one day skips other days' row groups by their statistics.  (Partitioning by
-day as well would make every task write one file per day it holds.)
+file is stored once under ``outcome=<why>/date=<event date>`` partitions.
+``outcome=parsed`` rows are the events (date, cmd, path); the other outcomes
+(``layout``, ``command``, ``bad_date``) form the quarantine and keep the file
+name and raw text.  Readers prune to the partitions they need, so the events
+reader never touches quarantined text, and a reader of some dates only opens
+those dates' files.  One log directory holds lines of one or two dates, so
+each task writes only a few files.
 """
 
 from __future__ import annotations
@@ -18,12 +16,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from lakewatch.operators.audit import parse_outcome
 from lakewatch.settings import DEFAULT
 
 OUTCOMES = ("tmp_file", "layout", "command", "bad_date", "parsed")
 
+# The written layout; ``outcome`` and ``date`` are partition columns.
+INGESTED = StructType([
+    StructField("file_name", StringType()), StructField("value", StringType()),
+    StructField("cmd", StringType()), StructField("path", StringType()),
+    StructField("log_day", DateType()), StructField("outcome", StringType()),
+    StructField("date", DateType())])
+
 
 @dataclass
 class IngestResult:
@@ -31,14 +37,17 @@ class IngestResult:
     outcome_counts: dict
     dates: list
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(INGESTED).parquet(self.path)
+
     def events(self, spark: SparkSession, log_day=None) -> DataFrame:
-        df = spark.read.parquet(self.path).where(F.col("outcome") == "parsed")
+        df = self.read(spark).where(F.col("outcome") == "parsed")
         if log_day is not None:
             df = df.where(F.col("log_day") == F.lit(log_day))
         return df.select("date", "cmd", "path")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.parquet(self.path).where(F.col("outcome") != "parsed")
+        return (self.read(spark).where(F.col("outcome") != "parsed")
                 .select("file_name", "value", F.col("outcome").alias("reason"), "log_day"))
 
     @property
@@ -64,8 +73,8 @@ def ingest_audit_lines(lines: DataFrame, out_path: str, commands=DEFAULT.command
         F.when(~parsed, F.col("file_name")).alias("file_name"),
         F.when(~parsed, F.col("value")).alias("value"),
         "date", "cmd", "path", "log_day", "outcome")
-    (out.sortWithinPartitions("outcome", "log_day", "date")
-     .write.mode(mode).partitionBy("outcome").parquet(out_path))
+    (out.sortWithinPartitions("outcome", "date")
+     .write.mode(mode).partitionBy("outcome", "date").parquet(out_path))
     got = obs.get
     counts = {o: int(got[o]) for o in OUTCOMES}
     return IngestResult(out_path, counts, list(got["dates"] or []))

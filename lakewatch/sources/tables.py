@@ -15,10 +15,13 @@ from lakewatch.schemas import INPUT_SCHEMAS
 
 
 # Relations whose rows feed CPU-bound work (tokenizing log lines, exploding
-# paths into prefixes).  An export written as a few large row groups is read
-# by as few tasks; such an input is spread over the session's cores first.
-# Inputs already split finer than that (any real log volume) are read as is.
-SPREAD = ("audit_lines", "fs_files")
+# paths into prefixes), with the columns that order them.  An export written
+# as a few large row groups is read by as few tasks; such an input is spread
+# over the session's cores first, by ranges of those columns so that one log
+# file's lines (and one directory's files) stay together and each task
+# writes few date partitions.  Inputs already split finer than that (any
+# real log volume) are read as is.
+SPREAD = {"audit_lines": ("file_name", "value"), "fs_files": ("path",)}
 
 
 class WarehouseTables:
@@ -40,7 +43,7 @@ class WarehouseTables:
         if name in SPREAD:
             cores = self.spark.sparkContext.defaultParallelism
             if df.rdd.getNumPartitions() < cores:
-                df = df.repartition(cores)
+                df = df.repartitionByRange(cores, *SPREAD[name])
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
