@@ -110,25 +110,43 @@ def segment_access_counts(events: DataFrame, snapshot: DataFrame,
 _NO_PARENT = "\u0000"
 
 
-def _anchors(path: F.Column) -> F.Column:
-    """Suffixes of ``path`` that follow ``src=`` in ``"src=" + path``: the path
-    itself, then the text after each ``src=`` inside it."""
-    parts = F.split(path, "src=")
-    return F.transform(F.sequence(F.lit(1), F.size(parts)),
-                       lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "src="))
-
-
-def _split_points(anchor: F.Column) -> F.Column:
-    """``(parent, segment)`` for every segment of ``anchor``: the text before
-    the segment (a sentinel for the first) and the segment itself."""
-    segs = F.split(anchor, "/")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(segs)),
-        lambda j: F.struct(
-            F.when(j == 1, F.lit(_NO_PARENT))
-            .otherwise(F.array_join(F.slice(segs, 1, j - 1), "/")).alias("parent"),
-            F.get(segs, j - 1).alias("segment")),
-    )
+def _count_of(text: F.Column, sub: str) -> F.Column:
+    """Occurrences of ``sub`` in ``text`` (``sub`` cannot overlap itself)."""
+    return (F.length(text) - F.length(F.replace(text, F.lit(sub), F.lit("")))) / len(sub)
+
+
+def _explode_anchors(df: DataFrame) -> DataFrame:
+    """One row per anchor of ``path``: the suffixes that follow ``src=`` in
+    ``"src=" + path``, i.e. the path itself and the text after each ``src=``
+    inside it."""
+    n = _count_of(F.col("path"), "src=").cast("int")
+    i = F.col("__anchor")
+    after = F.call_function("substring_index", F.col("path"), F.lit("src="), -(n - i + 1))
+    return (df.select("*", F.explode(F.sequence(F.lit(0), n)).alias("__anchor"))
+            .withColumn("anchor", F.when(i == 0, F.col("path")).otherwise(after))
+            .drop("__anchor"))
+
+
+def _explode_split_points(df: DataFrame) -> DataFrame:
+    """One row per segment of ``anchor``: ``parent`` (the text before it, a
+    sentinel for the first segment) and the ``segment`` itself."""
+    j = F.col("__seg")
+    head = F.call_function("substring_index", F.col("anchor"), F.lit("/"), j)
+    parent = F.call_function("substring_index", F.col("anchor"), F.lit("/"), j - 1)
+    return (df.select("*", F.explode(F.sequence(F.lit(1), paths.segment_count("anchor")))
+                      .alias("__seg"))
+            .withColumn("parent", F.when(j == 1, F.lit(_NO_PARENT)).otherwise(parent))
+            .withColumn("segment", F.call_function("substring_index", head, F.lit("/"),
+                                                   F.lit(-1)))
+            .drop("__seg", "anchor"))
+
+
+def _explode_leaves(df: DataFrame) -> DataFrame:
+    """One row per character prefix (the empty one included) of ``segment``."""
+    c = F.col("__len")
+    return (df.select("*", F.explode(F.sequence(F.lit(0), F.length("segment"))).alias("__len"))
+            .withColumn("leaf", F.substr(F.col("segment"), F.lit(1), c))
+            .drop("__len", "segment"))
 
 
 def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
@@ -138,7 +156,7 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
 
     The snapshot's stored ``src`` is used when present (else it is derived
     from the location).  For a stored ``src = "src=" + K``, ``"src=" + P`` contains it exactly when
-    some anchor ``A`` of ``P`` (see :func:`_anchors`) starts with ``K``.  With
+    some anchor ``A`` of ``P`` (see :func:`_explode_anchors`) starts with ``K``.  With
     ``K = parent/leaf``, that means ``A`` has a segment following ``parent``
     that starts with ``leaf``.  So the join key is ``(date, parent, leaf)``,
     and each event contributes the character prefixes of the few segments
@@ -162,18 +180,12 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
         .otherwise(F.lit(_NO_PARENT)).alias("parent"),
         F.regexp_extract(k, r"([^/]*)$", 1).alias("leaf"))
 
-    points = (ev.select("event_id", "date", "cmd", "path",
-                        F.explode(_anchors(F.col("path"))).alias("anchor"))
-              .select("event_id", "date", "cmd", "path",
-                      F.inline(_split_points(F.col("anchor")))))
+    points = _explode_split_points(
+        _explode_anchors(ev.select("event_id", "date", "cmd", "path")))
     parents = anchored.select("parent").distinct()
     if at_most(parents, max_broadcast_rows):
         parents = F.broadcast(parents)
-    points = points.join(parents, "parent", "left_semi")
-    candidates = points.select(
-        "event_id", "date", "cmd", "path", "parent",
-        F.explode(F.transform(F.sequence(F.lit(0), F.length("segment")),
-                              lambda c: F.substr(F.col("segment"), F.lit(1), c))).alias("leaf"))
+    candidates = _explode_leaves(points.join(parents, "parent", "left_semi"))
     side = anchored
     if at_most(anchored, max_broadcast_rows):
         side = F.broadcast(anchored)

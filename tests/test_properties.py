@@ -92,3 +92,24 @@ def test_prefixes_of_an_absolute_path(spark):
 
 def test_environment_names_data_folder():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+piece = st.sampled_from(["a", "a_b", "src=", "/", "x", "=", ""])
+text = st.lists(piece, min_size=0, max_size=6).map("".join)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(text, min_size=1, max_size=5), st.lists(text, min_size=1, max_size=5),
+       st.booleans())
+def test_substring_rule_equals_brute_force(spark, event_paths, keys, prefixed):
+    import datetime as dt
+    day = dt.date(2024, 1, 1)
+    srcs = sorted({("src=" + k) if prefixed else k for k in keys})
+    ev = spark.createDataFrame([(day, "open", p) for p in event_paths],
+                               "date date, cmd string, path string")
+    snap = spark.createDataFrame([(day, "d", f"t{i}", f"loc{i}", s) for i, s in enumerate(srcs)],
+                                 "date date, db string, table_name string, location string, src string")
+    got = sorted((r["path"], r["table_name"]) for r in attr.attribute_contains(ev, snap).collect())
+    want = sorted((p, f"t{i}") for p in event_paths for i, s in enumerate(srcs)
+                  if s in "src=" + p)
+    assert got == want
