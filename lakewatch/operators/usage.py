@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
 from lakewatch.operators.attribution import segment_access_counts
-from lakewatch.session import at_most
+from lakewatch.session import at_most, checkpointed
 from lakewatch.settings import DEFAULT
 
 COUNT_COLUMNS = ["date", "db", "table_name", "location", "cmd", "cmdcount"]
@@ -200,7 +200,8 @@ def table_access_clusters(counts: DataFrame, commands, k: int = 4, seed: int = 1
         (share["create"] + share["append"] + share["mkdirs"]).alias("write_share"),
         (share["delete"] + share["rename"]).alias("churn_share"))
     cols = ["read_share", "write_share", "churn_share"]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
+    # One row per table, read by every k-means pass: materialize it once.
+    vec = checkpointed(VectorAssembler(inputCols=cols, outputCol="features").transform(feats))
     n_tables = vec.limit(k).count()
     model = KMeans(k=max(1, min(k, n_tables)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(vec)

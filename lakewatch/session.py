@@ -36,6 +36,19 @@ def fresh_dir(base: str) -> str:
     return f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, its lineage cut.
+
+    For small tables that an iterative step (such as model training) reads
+    many times: without it every pass would recompute the whole plan.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/lakewatch/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
