@@ -39,7 +39,7 @@ from lakewatch.operators.storage import location_sizes
 from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.usage import size_enrichment, table_access_counts
 from lakewatch.plans.ingest import INGESTED, ingest_audit_lines
-from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE_COLUMNS
+from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE, USAGE_COLUMNS
 from lakewatch.session import fresh_dir, path_exists
 from lakewatch.settings import DEFAULT, Settings
 from lakewatch.sources.store import SnapshotStore, UsageStore
@@ -142,6 +142,11 @@ def daily_table_snapshot(spark: SparkSession, meta: MetastoreInputs, files: Data
 def count_usage(spark: SparkSession, events: DataFrame, dates: list, store: SnapshotStore,
                 sizes: DataFrame, out_path: str, settings: Settings = DEFAULT) -> dict:
     """Steps 5 and 6 up to a written usage table; returns the observed row counts."""
+    if not dates:
+        # No dated events: nothing can match.  (With an empty input the
+        # optimizer removes the counting plan, observations included.)
+        spark.createDataFrame([], USAGE).write.parquet(out_path)
+        return {"counts": 0, "usage": 0}
     history = store.read(dates)
     counts = table_access_counts(events, history, settings.fs_prefix, settings.broadcast_rows)
     counts_obs, usage_obs = Observation("counts"), Observation("usage")
