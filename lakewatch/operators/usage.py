@@ -126,17 +126,58 @@ def approx_distinct_paths(attributed: DataFrame, lg_config_k: int = 14) -> DataF
                  .cast("bigint").alias("approx_paths")))
 
 
-def heavy_hitter_paths(events: DataFrame, cmd: str = "open", share: float = 0.01) -> DataFrame:
-    """Paths taking at least ``share`` of all ``cmd`` events, with their counts.
-
-    Counting is partially aggregated per task, so a hot path never reaches a
-    reducer as more than one row per task.
+def _compact(counts, k: int):
+    """Misra-Gries compaction: keep at most ``k`` counters, lowering all by the
+    (k+1)-th largest.  Estimates never exceed true counts."""
+    if len(counts) <= k:
+        return counts
+    threshold = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > threshold] - threshold
+    return kept
+
+
+def _local_summaries(k: int):
+    def summarize(batches):
+        import pandas as pd
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            counts = batch["path"].value_counts(dropna=False)
+            summary = _compact(summary.add(counts, fill_value=0).astype("int64"), k)
+        rows = pd.DataFrame({"path": summary.index.astype(object), "est": summary.values})
+        rows["n"] = 0
+        yield pd.concat([rows, pd.DataFrame({"path": [None], "est": [0], "n": [total]})])
+    return summarize
+
+
+def heavy_hitter_paths(events: DataFrame, cmd: str = "open", share: float = 0.01,
+                       error: float = 0.001) -> DataFrame:
+    """Paths taking at least ``share`` of all ``cmd`` events, with estimated counts.
+
+    A mergeable Misra-Gries summary: each task keeps at most ``k =
+    ceil(1 / error)`` counters for its paths (pandas inside the task), the
+    per-task summaries are merged by a group-by over at most ``k`` rows per
+    task and compacted once more.  Estimates undercount by at most
+    ``N / (k + 1)``, so reporting estimates of at least ``(share - error) * N``
+    returns every path at or above ``share`` and none below ``share - 2 *
+    error``.  Only counters cross the shuffle, never per-event rows.
     """
-    chosen = events.where(F.col("cmd") == cmd)
-    total = chosen.count()
-    threshold = share * total
-    return (chosen.groupBy("path").agg(F.count(F.lit(1)).alias("est_count"))
-            .where(F.col("est_count") >= F.lit(threshold)))
+    import math
+
+    k = math.ceil(1 / error)
+    chosen = events.where(F.col("cmd") == cmd).select("path")
+    # At most k counters per task; materialized once, read three times below.
+    parts = checkpointed(chosen.mapInPandas(_local_summaries(k), "path string, est long, n long"))
+    total = parts.agg(F.sum("n")).first()[0] or 0
+    merged = (parts.where(F.col("n") == 0).groupBy("path")
+              .agg(F.sum("est").alias("est")))
+    # The (k+1)-th largest merged counter: at most one small sort-and-take.
+    top = merged.orderBy(F.desc("est")).limit(k + 1).collect()
+    threshold = top[-1]["est"] if len(top) > k else 0
+    result = (merged.select("path", (F.col("est") - F.lit(threshold)).alias("est_count"))
+              .where(F.col("est_count") >= F.lit(max((share - error) * total, 1.0))))
+    return result.select("path", F.col("est_count").cast("bigint").alias("est_count"))
 
 
 def sampled_command_mix(events: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
