@@ -23,6 +23,9 @@ LAYOUTS = {13: (0, 8, 9), 16: (0, 11, 12)}
 # call it names the user on whose behalf the proxy acted.
 USER_POSITION = 5
 
+# Position of the ``ip=/<address>`` token in each layout.
+IP_POSITIONS = {13: 7, 16: 10}
+
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -67,6 +70,16 @@ def user_name(tokens: Column) -> Column:
     return F.when(n.isin(*LAYOUTS), strip_prefix(F.get(tokens, USER_POSITION), "ugi="))
 
 
+def client_address(tokens: Column) -> Column:
+    """The client address (``ip=/`` removed) of an accepted layout, else NULL."""
+    n = F.size(tokens)
+    expr = None
+    for count, pos in IP_POSITIONS.items():
+        token = F.get(tokens, pos)
+        expr = F.when(n == count, token) if expr is None else expr.when(n == count, token)
+    return F.regexp_replace(strip_prefix(expr, "ip="), "^/", "")
+
+
 def log_day(file_name) -> Column:
     """The ``yyyyMMdd`` directory holding a log file, as a date."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name

@@ -83,7 +83,8 @@ PARSED_CTE = """fields AS (
          CASE len(t) WHEN 13 THEN t[1] WHEN 16 THEN t[1] END AS date_tok,
          CASE len(t) WHEN 13 THEN t[9] WHEN 16 THEN t[12] END AS cmd_tok,
          CASE len(t) WHEN 13 THEN t[10] WHEN 16 THEN t[13] END AS path_tok,
-         CASE WHEN len(t) IN (13, 16) THEN t[6] END AS user_tok
+         CASE WHEN len(t) IN (13, 16) THEN t[6] END AS user_tok,
+         CASE len(t) WHEN 13 THEN t[8] WHEN 16 THEN t[11] END AS ip_tok
   FROM tokens),
 parsed AS (
   SELECT file_name, value, n_tokens,
@@ -91,7 +92,9 @@ parsed AS (
               THEN CAST(try_strptime(date_tok, '%Y-%m-%d') AS DATE) END AS date,
          CASE WHEN starts_with(cmd_tok, 'cmd=') THEN substr(cmd_tok, 5) END AS cmd,
          CASE WHEN starts_with(path_tok, 'src=') THEN substr(path_tok, 5) END AS path,
-         CASE WHEN starts_with(user_tok, 'ugi=') THEN substr(user_tok, 5) END AS user
+         CASE WHEN starts_with(user_tok, 'ugi=') THEN substr(user_tok, 5) END AS user,
+         regexp_replace(CASE WHEN starts_with(ip_tok, 'ip=') THEN substr(ip_tok, 4) END, '^/', '')
+           AS ip
   FROM fields)"""
 
 EVENTS_CTE = """events AS (

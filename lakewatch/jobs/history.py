@@ -105,3 +105,19 @@ SELECT COALESCE(o.db, k.db) AS db, COALESCE(o.table_name, k.table_name) AS table
        o.location AS old_location, k.location AS new_location
 FROM o FULL OUTER JOIN kept k ON o.db = k.db AND o.table_name = k.table_name
 WHERE o.db IS NULL OR k.db IS NULL OR o.location IS DISTINCT FROM k.location"""
+
+
+def storage_growth_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stored bytes per table owner, to see whose data grows."""
+    t = tables(spark, tables_dir)
+    return hist.storage_by_owner(snapshots(t), t.meta_tbls, t.meta_dbs, SETTINGS.broadcast_rows)
+
+
+STORAGE_GROWTH_BY_OWNER_SQL = f"""WITH {SNAP_CTE},
+owners AS (SELECT d.name AS db, t.tbl_name AS table_name, t.owner
+           FROM meta_tbls t JOIN meta_dbs d ON t.db_id = d.db_id)
+SELECT s.date, o.owner, COUNT(*) AS n_tables,
+       CAST(COALESCE(SUM(s.filesize), 0) AS BIGINT) AS total_bytes,
+       COUNT(*) FILTER (WHERE s.filesize IS NULL) AS n_unsized
+FROM snap s LEFT JOIN owners o ON s.db = o.db AND s.table_name = o.table_name
+GROUP BY s.date, o.owner"""

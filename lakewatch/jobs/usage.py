@@ -11,6 +11,7 @@ from lakewatch.jobs.common import (AUDIT_CTES, COUNTS_CTE, KEPT_CTES, SETTINGS,
                                    SNAP_CTE, attributed_cte, events, kept, kept_sizes, log_key,
                                    snapshot_history, snapshots, tables, under)
 from lakewatch.operators import attribution as attr
+from lakewatch.operators.audit import events_with_caller
 from lakewatch.operators import storage as st
 from lakewatch.operators import usage as us
 
@@ -169,10 +170,10 @@ def table_access_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_table_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who touched which table: attributed events per day, user, table and command."""
-    from lakewatch.operators.audit import events_with_user
     t = tables(spark, tables_dir)
-    return us.user_table_access(events_with_user(t.audit_lines, SETTINGS.commands), snapshots(t),
-                                SETTINGS.fs_prefix, SETTINGS.broadcast_rows)
+    return us.caller_table_access(events_with_caller(t.audit_lines, SETTINGS.commands),
+                                  snapshots(t), "user", SETTINGS.fs_prefix,
+                                  SETTINGS.broadcast_rows)
 
 
 USER_TABLE_ACCESS_SQL = f"""WITH {AUDIT_CTES},
@@ -196,3 +197,23 @@ COLD_STORAGE_CANDIDATES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY filesi
        db, table_name, location, filesize
 FROM ({IDLE_TABLES_SQL}) WHERE filesize IS NOT NULL
 ORDER BY filesize DESC, db, table_name LIMIT 20"""
+
+
+def table_access_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which hosts load which table: attributed events per day, client address, table, command."""
+    t = tables(spark, tables_dir)
+    return us.caller_table_access(events_with_caller(t.audit_lines, SETTINGS.commands),
+                                  snapshots(t), "ip", SETTINGS.fs_prefix,
+                                  SETTINGS.broadcast_rows)
+
+
+TABLE_ACCESS_BY_IP_SQL = f"""WITH {AUDIT_CTES},
+{SNAP_CTE},
+ip_events AS (
+  SELECT date, cmd, path, ip FROM parsed
+  WHERE NOT ends_with(file_name, 'tmp')
+    AND cmd IN ('open', 'create', 'append', 'delete', 'mkdirs', 'rename'))
+SELECT e.date, e.ip, s.db, s.table_name, e.cmd, COUNT(*) AS cmdcount
+FROM ip_events e JOIN snap s ON e.date = s.date
+WHERE {under('e.path', log_key('s.location'))}
+GROUP BY e.date, e.ip, s.db, s.table_name, e.cmd"""

@@ -26,12 +26,14 @@ def audit_parse(lines: DataFrame) -> DataFrame:
         "file_name", "value", *[c.alias(n) for n, c in fields.items()])
 
 
-def events_with_user(lines: DataFrame, commands=DEFAULT.commands) -> DataFrame:
-    """Tracked events of finished log files with the calling ``user``."""
+def events_with_caller(lines: DataFrame, commands=DEFAULT.commands) -> DataFrame:
+    """Tracked events of finished log files with the calling ``user`` and client ``ip``."""
     parsed = with_tokens(completed_log_files(lines))
     fields = fa.parsed_fields(F.col("tokens"))
     return (parsed.select(fields["date"].alias("date"), fields["cmd"].alias("cmd"),
-                          fields["path"].alias("path"), fa.user_name(F.col("tokens")).alias("user"))
+                          fields["path"].alias("path"),
+                          fa.user_name(F.col("tokens")).alias("user"),
+                          fa.client_address(F.col("tokens")).alias("ip"))
             .where(F.col("cmd").isin(*commands)))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakewatch.functions import audit as fa
 from lakewatch.functions import paths
 from lakewatch.schemas import SNAPSHOT_COLUMNS
+from lakewatch.session import at_most
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
@@ -116,3 +117,23 @@ def catalog_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(~F.col("old_location").eqNullSafe(F.col("new_location")), "moved"))
     return (j.select("db", "table_name", change.alias("change"), "old_location", "new_location")
             .where(F.col("change").isNotNull()))
+
+
+def storage_by_owner(snapshots: DataFrame, tbls: DataFrame, dbs: DataFrame,
+                     max_broadcast_rows: int) -> DataFrame:
+    """Tables, bytes and unsized tables per (date, current table owner).
+
+    Owners come from today's metastore; stored rows of dropped tables fall
+    under a NULL owner.  The owner lookup has one row per table and is
+    broadcast only after its size is checked.
+    """
+    owners = (tbls.select("db_id", F.col("tbl_name").alias("table_name"), "owner")
+              .join(dbs.select("db_id", F.col("name").alias("db")), "db_id")
+              .select("db", "table_name", "owner"))
+    if at_most(owners, max_broadcast_rows):
+        owners = F.broadcast(owners)
+    return (snapshots.join(owners, ["db", "table_name"], "left")
+            .groupBy("date", "owner")
+            .agg(F.count(F.lit(1)).alias("n_tables"),
+                 F.coalesce(F.sum("filesize"), F.lit(0)).cast("bigint").alias("total_bytes"),
+                 F.count(F.when(F.col("filesize").isNull(), True)).alias("n_unsized")))

@@ -257,12 +257,16 @@ def table_access_clusters(counts: DataFrame, commands, k: int = 4, seed: int = 1
             .select("db", "table_name", "n_events", *cols, "cluster", "profile"))
 
 
-def user_table_access(events: DataFrame, snapshot: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
-                      max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
-    """Attributed events per (date, user, db, table_name, cmd)."""
+def caller_table_access(events: DataFrame, snapshot: DataFrame, caller: str = "user",
+                        fs_prefix: str = DEFAULT.fs_prefix,
+                        max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Attributed events per (date, ``caller``, db, table_name, cmd).
+
+    ``caller`` is an event column such as the calling ``user`` or client ``ip``.
+    """
     counts = segment_access_counts(events, snapshot, fs_prefix, max_broadcast_rows,
-                                   carry=("user",))
-    return counts.groupBy("date", "user", "db", "table_name", "cmd").agg(
+                                   carry=(caller,))
+    return counts.groupBy("date", caller, "db", "table_name", "cmd").agg(
         F.sum("cmdcount").cast("bigint").alias("cmdcount"))
 
 
