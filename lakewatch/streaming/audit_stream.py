@@ -11,7 +11,8 @@
   a batch is replayed after a failure), and :func:`read_access_counts`
   takes the latest count of every key, so replays never double-count.
   A watermark on the event day bounds the state: events later than
-  ``allowed_lateness`` behind the newest day seen are dropped.
+  ``allowed_lateness`` behind the newest day seen are dropped (or, with no
+  watermark, every day's counts are kept and any arrival order is exact).
 """
 
 from __future__ import annotations
@@ -76,13 +77,18 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_access_counts(lines: DataFrame, snapshot: DataFrame, out_dir: str,
                         checkpoint_dir: str, settings: Settings = DEFAULT,
-                        allowed_lateness: str = "1 day", available_now: bool = True
+                        allowed_lateness: str | None = "1 day", available_now: bool = True
                         ) -> StreamingQuery:
-    """Start running per-table counts of the tracked events of ``lines``."""
+    """Start running per-table counts of the tracked events of ``lines``.
+
+    With ``allowed_lateness=None`` no watermark is set: every day's counts
+    stay in the state store, so any arrival order gives exact counts, at
+    the price of state that grows by one entry per (day, table, command).
+    """
     rows = _outcomes(lines, settings).where(F.col("outcome") == "parsed")
-    events = (rows.select("date", "cmd", "path",
-                          F.to_timestamp(F.col("date")).alias("event_day"))
-              .withWatermark("event_day", allowed_lateness))
+    events = rows.select("date", "cmd", "path", F.to_timestamp(F.col("date")).alias("event_day"))
+    if allowed_lateness is not None:
+        events = events.withWatermark("event_day", allowed_lateness)
     tables = table_keys(snapshot, settings.fs_prefix)
     if at_most(tables, settings.broadcast_rows):
         tables = F.broadcast(tables)

@@ -71,3 +71,21 @@ def test_stream_counts_survive_restart(spark, small, scratch):
     want = (table_access_counts(command_filter(t.audit_lines), snapshots(t))
             .select("date", "db", "table_name", "cmd", "cmdcount"))
     assert _sorted(got) == _sorted(want)
+
+
+def test_stream_counts_any_order_without_watermark(spark, small, scratch):
+    t = tables(spark, small)
+    parts = _split_by_day(spark, t.audit_lines, os.path.join(scratch, "parts"))
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
+    newest_first = list(reversed(parts))
+    half = len(newest_first) // 2
+    _stage(newest_first[:half], source)
+    stream.start_access_counts(stream.audit_line_stream(spark, source, 2), snapshots(t), out,
+                               ckpt, allowed_lateness=None).awaitTermination()
+    _stage(newest_first[half:], source)
+    stream.start_access_counts(stream.audit_line_stream(spark, source, 2), snapshots(t), out,
+                               ckpt, allowed_lateness=None).awaitTermination()
+    got = stream.read_access_counts(spark, out)
+    want = (table_access_counts(command_filter(t.audit_lines), snapshots(t))
+            .select("date", "db", "table_name", "cmd", "cmdcount"))
+    assert _sorted(got) == _sorted(want)
