@@ -141,10 +141,13 @@ def _explode_split_points(df: DataFrame) -> DataFrame:
             .drop("__seg", "anchor"))
 
 
-def _explode_leaves(df: DataFrame) -> DataFrame:
-    """One row per character prefix (the empty one included) of ``segment``."""
+def _explode_leaves(df: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """One row per character prefix of ``segment`` whose length lies between
+    ``shortest`` and ``longest`` (the leaf lengths that occur among tables)."""
     c = F.col("__len")
-    return (df.select("*", F.explode(F.sequence(F.lit(0), F.length("segment"))).alias("__len"))
+    top = F.least(F.length("segment"), F.lit(longest))
+    return (df.where(F.length("segment") >= shortest)
+            .select("*", F.explode(F.sequence(F.lit(shortest), top)).alias("__len"))
             .withColumn("leaf", F.substr(F.col("segment"), F.lit(1), c))
             .drop("__len", "segment"))
 
@@ -185,7 +188,9 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     parents = anchored.select("parent").distinct()
     if at_most(parents, max_broadcast_rows):
         parents = F.broadcast(parents)
-    candidates = _explode_leaves(points.join(parents, "parent", "left_semi"))
+    shortest, longest = anchored.agg(F.min(F.length("leaf")), F.max(F.length("leaf"))).first()
+    candidates = _explode_leaves(points.join(parents, "parent", "left_semi"),
+                                 shortest or 0, longest or 0)
     side = anchored
     if at_most(anchored, max_broadcast_rows):
         side = F.broadcast(anchored)
