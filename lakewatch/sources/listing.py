@@ -13,6 +13,7 @@ error fails the job rather than giving a partial sum.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,19 +23,23 @@ from pyspark.sql import functions as F
 LISTING_SCHEMA = "path string, is_dir boolean, length bigint, expand boolean"
 
 
+_URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)?$")
+
+
 def _split_uri(uri: str) -> tuple[str, str]:
-    """``(prefix, path)``: ``hdfs://nn1/w`` gives ``("hdfs://nn1", "/w")``."""
-    if "://" in uri:
-        scheme, rest = uri.split("://", 1)
-        slash = rest.find("/")
-        authority, path = (rest, "/") if slash < 0 else (rest[:slash], rest[slash:])
-        return f"{scheme}://{authority}", path
-    return "", uri
+    """``(prefix, path)``: ``hdfs://nn1/w`` gives ``("hdfs://nn1", "/w")``,
+    ``file:/w`` gives ``("file:", "/w")`` and a plain ``/w`` gives ``("", "/w")``."""
+    m = _URI.match(uri)
+    if not m:
+        return "", uri
+    scheme, authority, path = m.group(1), m.group(2) or "", m.group(3) or "/"
+    return f"{scheme}:{authority}", path
 
 
 def _fs_for(uri: str):
     from pyarrow import fs as pafs
-    if "://" in uri and not uri.startswith("file://"):
+    m = _URI.match(uri)
+    if m and m.group(1).lower() != "file":
         filesystem, _ = pafs.FileSystem.from_uri(uri)
         return filesystem
     return pafs.LocalFileSystem()

@@ -71,3 +71,17 @@ def test_session_catalog(spark, scratch):
     finally:
         spark.sql("DROP TABLE IF EXISTS lw_orders")
         spark.catalog.dropTempView("lw_tmp_view")
+
+
+def test_session_size_inventory(spark, scratch):
+    from lakewatch.plans.inventory import session_size_inventory
+    loc = os.path.join(scratch, "lw_sized")
+    _write(f"{loc}/p=1/part-0", "x" * 40)
+    _write(f"{loc}/p=2/part-0", "y" * 60)
+    spark.sql(f"CREATE TABLE lw_sized (v string) USING text LOCATION '{loc}'")
+    try:
+        inv = session_size_inventory(spark, os.path.join(scratch, "inventory"), ["default"])
+        row = inv.where(F.col("table_name") == "lw_sized").first()
+        assert row["location"].endswith(loc) and row["filesize"] == 100
+    finally:
+        spark.sql("DROP TABLE IF EXISTS lw_sized")
