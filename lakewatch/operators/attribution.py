@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
-from lakewatch.session import at_most
+from lakewatch.session import at_most, checkpointed
 from lakewatch.settings import DEFAULT
 
 ATTRIBUTED_COLUMNS = ["date", "db", "table_name", "location", "cmd", "path"]
@@ -175,6 +175,15 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     snap = snap.where(F.col("src").isNotNull() & F.col("date").isNotNull())
     ev = (events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
           .withColumn("event_id", F.monotonically_increasing_id()))
+    unanchored = snap.where(~F.col("src").startswith("src="))
+    if not at_most(unanchored, max_unanchored_rows):
+        raise ValueError(
+            "too many locations without the file system prefix for the substring rule; "
+            "use attribute_segment")
+    has_unanchored = not at_most(unanchored, 0)
+    if has_unanchored:
+        # Both branches below read the events: materialize them once.
+        ev = checkpointed(ev)
 
     k = F.substr(F.col("src"), F.lit(5))
     anchored = snap.where(F.col("src").startswith("src=")).select(
@@ -202,11 +211,8 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     matched = pairs.where(~multi).unionByName(
         pairs.where(multi).dropDuplicates(["event_id", "db", "table_name"]))
 
-    unanchored = snap.where(~F.col("src").startswith("src="))
-    if not at_most(unanchored, max_unanchored_rows):
-        raise ValueError(
-            "too many locations without the file system prefix for the substring rule; "
-            "use attribute_segment")
+    if not has_unanchored:
+        return matched.select(*ATTRIBUTED_COLUMNS)
     other = (ev.join(F.broadcast(unanchored), "date")
              .where(F.concat(F.lit("src="), F.col("path")).contains(F.col("src")))
              .select("event_id", "date", "db", "table_name", "location", "cmd", "path"))
