@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the
+    SparkContext's checkpoint directory.
 
     Every store or intermediate table a job writes without an explicit path
     goes below this folder, so that it survives the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor "
-            "can reach (for example an HDFS or object-store path)"
-        )
+            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to a folder every executor can reach, for example an HDFS or object-store path")
     return root.rstrip("/")
 
 
