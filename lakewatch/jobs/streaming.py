@@ -14,8 +14,8 @@ def streaming_audit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, "streaming_audit_events")
     lines = stream.audit_line_stream(spark, t.base_dir, name_glob="audit_lines.parquet")
-    for q in stream.start_event_ingest(lines, f"{work}/out", f"{work}/checkpoints", SETTINGS):
-        q.awaitTermination()
+    stream.start_event_ingest(lines, f"{work}/out", f"{work}/checkpoint",
+                              SETTINGS).awaitTermination()
     return stream.read_events(spark, f"{work}/out")
 
 

@@ -1,10 +1,10 @@
 """Audit lines as a stream: typed events, a quarantine, and running usage counts.
 
 * :func:`start_event_ingest` turns arriving lines into the same events as
-  the batch ingest.  Two file-sink queries (events partitioned by date, and
-  the quarantine partitioned by reason) each keep their own checkpoint, so a
-  restart neither loses nor repeats a line: the file sink's commit log lists
-  exactly the files of finished micro-batches.
+  the batch ingest: one query writes each micro-batch's events (partitioned
+  by date) and quarantined lines (by reason) into folders named after the
+  batch id, overwritten if the batch is replayed, so a restart neither loses
+  nor repeats a line.
 * :func:`start_access_counts` keeps running counts per (date, db, table,
   command) against a static snapshot history.  Each micro-batch's updated
   counts are written to a folder named after its batch id (overwritten when
@@ -50,21 +50,31 @@ def _outcomes(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def start_event_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                        settings: Settings = DEFAULT, available_now: bool = True
-                       ) -> list[StreamingQuery]:
-    """Start the events and quarantine sinks; returns both queries."""
+                       ) -> StreamingQuery:
+    """Start the ingest query: events by date and the quarantine by reason.
+
+    One query reads each micro-batch once; ``foreachBatch`` keeps the parsed
+    batch while writing both outputs into folders named after the batch id.
+    A batch replayed after a failure overwrites its own folders, so nothing
+    is lost or written twice.
+    """
     rows = _outcomes(lines, settings)
-    parsed = F.col("outcome") == "parsed"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            parsed = F.col("outcome") == "parsed"
+            (batch.where(parsed).select("date", "cmd", "path").write.mode("overwrite")
+             .partitionBy("date").parquet(f"{out_dir}/events/batch_id={batch_id}"))
+            (batch.where(~parsed).select("file_name", "value", F.col("outcome").alias("reason"))
+             .write.mode("overwrite").partitionBy("reason")
+             .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    events = (rows.where(parsed).select("date", "cmd", "path").writeStream
-              .format("parquet").partitionBy("date")
-              .option("checkpointLocation", f"{checkpoint_dir}/events")
-              .trigger(**trigger).start(f"{out_dir}/events"))
-    quarantine = (rows.where(~parsed)
-                  .select("file_name", "value", F.col("outcome").alias("reason"))
-                  .writeStream.format("parquet").partitionBy("reason")
-                  .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-                  .trigger(**trigger).start(f"{out_dir}/quarantine"))
-    return [events, quarantine]
+    return (rows.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
 
 
 def read_events(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -46,11 +46,11 @@ def test_stream_ingest_survives_restart(spark, small, scratch):
     source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
     half = len(parts) // 2
     _stage(parts[:half], source)
-    for q in stream.start_event_ingest(stream.audit_line_stream(spark, source, 3), out, ckpt):
-        q.awaitTermination()
+    stream.start_event_ingest(stream.audit_line_stream(spark, source, 3), out,
+                              ckpt).awaitTermination()
     _stage(parts[half:], source)
-    for q in stream.start_event_ingest(stream.audit_line_stream(spark, source, 3), out, ckpt):
-        q.awaitTermination()
+    stream.start_event_ingest(stream.audit_line_stream(spark, source, 3), out,
+                              ckpt).awaitTermination()
     batch = ingest_audit_lines(t.audit_lines, os.path.join(scratch, "batch")).events(spark)
     assert _sorted(stream.read_events(spark, out)) == _sorted(batch)
     assert stream.read_quarantine(spark, out).count() > 0
