@@ -58,8 +58,13 @@ def path_rollup(files: DataFrame, keys: DataFrame | None = None,
         return exploded.groupBy("prefix").agg(*_rollup_aggs())
 
     wanted = keys.select("prefix").where(F.col("prefix").isNotNull()).distinct()
-    exploded = paths.explode_prefixes(rows, "path", "prefix")
-    if at_most(wanted, max_broadcast_rows):
+    depth = paths.segment_count("prefix")
+    n_keys, lo, hi = wanted.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
+    # Only prefixes as deep as some key can match: the shared roots above the
+    # shallowest location and the files' own paths below the deepest one are
+    # never generated.
+    exploded = paths.explode_prefixes(rows, "path", "prefix", lo or 1, hi or 1)
+    if n_keys <= max_broadcast_rows:
         return exploded.join(F.broadcast(wanted), "prefix").groupBy("prefix").agg(*_rollup_aggs())
     return exploded.groupBy("prefix").agg(*_rollup_aggs()).join(wanted, "prefix")
 
