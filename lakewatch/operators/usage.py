@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
 from lakewatch.operators.attribution import segment_access_counts
-from lakewatch.session import at_most, checkpointed
+from lakewatch.session import checkpointed
 from lakewatch.settings import DEFAULT
 
 COUNT_COLUMNS = ["date", "db", "table_name", "location", "cmd", "cmdcount"]
@@ -54,14 +56,22 @@ def touched_keys(events: DataFrame, keys: DataFrame,
     Otherwise distinct paths are formed first and then joined.
     """
     k = keys.select("key").where(F.col("key").isNotNull()).distinct()
+    n_keys, lo, hi = _key_stats(k)
     ev = events.select("path").where(F.col("path").isNotNull())
-    if at_most(k, max_broadcast_rows):
-        return (paths.explode_prefixes(ev, "path", "key").select("key")
+    if n_keys <= max_broadcast_rows:
+        return (paths.explode_prefixes(ev, "path", "key", lo, hi).select("key")
                 .join(F.broadcast(k), "key", "left_semi").distinct())
-    exploded = paths.explode_prefixes(ev.distinct(), "path", "key").select("key")
+    exploded = paths.explode_prefixes(ev.distinct(), "path", "key", lo, hi).select("key")
     return exploded.join(k, "key", "left_semi").distinct()
 
 
+def _key_stats(keys: DataFrame) -> tuple[int, int, int]:
+    """Rows of a key set and the fewest and most segments of its keys."""
+    depth = paths.segment_count("key")
+    n, lo, hi = keys.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
+    return int(n), lo or 1, hi or 1
+
+
 def idle_tables(existence: DataFrame, events: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
                 max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
     """Kept tables with no event at or below their location during the whole log."""
@@ -77,9 +87,10 @@ def unattributed_paths(events: DataFrame, kept: DataFrame, fs_prefix: str = DEFA
     per_path = events.groupBy("path").agg(F.count(F.lit(1)).alias("n_events"))
     keys = (kept.select(paths.log_path_key("location", fs_prefix).alias("key"))
             .where(F.col("key").isNotNull()).distinct())
-    if at_most(keys, max_broadcast_rows):
+    n_keys, lo, hi = _key_stats(keys)
+    if n_keys <= max_broadcast_rows:
         keys = F.broadcast(keys)
-    covered = (paths.explode_prefixes(per_path.select("path"), "path", "key")
+    covered = (paths.explode_prefixes(per_path.select("path"), "path", "key", lo, hi)
                .join(keys, "key", "left_semi").select("path"))
     return per_path.join(covered, "path", "left_anti").select("path", "n_events")
 
@@ -163,8 +174,6 @@ def heavy_hitter_paths(events: DataFrame, cmd: str = "open", share: float = 0.01
     returns every path at or above ``share`` and none below ``share - 2 *
     error``.  Only counters cross the shuffle, never per-event rows.
     """
-    import math
-
     k = math.ceil(1 / error)
     chosen = events.where(F.col("cmd") == cmd).select("path")
     # At most k counters per task; materialized once, read three times below.
