@@ -172,4 +172,5 @@ def approx_heavy_hitter_paths(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sampled_command_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each command's share of events, estimated from a 10% sample of the log."""
-    return usage_ops.sampled_command_mix(events(tables(spark, tables_dir)), 0.1, 7)
+    return usage_ops.sampled_command_mix(tables(spark, tables_dir).audit_lines,
+                                         SETTINGS.commands, 0.1, 7)

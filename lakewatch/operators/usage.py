@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
 from lakewatch.operators.attribution import segment_access_counts
+from lakewatch.operators.audit import command_filter
 from lakewatch.session import checkpointed
 from lakewatch.settings import DEFAULT
 
@@ -189,14 +190,20 @@ def heavy_hitter_paths(events: DataFrame, cmd: str = "open", share: float = 0.01
     return result.select("path", F.col("est_count").cast("bigint").alias("est_count"))
 
 
-def sampled_command_mix(events: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Each command's share of events, estimated from a Bernoulli sample.
+def sampled_command_mix(lines: DataFrame, commands=DEFAULT.commands, fraction: float = 0.1,
+                        seed: int = 7) -> DataFrame:
+    """Each command's share of events, estimated from a Bernoulli sample of log lines.
 
-    ``share_stderr`` is the binomial standard error of the share and
-    ``est_events`` the sample count scaled by ``1 / fraction``.
+    Lines are sampled before they are parsed, so only the sample is
+    tokenized; a Bernoulli sample of lines, filtered to tracked events, is a
+    Bernoulli sample of those events.  ``est_events`` is the sample count
+    scaled by ``1 / fraction`` and ``share_stderr`` the binomial standard
+    error of the share.
     """
-    sample = events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = command_filter(lines.sample(withReplacement=False, fraction=fraction, seed=seed),
+                            commands)
     per_cmd = sample.groupBy("cmd").agg(F.count(F.lit(1)).alias("sample_events"))
+    # The window spans one row per command, after the aggregation.
     w = Window.partitionBy()
     n = F.sum("sample_events").over(w)
     share = F.col("sample_events") / n
