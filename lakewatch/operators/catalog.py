@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
 from lakewatch.schemas import CATALOG_COLUMNS
+from lakewatch.session import at_most
 from lakewatch.settings import DEFAULT, Settings
 
 
@@ -123,5 +124,7 @@ def nested_location_pairs(kept: DataFrame, max_broadcast_rows: int = DEFAULT.bro
         "key", "ancestor").where(F.col("ancestor") != F.col("key")))
     outer = base.select(F.col("db").alias("outer_db"), F.col("table_name").alias("outer_table"),
                         F.col("key").alias("ancestor"))
+    if at_most(outer, max_broadcast_rows):
+        outer = F.broadcast(outer)
     return (inner.join(outer, "ancestor")
             .select("outer_db", "outer_table", "inner_db", "inner_table"))

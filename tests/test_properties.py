@@ -43,6 +43,12 @@ def test_shuffle_plans_equal_broadcast_plans(spark, odd):
     _same(attr.attribute_contains(ev, day, max_broadcast_rows=0),
           attr.attribute_contains(ev, day))
     k = kept(t)
+    from lakewatch.operators import catalog as cat
+    _same(cat.nested_location_pairs(k, 0), cat.nested_location_pairs(k))
+    existence = stg.location_existence(k, stg.location_sizes(k.select("location").distinct(),
+                                                             t.fs_files))
+    _same(us.idle_tables(existence, ev, max_broadcast_rows=0), us.idle_tables(existence, ev))
+    _same(us.unattributed_paths(ev, k, max_broadcast_rows=0), us.unattributed_paths(ev, k))
     locs = k.select("location").distinct()
     _same(stg.location_sizes(locs, t.fs_files, 0), stg.location_sizes(locs, t.fs_files))
     _same(stg.file_inventory(k, t.fs_files, 0), stg.file_inventory(k, t.fs_files))
