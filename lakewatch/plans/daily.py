@@ -201,52 +201,82 @@ def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: Data
     Run ``D`` (run date ``D + 1``) stores the snapshot of ``D``
     insert-if-absent and counts the events of directory ``D`` against every
     snapshot row present at that point.  The catalog and sizes are computed
-    once (every run uses today's), and the log is parsed once, partitioned by
-    directory day.  Days are then handled ``days_per_job`` at a time in one
-    attribution pass: a snapshot row that run ``X`` of the chunk inserts is
-    visible to the runs of days on or after ``X``, rows stored before the
-    chunk to all of them, exactly as in one-by-one runs.
-
-    Usage rows, tagged with ``run_date``, replace their ``run_date``
-    partitions of ``backfill_store`` (dynamic partition overwrite), and each
-    finished chunk is recorded under ``work_dir/progress``.  A restarted
-    backfill with the same paths skips recorded days; a chunk cut short is
-    redone whole, which rewrites the same partitions and inserts nothing
-    twice.
+    once (every run uses today's), and the log is parsed once.  Days are then
+    handled ``days_per_job`` at a time in one attribution pass: a snapshot
+    row that run ``X`` of the chunk inserts is visible to the runs of days on
+    or after ``X``, rows stored before the chunk to all of them, exactly as
+    in one-by-one runs.
+
+    Each chunk goes through two recorded steps (``work_dir/progress``):
+    ``counted`` once its usage rows (tagged with ``run_date``) have replaced
+    their ``run_date`` partitions of ``backfill_store``, then ``done`` once
+    its snapshot rows are stored.  The store is only written after
+    ``counted``, so a restarted backfill with the same paths recounts exactly
+    the days not yet counted, only stores the snapshots of counted days, and
+    skips done days: nothing is counted against snapshots it should not see,
+    and nothing is written twice.
     """
     progress = f"{work_dir}/progress"
-    done = set()
+    phases: dict = {}
     if path_exists(spark, progress):
-        done = {r["log_day"] for r in spark.read.parquet(progress).collect()}
-    todo = sorted(d for d in {as_date(x) for x in log_days} if d not in done)
-    if not todo:
+        for r in spark.read.parquet(progress).collect():
+            if phases.get(r["log_day"]) != "done":
+                phases[r["log_day"]] = r["phase"]
+    days = sorted({as_date(x) for x in log_days})
+    counted = [d for d in days if phases.get(d) == "counted"]
+    todo = [d for d in days if d not in phases]
+    if not counted and not todo:
         return backfill_store.read()
 
     attempt = fresh_dir(work_dir)
     prepared = prepare_catalog(spark, meta, files, attempt, settings)
-    ingest = ingest_audit_lines(audit_ops.completed_log_files(lines), f"{attempt}/audit",
-                                settings.commands)
-    for chunk in _chunks(todo, days_per_job):
-        _backfill_chunk(spark, prepared, ingest.path, chunk, snapshot_store, backfill_store,
-                        f"{attempt}/usage", settings)
-        spark.createDataFrame([(d,) for d in chunk], "log_day date").write.mode(
-            "append").parquet(progress)
+    if counted:
+        _store_chunk_snapshots(spark, prepared, counted, snapshot_store, progress, settings)
+    if todo:
+        ingest = ingest_audit_lines(audit_ops.completed_log_files(lines), f"{attempt}/audit",
+                                    settings.commands)
+        for chunk in _chunks(todo, days_per_job):
+            count_backfill_chunk(spark, prepared, ingest.path, chunk, snapshot_store,
+                                 backfill_store, f"{attempt}/usage", settings)
+            _mark(spark, progress, chunk, "counted")
+            _store_chunk_snapshots(spark, prepared, chunk, snapshot_store, progress, settings)
     return backfill_store.read()
 
 
-def _backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_path: str,
-                    days: list, store: SnapshotStore, backfill_store: UsageStore,
-                    usage_dir: str, settings: Settings) -> None:
+def _mark(spark: SparkSession, progress: str, days: list, phase: str) -> None:
+    spark.createDataFrame([(d, phase) for d in days], "log_day date, phase string").write.mode(
+        "append").parquet(progress)
+
+
+def _chunk_rows(prepared: PreparedCatalog, days: list, settings: Settings) -> DataFrame:
+    """The snapshot rows of every day of a chunk (a generator, not a join)."""
+    rows = snapshot_rows(prepared.kept, prepared.sizes, days[0], settings.fs_prefix).drop("date")
+    return rows.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("date"),
+                       *rows.columns).select(*SNAPSHOT_COLUMNS)
+
+
+def _store_chunk_snapshots(spark: SparkSession, prepared: PreparedCatalog, days: list,
+                           store: SnapshotStore, progress: str, settings: Settings) -> None:
+    store.insert_if_absent(_chunk_rows(prepared, days, settings), days)
+    _mark(spark, progress, days, "done")
+
+
+def count_backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_path: str,
+                         days: list, store: SnapshotStore, backfill_store: UsageStore,
+                         usage_dir: str, settings: Settings = DEFAULT) -> None:
+    """Count the events of several directory days in one pass and store their usage.
+
+    Reads the snapshot store before any of these days' rows are stored, and
+    adds the rows their runs would insert, each visible from its own day on.
+    """
     events = (spark.read.schema(INGESTED).parquet(audit_path)
               .where((F.col("outcome") == "parsed") & F.col("log_day").isin(days))
               .select("log_day", "date", "cmd", "path"))
     # Event dates are calendar days: a small, bounded set.
     event_dates = [r["date"] for r in events.select("date").distinct().collect()]
     before = store.read(sorted(set(event_dates) | set(days)))
-    rows = snapshot_rows(prepared.kept, prepared.sizes, days[0], settings.fs_prefix).drop("date")
-    new = rows.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("date"), *rows.columns)
-    inserted = new.select(*SNAPSHOT_COLUMNS).join(before.select(*SNAPSHOT_KEY), SNAPSHOT_KEY,
-                                                  "left_anti")
+    inserted = _chunk_rows(prepared, days, settings).join(before.select(*SNAPSHOT_KEY),
+                                                          SNAPSHOT_KEY, "left_anti")
     visible = (before.withColumn("visible_from", F.lit(None).cast("date"))
                .unionByName(inserted.withColumn("visible_from", F.col("date"))))
     counts = segment_access_counts(events, visible, settings.fs_prefix, settings.broadcast_rows,
@@ -257,4 +287,3 @@ def _backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_path:
      .write.parquet(out))
     run_dates = [d + dt.timedelta(days=1) for d in days]
     backfill_store.append(spark.read.parquet(out), replace=run_dates)
-    store.insert_if_absent(new, days)

@@ -64,3 +64,36 @@ def test_backfill_restart_skips_finished_days(spark, small):
     a, b, c = (sorted(spark_rows(x.select(*cols))[1], key=repr) for x in (once, twice, again))
     assert a == b == c
     assert store_once.read().count() == store_twice.read().count()
+
+
+def test_backfill_restart_after_counting_before_storing(spark, small):
+    """A stop between a chunk's usage write and its snapshot insert."""
+    t = tables(spark, small)
+    days = sorted(r["d"] for r in t.audit_lines.select(fa.log_day("file_name").alias("d"))
+                  .distinct().collect() if r["d"] is not None)
+    meta = plan.MetastoreInputs.from_tables(t)
+
+    def stores(work):
+        return (SnapshotStore(spark, f"{work}/snapshots", snapshots(t)),
+                UsageStore(spark, f"{work}/backfill", partition_by="run_date"))
+
+    once_work = new_run_dir(spark, "backfill-clean")
+    once = plan.daily_usage_backfill(spark, meta, t.fs_files, t.audit_lines, days,
+                                     *stores(once_work), f"{once_work}/run", SETTINGS, None)
+    work = new_run_dir(spark, "backfill-stopped")
+    store, back = stores(work)
+    prepared = plan.prepare_catalog(spark, meta, t.fs_files, f"{work}/first", SETTINGS)
+    from lakewatch.operators.audit import completed_log_files
+    from lakewatch.plans.ingest import ingest_audit_lines
+    ingest = ingest_audit_lines(completed_log_files(t.audit_lines), f"{work}/first/audit")
+    first = days[:8]
+    plan.count_backfill_chunk(spark, prepared, ingest.path, first, store, back,
+                              f"{work}/first/usage", SETTINGS)
+    plan._mark(spark, f"{work}/run/progress", first, "counted")
+    # Stopped here: usage of the first days is stored, their snapshots are not.
+    again = plan.daily_usage_backfill(spark, meta, t.fs_files, t.audit_lines, days, store, back,
+                                      f"{work}/run", SETTINGS, 5)
+    cols = ["run_date", "date", "db", "table_name", "location", "cmd", "cmdcount", "filesize"]
+    a, b = (sorted(spark_rows(x.select(*cols))[1], key=repr) for x in (once, again))
+    assert a == b
+    assert store.read().count() == stores(once_work)[0].read().count()
