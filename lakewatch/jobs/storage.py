@@ -136,3 +136,19 @@ SELECT k.db, k.table_name, s.filesize AS local_size, r.filesize AS remote_size,
        r.filesize - s.filesize AS diff
 FROM kept k LEFT JOIN sizes s ON k.location = s.location
 LEFT JOIN remote_sizes r ON k.location = r.location"""
+
+
+def partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per key=value partition directory of every kept location."""
+    t = tables(spark, tables_dir)
+    return st.partition_sizes(kept(t), t.fs_files, SETTINGS.broadcast_rows)
+
+
+PARTITION_SIZES_SQL = f"""WITH {KEPT_CTES},
+l AS (SELECT DISTINCT location, rtrim(location, '/') AS k FROM kept),
+f AS (SELECT l.location, f.length, substr(f.path, length(l.k) + 2) AS rest
+      FROM l JOIN fs_files f ON NOT f.is_dir AND starts_with(f.path, l.k || '/'))
+SELECT location, split_part(rest, '/', 1) AS partition, COUNT(*) AS n_files,
+       CAST(SUM(length) AS BIGINT) AS total_bytes
+FROM f WHERE contains(rest, '/') AND contains(split_part(rest, '/', 1), '=')
+GROUP BY location, split_part(rest, '/', 1)"""

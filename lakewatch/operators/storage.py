@@ -176,3 +176,34 @@ def size_quantiles(existence: DataFrame, accuracy: int = 10000) -> DataFrame:
     return (existence.where(F.col("filesize").isNotNull()).groupBy("db")
             .agg(F.count(F.lit(1)).alias("n_tables"), q.alias("q"))
             .select("db", "n_tables", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def partition_sizes(kept: DataFrame, files: DataFrame,
+                    max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Files and bytes per partition directory directly below each kept location.
+
+    A partition is the first directory below a location whose name has the
+    ``key=value`` form (``dt=2024-03-01``, ``p=3``); files anywhere below it
+    count for it.  Files directly in the location, or below a directory of
+    another form, belong to no partition.  Only the locations' own depths are
+    generated from each file path, and counts are partially aggregated per
+    task, so one huge partition never reaches a reducer as more than a row
+    per task.
+    """
+    locs = (kept.select("location").where(F.col("location").isNotNull()).distinct()
+            .withColumn("prefix", paths.strip_trailing_slashes("location")))
+    depth = paths.segment_count("prefix")
+    n_locs, lo, hi = locs.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
+    own = files.where(~F.col("is_dir")).select("path", "length")
+    exploded = paths.explode_prefixes(own, "path", "prefix", lo or 1, hi or 1)
+    if n_locs <= max_broadcast_rows:
+        locs = F.broadcast(locs)
+    below = (exploded.join(locs, "prefix")
+             .where(F.col("path") != F.col("prefix"))
+             .withColumn("rest", F.substr(F.col("path"), F.length("prefix") + 2)))
+    part = F.call_function("substring_index", F.col("rest"), F.lit("/"), F.lit(1))
+    return (below.where(F.col("rest").contains("/"))
+            .withColumn("partition", part).where(F.col("partition").contains("="))
+            .groupBy("location", "partition")
+            .agg(F.count(F.lit(1)).alias("n_files"),
+                 F.sum("length").cast("bigint").alias("total_bytes")))

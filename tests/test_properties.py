@@ -52,6 +52,7 @@ def test_shuffle_plans_equal_broadcast_plans(spark, odd):
     locs = k.select("location").distinct()
     _same(stg.location_sizes(locs, t.fs_files, 0), stg.location_sizes(locs, t.fs_files))
     _same(stg.file_inventory(k, t.fs_files, 0), stg.file_inventory(k, t.fs_files))
+    _same(stg.partition_sizes(k, t.fs_files, 0), stg.partition_sizes(k, t.fs_files))
     _same(stg.orphan_storage(k, t.fs_files, "hdfs://nn1", 0),
           stg.orphan_storage(k, t.fs_files, "hdfs://nn1"))
 
