@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.functions import audit as fa
+from lakewatch.functions.dates import as_date
 from lakewatch.jobs.common import (AUDIT_CTES, KEPT_CTES, LOG_DAY_SQL, SETTINGS, SIZES_CTE,
                                    SNAP_CTE, attributed_cte, log_key, snapshot_history, tables, under)
 from lakewatch.plans import daily as plan
@@ -32,32 +33,35 @@ def log_directory(day: dt.date) -> str:
 
 
 def _run_daily(spark, tables_dir, name, lag_days=1, remote=False, with_history=True,
-               replace_dates=None):
+               replace_dates=None, run_date=RUN_DATE):
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, name)
     store = SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t) if with_history else None)
     ustore = UsageStore(spark, f"{work}/usage")
-    day = RUN_DATE - dt.timedelta(days=lag_days)
+    run_date = as_date(run_date)
+    day = run_date - dt.timedelta(days=lag_days)
     res = plan.daily_table_usage(
         spark, plan.MetastoreInputs.from_tables(t), t.fs_files, t.audit_lines,
-        log_directory(day), store, ustore, RUN_DATE, f"{work}/run", lag_days, SETTINGS,
+        log_directory(day), store, ustore, run_date, f"{work}/run", lag_days, SETTINGS,
         remote, replace_dates)
     return res, store, ustore
 
 
-def daily_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the catalog snapshot of 2024-03-30 and return that day's stored rows."""
+def daily_table_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Store the catalog snapshot of the day before ``run_date`` (by default
+    2024-03-30) on top of the exported history; return that day's stored rows."""
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, "daily_table_snapshot")
     store = SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t))
     res = plan.daily_table_snapshot(spark, plan.MetastoreInputs.from_tables(t), t.fs_files,
-                                    store, RUN_DATE, f"{work}/run", 1, SETTINGS)
+                                    store, as_date(run_date), f"{work}/run", 1, SETTINGS)
     return res.snapshot.select(*SNAPSHOT_COLUMNS)
 
 
-def daily_table_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole daily job for the 2024-03-30 log directory; returns its usage rows."""
-    res, _, _ = _run_daily(spark, tables_dir, "daily_table_usage")
+def daily_table_usage(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """The whole daily job for the log directory of the day before ``run_date``
+    (by default the 2024-03-30 directory); returns its usage rows."""
+    res, _, _ = _run_daily(spark, tables_dir, "daily_table_usage", run_date=run_date)
     return res.usage
 
 
