@@ -176,10 +176,11 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     ev = (events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
           .withColumn("event_id", F.monotonically_increasing_id()))
     unanchored = snap.where(~F.col("src").startswith("src="))
-    if not at_most(unanchored, max_unanchored_rows):
+    slash_free = unanchored.where(~F.col("src").contains("/"))
+    if not at_most(slash_free, max_unanchored_rows):
         raise ValueError(
-            "too many locations without the file system prefix for the substring rule; "
-            "use attribute_segment")
+            "too many stored src values without the file system prefix and without any '/' "
+            "for the substring rule; use attribute_segment")
     has_unanchored = not at_most(unanchored, 0)
     if has_unanchored:
         # Both branches below read the events: materialize them once.
@@ -213,7 +214,51 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
 
     if not has_unanchored:
         return matched.select(*ATTRIBUTED_COLUMNS)
-    other = (ev.join(F.broadcast(unanchored), "date")
+    sloped = _slashed_matches(ev, unanchored.where(F.col("src").contains("/")),
+                              max_broadcast_rows)
+    other = (ev.join(F.broadcast(slash_free), "date")
              .where(F.concat(F.lit("src="), F.col("path")).contains(F.col("src")))
              .select("event_id", "date", "db", "table_name", "location", "cmd", "path"))
-    return matched.unionByName(other).select(*ATTRIBUTED_COLUMNS)
+    return matched.unionByName(sloped).unionByName(other).select(*ATTRIBUTED_COLUMNS)
+
+
+def _slashed_matches(ev: DataFrame, rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Substring matches of stored ``src`` values that lack the ``src=`` prefix but hold a ``/``.
+
+    Write such a value as ``H + V``: ``H`` before its first ``/``, ``V`` from
+    there on, and ``V = parent + "/" + leaf`` at its last ``/``.  An
+    occurrence in ``T = "src=" + path`` puts the first ``/`` of the value on
+    some ``/`` of ``T``; from there the rest of ``T`` has ``parent`` among its
+    segment prefixes and a next segment starting with ``leaf``, and the text
+    of ``T`` before that ``/`` ends with ``H``.  The first two conditions are
+    an exact equi-join; ``H`` is checked on the joined candidates.
+    """
+    v = F.substr(F.col("src"), F.length(F.call_function(
+        "substring_index", F.col("src"), F.lit("/"), F.lit(1))) + 1)
+    keys = rows.select(
+        "date", "db", "table_name", "location",
+        F.call_function("substring_index", F.col("src"), F.lit("/"), F.lit(1)).alias("head"),
+        F.regexp_extract(v, r"^(.*)/[^/]*$", 1).alias("parent"),
+        F.regexp_extract(v, r"([^/]*)$", 1).alias("leaf"))
+    text = F.concat(F.lit("src="), F.col("path"))
+    n_slash = _count_of(text, "/").cast("int")
+    k = F.col("__slash")
+    rest = F.concat(F.lit("/"), F.call_function("substring_index", text, F.lit("/"),
+                                                -(n_slash - k + 1)))
+    starts = (ev.select("event_id", "date", "cmd", "path",
+                        F.explode(F.sequence(F.lit(1), n_slash)).alias("__slash"))
+              .where(n_slash > 0)
+              .withColumn("before", F.call_function("substring_index", text, F.lit("/"), k))
+              .withColumn("anchor", rest).drop("__slash"))
+    points = _explode_split_points(starts.withColumn("anchor", F.col("anchor")))
+    parents = keys.select("parent").distinct()
+    if at_most(parents, max_broadcast_rows):
+        parents = F.broadcast(parents)
+    shortest, longest = keys.agg(F.min(F.length("leaf")), F.max(F.length("leaf"))).first()
+    candidates = _explode_leaves(points.join(parents, "parent", "left_semi"),
+                                 shortest or 0, longest or 0)
+    side = F.broadcast(keys) if at_most(keys, max_broadcast_rows) else keys
+    return (candidates.join(side, ["date", "parent", "leaf"])
+            .where(F.col("before").endswith(F.col("head")))
+            .select("event_id", "date", "db", "table_name", "location", "cmd", "path")
+            .dropDuplicates(["event_id", "db", "table_name"]))
