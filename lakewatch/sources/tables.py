@@ -41,11 +41,18 @@ class WarehouseTables:
             reader = reader.schema(schema)
         df = reader.parquet(self.path(name))
         if name in SPREAD:
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < cores:
-                df = df.repartitionByRange(cores, *SPREAD[name])
+            df = self._spread(df, SPREAD[name])
         return df
 
+    def _spread(self, df: DataFrame, keys) -> DataFrame:
+        try:
+            cores = self.spark.sparkContext.defaultParallelism
+            parts = df.rdd.getNumPartitions()
+        except (AttributeError, NotImplementedError):
+            # Sessions without RDD access (Spark Connect) read the input as it is.
+            return df
+        return df.repartitionByRange(cores, *keys) if parts < cores else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_SCHEMAS:
             return self.read(name)
