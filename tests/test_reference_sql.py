@@ -10,7 +10,6 @@ from lakewatch.jobs import audit, catalog, daily, history, storage, streaming, u
 from tests.helpers import compare, duck
 
 MODULES = [catalog, audit, storage, usage, history, daily, streaming]
-SLOW = {"daily_usage_backfill"}
 
 
 def _cases():
@@ -33,8 +32,6 @@ def test_cases_found():
 @pytest.mark.parametrize("fn,sql", CASES)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, data_root, folder, fn, sql):
-    if fn.__name__ in SLOW and folder != "sf0.001":
-        pytest.skip("run on one folder only")
     tables_dir = os.path.join(data_root, folder)
     problems = compare(fn(spark, tables_dir), duck(tables_dir), sql)
     assert not problems, problems
