@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lakewatch.functions import paths
 from lakewatch.functions.dates import as_date, snapshot_date
@@ -185,6 +186,10 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
                        prepared.rejected)
 
 
+# Backfill rows: the usage columns tagged with the run that produced them.
+BACKFILL = StructType([StructField("run_date", DateType()), *USAGE.fields])
+
+
 def _chunks(days: list, size: int | None) -> list[list]:
     if not size:
         return [days] if days else []
@@ -226,7 +231,7 @@ def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: Data
     counted = [d for d in days if phases.get(d) == "counted"]
     todo = [d for d in days if d not in phases]
     if not counted and not todo:
-        return backfill_store.read()
+        return backfill_store.read(BACKFILL)
 
     attempt = fresh_dir(work_dir)
     prepared = prepare_catalog(spark, meta, files, attempt, settings)
@@ -240,7 +245,7 @@ def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: Data
                                  backfill_store, f"{attempt}/usage", settings)
             _mark(spark, progress, chunk, "counted")
             _store_chunk_snapshots(spark, prepared, chunk, snapshot_store, progress, settings)
-    return backfill_store.read()
+    return backfill_store.read(BACKFILL)
 
 
 def _mark(spark: SparkSession, progress: str, days: list, phase: str) -> None:

@@ -111,6 +111,10 @@ class UsageStore:
             self.partition_by).parquet(self.path)
 
     def read(self, schema=None, dates=None) -> DataFrame:
+        """The stored rows; with ``schema``, an empty store (nothing written yet) reads as
+        no rows rather than failing."""
+        if schema is not None and not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
