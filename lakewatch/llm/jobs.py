@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewatch.llm import byte_bpe, language_id, quality_net, simhash, substring_dedup, token_files, toxicity
+from lakewatch.llm import byte_bpe, decontamination, language_id, quality_net, quality_rules, simhash, substring_dedup, token_files, toxicity
 from lakewatch.session import new_run_dir
 
 
@@ -45,6 +45,11 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "held_out", "text"), profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a benchmark passage, with up to a tenth of it edited."""
+    return decontamination.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's chance of being good text, learned from labels that are not held out."""
     docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
@@ -53,6 +58,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text statistics and whether the quality rules keep it."""
+    docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
+    judged = quality_rules.judge(docs, quality_rules.learn(docs, labels))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path_length")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, with its toxic passages, learned from labels that are not held out."""
     docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
