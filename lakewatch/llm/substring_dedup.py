@@ -100,12 +100,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
     goes too. Adds ``n_words`` (before) and ``n_removed``; columns of these names are replaced.
 
     Null and empty texts have no words and stay. Documents without a key, and rows with
-    equal keys, are not compared with each other. ``blocks`` (default: the session's
+    equal keys, are not compared with each other. ``blocks`` (default: twice the session's
     shuffle partitions) sets how many parts texts and subtrees are dealt into; a part is
     held in memory, and the result doesn't depend on it.
     """
     if blocks is None:
-        blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, (blocks - 1).bit_length())
     kept = other_columns(docs, ["n_words", "n_removed", "block__"])
     ranges = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int")).otherwise(key_blocks(docs, key, blocks))
