@@ -79,9 +79,9 @@ def read_token_files(spark: SparkSession, path: str, columns: T.StructType, comp
     with ``columns`` that ``compute`` gives for the ids of some documents in a row and their counts."""
     files = spark.read.parquet(path)
     shards = files.groupBy("shard").agg(F.max(F.col("start_in_shard") + F.col("n_tokens")).alias("size"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each written file
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each written file: few enough to broadcast
     shards = shards.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    placed = files.join(shards, "shard").withColumn("start", F.col("before") + F.col("start_in_shard"))
+    placed = files.join(F.broadcast(shards), "shard").withColumn("start", F.col("before") + F.col("start_in_shard"))
     schema = T.StructType([files.schema[key]]).add("start", "long").add("n_tokens", "long")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
