@@ -45,7 +45,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for ``i`` below ``n``."""
-    return _powers(base, max(1 << 21, 1 << int(n).bit_length()))[:n]
+    return _powers(base, max(1 << 20, 1 << int(n).bit_length()))[:n]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewatch.llm.pieces import span_hashes
-from lakewatch.llm.texts import map_texts, raw_bytes, words
+from lakewatch.llm.texts import map_texts, other_columns, raw_bytes, words
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
@@ -34,8 +34,8 @@ def _repeated(groups: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
     return first[back] != np.arange(len(keys)), counts[back] > 1
 
 
-def statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with counts over each whole text, all 0 for null.
+def statistics(docs: DataFrame, text: str = "text", forest: IsolationForest | None = None) -> DataFrame:
+    """``docs`` with counts over each whole text, all 0 for null; with a forest also ``path_length``.
 
     ``n_words`` (runs of bytes other than blanks, tabs and line ends), ``word_chars`` (their code points),
     ``n_symbols`` (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier
@@ -70,9 +70,11 @@ def statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         for k in range(3):
             covered[runs[twice] + k] = True
         repeat_words = np.bincount(owner[covered], minlength=len(n_words))
-        return [n_words, total(letters), total(SYMBOLS[data]), dup_lines, repeat_words, total(CAPITALS[data]), total(MARKS[data]), total(DIGITS[data])]
+        counts = [n_words, total(letters), total(SYMBOLS[data]), dup_lines, repeat_words, total(CAPITALS[data]), total(MARKS[data]), total(DIGITS[data])]
+        return counts if forest is None else [*counts, forest.path_lengths(features(np.column_stack(counts)))]
 
-    return map_texts(docs, T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]), lambda: compute, text)
+    columns = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
+    return map_texts(docs, columns if forest is None else columns.add("path_length", "double"), lambda: compute, text)
 
 
 def features(counts: np.ndarray) -> np.ndarray:
@@ -175,16 +177,6 @@ def judge(docs: DataFrame, forest: IsolationForest, text: str = "text") -> DataF
     A document is kept if it passes the fixed limits and its mean path is as long as the
     forest asks. Null and empty texts fail. Every row is judged by itself.
     """
-    counted = statistics(docs, text)
-    length = "path_length"
-
-    def add(batches):
-        for batch in batches:
-            x = features(np.column_stack([batch.column(c).to_numpy() for c in COUNTS]))
-            at = batch.schema.get_field_index(length)
-            yield batch.set_column(at, length, pa.array(forest.path_lengths(x)))
-
-    rest = [c for c in counted.columns if c.lower() not in ("path_length", "base_failed", "kept")]
-    counted = counted.select(*rest, F.lit(0.0).alias(length))
-    judged = counted.mapInArrow(add, counted.schema)
-    return judged.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & (F.col(length) >= forest.least))
+    rest = other_columns(docs, ["base_failed", "kept"])
+    judged = statistics(docs.select(*rest), text, forest).withColumn("base_failed", base_failed())
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= forest.least))

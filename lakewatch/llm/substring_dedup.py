@@ -49,9 +49,9 @@ def key_blocks(docs: DataFrame, key: str, blocks: int) -> F.Column:
 
 
 def _leaves(texts: pa.Array, min_words: int, bits: int) -> tuple[np.ndarray, ...]:
-    """Words (first bytes, ends, count by text) and, for each word that ``min_words`` words of its text
+    """Words (first bytes, count by text) and, for each word that ``min_words`` words of its text
     start with, the leaf: its top ``bits`` bits name the subtree, the others the path."""
-    starts, ends, counts, leaves, at = [], [], [], [], []
+    starts, counts, leaves, at = [], [], [], []
     base = done = 0
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
         data, offsets = raw_bytes(part.column(0))
@@ -64,13 +64,12 @@ def _leaves(texts: pa.Array, min_words: int, bits: int) -> tuple[np.ndarray, ...
         prefix = span_hashes(names, here, np.minimum(long[here] + 1, here + min_words))
         path = span_hashes(names, here, here + min_words)
         leaves.append(prefix >> np.uint64(64 - bits) << np.uint64(64 - bits) | path >> np.uint64(bits))
-        starts.append(first + base)
-        ends.append(last + base)
+        starts.append((first + base).astype(np.int32))
         counts.append(n)
-        at.append(here + done)
+        at.append((here + done).astype(np.int32))
         base, done = base + len(data), done + len(first)
-    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
-    return join(starts, np.int64), join(ends, np.int64), join(counts, np.int64), join(at, np.int64), join(leaves, np.uint64)
+    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+    return join(starts, np.int32), join(counts, np.int64), join(at, np.int32), join(leaves, np.uint64)
 
 
 def _in_key_order(block: pa.Table, key: str, text: str) -> tuple[pa.Table, pa.Array]:
@@ -100,12 +99,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
     goes too. Adds ``n_words`` (before) and ``n_removed``; columns of these names are replaced.
 
     Null and empty texts have no words and stay. Documents without a key, and rows with
-    equal keys, are not compared with each other. ``blocks`` (default: twice the session's
-    shuffle partitions) sets how many parts texts and subtrees are dealt into; a part is
+    equal keys, are not compared with each other. ``blocks`` (default: four times the
+    session's shuffle partitions) sets how many parts texts and subtrees are dealt into; a part is
     held in memory, and the result doesn't depend on it.
     """
     if blocks is None:
-        blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, (blocks - 1).bit_length())
     kept = other_columns(docs, ["n_words", "n_removed", "block__"])
     ranges = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int")).otherwise(key_blocks(docs, key, blocks))
@@ -119,7 +118,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
 
     def to_subtrees(block: pa.Table) -> pa.Table:
         block, texts = _in_key_order(block, key, text)
-        *_, counts, at, leaves = _leaves(texts, min_words, bits)
+        _, counts, at, leaves = _leaves(texts, min_words, bits)
         leaves = np.unique(leaves[with_key(block, counts, at)[1]])
         bounds = np.searchsorted(leaves >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
         full = np.flatnonzero(np.diff(bounds))
@@ -141,7 +140,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
         if not block.num_rows:
             return pa.table({c: [] for c in schema.names})
         block, texts = _in_key_order(block, key, text)
-        starts, _, counts, at, leaves = _leaves(texts, min_words, bits)
+        starts, counts, at, leaves = _leaves(texts, min_words, bits)
         keys, known = with_key(block, counts, at)
         at, leaves, keys = at[known], leaves[known], keys[known]
         seen = seen.sort_by("subtree")
@@ -158,7 +157,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
         np.add.at(edges, starts[gone], 1)
         np.add.at(edges, ends[gone], -1)
         keep = np.cumsum(edges[:-1], dtype=np.int8) == 0
-        sizes = np.diff(np.concatenate([[0], np.cumsum(keep)])[offsets])
+        kept_before = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(keep, out=kept_before[1:])
+        sizes = np.diff(kept_before[offsets])
         left = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)), pa.py_buffer(data[keep])])
         left = pc.if_else(pc.is_valid(texts), left.cast(pa.large_string()), None).cast(texts.type)
         total = np.concatenate([[0], np.cumsum(gone)])[np.concatenate([[0], np.cumsum(counts)])]
