@@ -56,7 +56,7 @@ def statistics(docs: DataFrame, text: str = "text", forest: IsolationForest | No
         feeds = np.flatnonzero(data == 10)
         line_starts = np.union1d(offsets[:-1][np.diff(offsets) > 0], feeds + 1)
         line_starts = line_starts[line_starts < len(data)]
-        line_ends = np.append(line_starts[1:], len(data))
+        line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
         line_ends = line_ends - (data[line_ends - 1] == 10)
         full = np.searchsorted(starts, line_starts) < np.searchsorted(starts, line_ends)
         line_starts, line_ends = line_starts[full], line_ends[full]

@@ -14,30 +14,32 @@ from math import exp, factorial, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewatch.llm.pieces import LETTER, code_point_classes, span_hashes
 from lakewatch.llm.texts import map_texts, slices
 
-#: Letters of a word's stem, which speaks for words that have no score ...
-STEM = 4
-#: ... if its log-odds surely exceed this: toxic documents have it some ten times as often.
+#: First letters that can be a word's stem. The longest with a score speaks for a word that has none ...
+STEMS = (4, 5, 6, 7, 8)
+#: ... and has one if its log-odds surely exceed this: toxic documents have it some ten times as often.
 STEM_ODDS = 2.3
 #: What every word costs a segment.
 DRIFT = 1.0
-#: Standard deviations by which a word's or a stem's log-odds must exceed zero to count.
-CERTAIN = 4.0
+#: Standard deviations by which the log-odds of a word, and of a stem, must exceed their least value.
+CERTAIN, STEM_CERTAIN = 4.0, 2.5
 
 
 @dataclass
 class ToxicityModel:
-    """Scores of words and stems (a stem's holds for words that have none), and the decay ``rate`` of chance segments."""
+    """Scores of words and stems, and how chance segments thin out: clean text has at most
+    ``density * exp(-rate * score)`` segments of that score for each of its words."""
 
     words: dict[str, float]
     stems: dict[str, float]
     rate: float
+    density: float
 
 
 def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -84,22 +86,29 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     pairs = rows.mapInArrow(with_context, "toxic int, word string, before long").distinct()
     counts = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    counts = counts.withColumn("stem", F.substring("word", 1, STEM)).persist()
+    counts = counts.persist()
     try:
         sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
         totals = (sums[0] or 0, sums[1] or 0)
         if not min(totals):
-            return ToxicityModel({}, {}, 1.0)
+            return ToxicityModel({}, {}, 1.0, 1.0)
         odds, spread = _odds(totals)
-        surely = odds - CERTAIN * spread
-        stems = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        best = lambda rows, name, least: rows.where((surely > least) & (odds > DRIFT)).select(name, (odds - DRIFT).alias("score"), "clean").orderBy(F.desc("score"), name).limit(largest).collect()
-        words, stems = best(counts, "word", 0.0), best(stems, "stem", STEM_ODDS)
+        starts = F.array(*(F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEMS))
+        stems = counts.select(F.explode(F.array_compact(starts)).alias("stem"), "toxic", "clean").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        best = lambda rows, name, least, certain: rows.where((odds - certain * spread > least) & (odds > DRIFT)).select(name, (odds - DRIFT).alias("score"), "clean").orderBy(F.desc("score"), name).limit(largest).collect()
+        words, stems = best(counts, "word", 0.0, CERTAIN), best(stems, "stem", STEM_ODDS, STEM_CERTAIN)
     finally:
         counts.unpersist()
-    scores = np.array([r.score for r in [*words, *stems]])
-    shares = np.array([(r.clean + totals[1] / sum(totals)) / totals[1] for r in [*words, *stems]])
-    return ToxicityModel({r.word: r.score for r in words}, {r.stem: r.score for r in stems}, _decay(scores, shares))
+    kept: dict[str, Row] = {}
+    for r in sorted(stems, key=lambda r: (len(r.stem), r.stem)):  # a longer stem must tell more than a shorter one
+        if all(r.score > kept[r.stem[:n]].score + 0.5 for n in STEMS if n < len(r.stem) and r.stem[:n] in kept):
+            kept[r.stem] = r
+    scored = sorted([*words, *kept.values()], key=lambda r: -r.score)
+    scores = np.array([r.score for r in scored])
+    shares = np.array([(r.clean + totals[1] / sum(totals)) / totals[1] for r in scored])
+    rate = _decay(scores, shares)
+    density = float((np.cumsum(shares) * np.exp(rate * scores)).max()) if len(scored) else 1.0
+    return ToxicityModel({r.word: r.score for r in words}, {t: r.score for t, r in kept.items()}, rate, density)
 
 
 def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -137,14 +146,14 @@ def segments(places: list[int], scores: list[float]) -> list[tuple[int, int, flo
     return [(int(a), int(b), r - l) for a, b, l, r in found]
 
 
-def surprise(totals: list[float], n_words: int, rate: float) -> float:
+def surprise(totals: list[float], n_words: int, rate: float, density: float) -> float:
     """The chance that clean text of ``n_words`` words has no such segments: of the r best
     segments, for the r that makes it largest."""
     if not totals:
         return 0.0
     expected = float("inf")
     for r, total in enumerate(sorted(totals, reverse=True)[:20], 1):
-        expected = min(expected, exp(r * (log(n_words) - rate * total)) / factorial(r))
+        expected = min(expected, exp(r * (log(density * n_words) - rate * total)) / factorial(r))
     return exp(-expected)
 
 
@@ -173,8 +182,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
         def compute(texts: pa.Array) -> list:
             points, starts, ends, counts = letters([t or "" for t in texts.to_pylist()])
             value = looked_up(tables[0], span_hashes(points, starts, ends))
-            stem = looked_up(tables[1], span_hashes(points, starts, np.minimum(ends, starts + STEM)))
-            value = np.where(value > 0, value, stem)
+            for n in reversed(STEMS):
+                open_ = np.flatnonzero((value == 0) & (ends - starts >= n))
+                value[open_] = looked_up(tables[1], span_hashes(points, starts[open_], starts[open_] + n))
             hits = np.flatnonzero(value > 0)
             before = np.concatenate([[0], np.cumsum(counts)])
             bounds = np.searchsorted(hits, before).tolist()
@@ -183,7 +193,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
                 own = hits[bounds[i] : bounds[i + 1]]
                 found = segments((own - before[i]).tolist(), value[own].tolist()) if len(own) else []
                 passages.append(found)
-                result.append(surprise([total for *_, total in found], n, model.rate))
+                result.append(surprise([total for *_, total in found], n, model.rate, model.density))
             return [result, pa.array([[dict(zip(("first", "last", "total"), s)) for s in p] for p in passages], kind)]
 
         return compute
