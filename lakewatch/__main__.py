@@ -50,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--tables", required=True, help="export folder with the input relations")
     d.add_argument("--log-dir", required=True, help="the day's audit-log directory")
     d.add_argument("--run-date", required=True, type=dt.date.fromisoformat)
-    d.add_argument("--lag-days", type=int, default=1)
+    d.add_argument("--lag-days", type=int,
+                   help="days from the snapshot to the run date (default: 1, with --remote 2)")
     d.add_argument("--snapshots", required=True, help="snapshot store folder")
     d.add_argument("--usage", required=True, help="usage store folder")
     d.add_argument("--work", required=True, help="folder for this run's intermediate tables")
@@ -93,7 +94,7 @@ def main(argv=None) -> int:
     result = plan.daily_table_usage(
         spark, plan.MetastoreInputs.from_tables(t), t.fs_files, t.audit_lines, args.log_dir,
         SnapshotStore(spark, args.snapshots, history), UsageStore(spark, args.usage),
-        args.run_date, args.work, args.lag_days, SETTINGS, args.remote, args.replace)
+        args.run_date, args.work, args.lag_days or (2 if args.remote else 1), SETTINGS, args.remote, args.replace)
     print(f"date={result.date} inserted={result.inserted} metrics={result.metrics} "
           f"dropped={result.dropped}")
     return 0

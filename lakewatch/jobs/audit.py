@@ -137,11 +137,9 @@ LOG_UNION_DIRECTORIES = ("/apps/hdfs_audit_log/20240328/", "/apps/hdfs_audit_log
 
 def log_union(spark: SparkSession, tables_dir: str, directories=LOG_UNION_DIRECTORIES
               ) -> DataFrame:
-    """Events of several log directories, parsed separately and combined with duplicates."""
-    lines = tables(spark, tables_dir).audit_lines
-    parts = [audit_ops.command_filter(audit_ops.lines_in_directory(lines, d), SETTINGS.commands)
-             for d in directories]
-    return audit_ops.log_union(*parts)
+    """Events of several log directories in one table, duplicates included; no directory gives no rows."""
+    lines = audit_ops.lines_in_directories(tables(spark, tables_dir).audit_lines, directories)
+    return audit_ops.command_filter(lines, SETTINGS.commands)
 
 
 LOG_UNION_SQL = _AUDIT + """SELECT date, cmd, path FROM events

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewatch.functions import ddl as fddl
 from lakewatch.jobs.common import (CATALOG_CTE, KEPT_CTES, SERDE_KEPT_CTE, SETTINGS, catalog,
                                    kept, tables)
 from lakewatch.operators import catalog as cat
+from lakewatch.session import new_run_dir
 
 
 def catalog_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +32,15 @@ SERDE_FILTER_SQL = CATALOG_SCAN_SQL
 
 
 def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept-SerDe tables with the reason the daily job would reject them, if any."""
-    return cat.catalog_validation(catalog_scan(spark, tables_dir))
+    """Kept-SerDe tables with the reason the daily job would reject them, if any.
+
+    Valid and rejected tables are written to folders of their own and read back.
+    """
+    out = new_run_dir(spark, "catalog_validation")
+    reason = F.when(F.col("reject_reason").isNull(), "valid").otherwise("rejected")
+    marked = cat.catalog_validation(catalog_scan(spark, tables_dir))
+    marked.withColumn("verdict", reason).write.partitionBy("verdict").parquet(out)
+    return spark.read.schema(marked.schema).parquet(f"{out}/verdict=*")
 
 
 CATALOG_VALIDATION_SQL = f"""WITH {CATALOG_CTE},

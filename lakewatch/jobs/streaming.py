@@ -13,7 +13,7 @@ def streaming_audit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the audit lines into typed events; the same rows as the batch ingest."""
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, "streaming_audit_events")
-    lines = stream.audit_line_stream(spark, t.base_dir, name_glob="audit_lines.parquet")
+    lines = stream.audit_line_stream(spark, t.path("audit_lines"))
     stream.start_event_ingest(lines, f"{work}/out", f"{work}/checkpoint",
                               SETTINGS).awaitTermination()
     return stream.read_events(spark, f"{work}/out")
@@ -27,7 +27,7 @@ def streaming_table_access_counts(spark: SparkSession, tables_dir: str) -> DataF
     """Running per-table access counts as audit lines stream in."""
     t = tables(spark, tables_dir)
     work = new_run_dir(spark, "streaming_table_access_counts")
-    lines = stream.audit_line_stream(spark, t.base_dir, name_glob="audit_lines.parquet")
+    lines = stream.audit_line_stream(spark, t.path("audit_lines"))
     q = stream.start_access_counts(lines, snapshots(t), f"{work}/out", f"{work}/checkpoint",
                                    SETTINGS)
     q.awaitTermination()

@@ -153,8 +153,7 @@ def _explode_leaves(df: DataFrame, shortest: int, longest: int) -> DataFrame:
 
 
 def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
-                       max_broadcast_rows: int = DEFAULT.broadcast_rows,
-                       max_unanchored_rows: int = 10_000) -> DataFrame:
+                       max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
     """The substring rule as exact equi-joins.
 
     The snapshot's stored ``src`` is used when present (else it is derived
@@ -166,8 +165,8 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     whose parent is some table's parent: linear work, no candidate pairs.
 
     Rows whose ``src`` does not start with ``src=`` (the location lacked the
-    prefix) are matched by a plain substring test against a broadcast of
-    those rows, which must stay below ``max_unanchored_rows``.
+    prefix) are matched from each ``/`` of the text on, or, if they hold no
+    ``/``, against the substrings of its segments.
     """
     src = (F.col("src") if "src" in snapshot.columns
            else paths.location_match_key("location", fs_prefix))
@@ -177,13 +176,9 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
           .withColumn("event_id", F.monotonically_increasing_id()))
     unanchored = snap.where(~F.col("src").startswith("src="))
     slash_free = unanchored.where(~F.col("src").contains("/"))
-    if not at_most(slash_free, max_unanchored_rows):
-        raise ValueError(
-            "too many stored src values without the file system prefix and without any '/' "
-            "for the substring rule; use attribute_segment")
     has_unanchored = not at_most(unanchored, 0)
     if has_unanchored:
-        # Both branches below read the events: materialize them once.
+        # All branches below read the events: materialize them once.
         ev = checkpointed(ev)
 
     k = F.substr(F.col("src"), F.lit(5))
@@ -216,12 +211,33 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
         return matched.select(*ATTRIBUTED_COLUMNS)
     sloped = _slashed_matches(ev, unanchored.where(F.col("src").contains("/")),
                               max_broadcast_rows)
-    other = (ev.join(F.broadcast(slash_free), "date")
-             .where(F.concat(F.lit("src="), F.col("path")).contains(F.col("src")))
-             .select("event_id", "date", "db", "table_name", "location", "cmd", "path"))
+    other = _segment_matches(ev, slash_free, max_broadcast_rows)
     return matched.unionByName(sloped).unionByName(other).select(*ATTRIBUTED_COLUMNS)
 
 
+def _segment_matches(ev: DataFrame, rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Substring matches of stored ``src`` values without any ``/``.
+
+    Such a value lies inside one segment of ``"src=" + path``, so it is equi-joined with the
+    segments' substrings of the lengths that occur among the values.
+    """
+    # Lengths of path segments: a small set, however many values there are.
+    lengths = [r[0] for r in rows.select(F.length("src")).distinct().collect()]
+    if not lengths:
+        lengths = [1]  # of no value
+    segments = F.array_distinct(F.split(F.concat(F.lit("src="), F.col("path")), "/"))
+    parts = (ev.select("*", F.explode(segments).alias("__segment"))
+             .select("*", F.explode(F.array(*map(F.lit, lengths))).alias("__len"))
+             .where(F.length("__segment") >= F.col("__len"))
+             .select("*", F.explode(F.sequence(
+                 F.lit(1), F.length("__segment") - F.col("__len") + 1)).alias("__at"))
+             .withColumn("src", F.substr("__segment", F.col("__at"), F.col("__len"))))
+    side = F.broadcast(rows) if at_most(rows, max_broadcast_rows) else rows
+    return (parts.join(side, ["date", "src"])
+            .select("event_id", *ATTRIBUTED_COLUMNS)
+            .dropDuplicates(["event_id", "db", "table_name"]))
+
+
 def _slashed_matches(ev: DataFrame, rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Substring matches of stored ``src`` values that lack the ``src=`` prefix but hold a ``/``.
 
@@ -260,5 +276,5 @@ def _slashed_matches(ev: DataFrame, rows: DataFrame, max_broadcast_rows: int) ->
     side = F.broadcast(keys) if at_most(keys, max_broadcast_rows) else keys
     return (candidates.join(side, ["date", "parent", "leaf"])
             .where(F.col("before").endswith(F.col("head")))
-            .select("event_id", "date", "db", "table_name", "location", "cmd", "path")
+            .select("event_id", *ATTRIBUTED_COLUMNS)
             .dropDuplicates(["event_id", "db", "table_name"]))

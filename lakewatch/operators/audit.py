@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,11 +141,7 @@ def audit_preview(events: DataFrame, n: int = 10) -> DataFrame:
             .orderBy("date", "cmd", "path").limit(n))
 
 
-def log_union(*event_frames: DataFrame) -> DataFrame:
-    """``UNION ALL`` of event tables by column name; no inputs give no rows."""
-    if not event_frames:
-        raise ValueError("log_union needs at least one input to know its schema")
-    out = event_frames[0]
-    for df in event_frames[1:]:
-        out = out.unionByName(df)
-    return out
+def lines_in_directories(lines: DataFrame, directories) -> DataFrame:
+    """The lines of the files below any of the directories; each line once, none for no directory."""
+    below = [F.col("file_name").startswith(f"{d.rstrip('/')}/") for d in directories]
+    return lines.where(reduce(or_, below, F.lit(False)))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from lakewatch.functions import paths
+from lakewatch.functions.audit import log_day
 from lakewatch.functions.dates import as_date, snapshot_date
 from lakewatch.operators import audit as audit_ops
 from lakewatch.operators import catalog as cat
@@ -164,8 +165,8 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
                       replace_dates=None) -> DailyResult:
     """The whole daily job for one audit-log directory.
 
-    ``replace_dates`` makes a rerun replace the stored usage rows of those
-    dates instead of appending to them.
+    ``replace_dates`` makes a rerun replace the usage rows that earlier runs
+    with the same ``run_date`` stored for those dates.
     """
     date = snapshot_date(run_date, lag_days)
     prepared = prepare_catalog(spark, meta, files, work_dir, settings, remote)
@@ -173,12 +174,13 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
 
     attempt = fresh_dir(work_dir)
     day_lines = audit_ops.lines_in_directory(lines, log_dir)
-    ingest = ingest_audit_lines(day_lines, f"{attempt}/audit", settings.commands)
+    ingest = ingest_audit_lines(day_lines, f"{attempt}/audit", settings.commands,
+                                quarantine=False)
     events = ingest.events(spark)
     counted = count_usage(spark, events, ingest.dates, snapshot_store, prepared.sizes,
                           f"{attempt}/usage", settings)
     usage = spark.read.parquet(f"{attempt}/usage")
-    usage_store.append(usage, replace=replace_dates)
+    usage_store.append(usage, replace_dates, as_date(run_date).isoformat())
 
     metrics = {"events": ingest.n_events, **counted}
     dropped = {k: v for k, v in ingest.outcome_counts.items() if k != "parsed"}
@@ -238,8 +240,9 @@ def daily_usage_backfill(spark: SparkSession, meta: MetastoreInputs, files: Data
     if counted:
         _store_chunk_snapshots(spark, prepared, counted, snapshot_store, progress, settings)
     if todo:
-        ingest = ingest_audit_lines(audit_ops.completed_log_files(lines), f"{attempt}/audit",
-                                    settings.commands)
+        open_days = audit_ops.completed_log_files(lines).where(log_day("file_name").isin(todo))
+        ingest = ingest_audit_lines(open_days, f"{attempt}/audit", settings.commands,
+                                    quarantine=False)
         for chunk in _chunks(todo, days_per_job):
             count_backfill_chunk(spark, prepared, ingest.path, chunk, snapshot_store,
                                  backfill_store, f"{attempt}/usage", settings)

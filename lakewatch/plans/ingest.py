@@ -57,10 +57,12 @@ class IngestResult:
 
 
 def ingest_audit_lines(lines: DataFrame, out_path: str, commands=DEFAULT.commands,
-                       mode: str = "errorifexists") -> IngestResult:
+                       mode: str = "errorifexists", quarantine: bool = True) -> IngestResult:
     """Parse ``lines`` once and write events and quarantine under ``out_path``.
 
-    Lines of unfinished (``tmp``) files are skipped and only counted.  The
+    Lines of unfinished (``tmp``) files are skipped and only counted, as are all
+    quarantined ones if ``quarantine`` is false.  Rows are dealt out by outcome and
+    date first, so the number of files follows the data and not the tasks.  The
     per-outcome counts and the set of event dates are gathered while writing.
     """
     rows = parse_outcome(lines, commands)
@@ -69,11 +71,11 @@ def ingest_audit_lines(lines: DataFrame, out_path: str, commands=DEFAULT.command
     rows = rows.observe(
         obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES],
         F.array_sort(F.collect_set(F.when(parsed, F.col("date")))).alias("dates"))
-    out = rows.where(F.col("outcome") != "tmp_file").select(
+    out = rows.where((F.col("outcome") != "tmp_file") if quarantine else parsed).select(
         F.when(~parsed, F.col("file_name")).alias("file_name"),
         F.when(~parsed, F.col("value")).alias("value"),
         "date", "cmd", "path", "log_day", "outcome")
-    (out.sortWithinPartitions("outcome", "date")
+    (out.hint("rebalance", "outcome", "date")
      .write.mode(mode).partitionBy("outcome", "date").parquet(out_path))
     got = obs.get
     counts = {o: int(got[o]) for o in OUTCOMES}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,18 +51,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def at_most(df: DataFrame, max_rows: int, max_bytes: int = 256 << 20) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input.  Used before every broadcast whose size is not fixed by design.
+    One plain aggregate: every task counts its own rows.  Used before every
+    broadcast whose size is not fixed by design.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema
+             if isinstance(f.dataType, StringType)]
+    size = sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))
+    rows, held = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= max_rows and held <= max_bytes
+
+
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (Hadoop) file system."""
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

@@ -14,10 +14,11 @@ writer of the same date.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewatch.schemas import SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY
 from lakewatch.session import path_exists
@@ -44,10 +45,7 @@ class SnapshotStore:
     def _stored(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
             return None
-        try:
-            return self.spark.read.schema(SNAPSHOT).parquet(self.path).select(*SNAPSHOT_COLUMNS)
-        except AnalysisException:
-            return None
+        return self.spark.read.schema(SNAPSHOT).parquet(self.path).select(*SNAPSHOT_COLUMNS)
 
     def _history(self, dates) -> DataFrame | None:
         if self.history is None:
@@ -84,42 +82,59 @@ class SnapshotStore:
         return int(obs.get["n"])
 
 
+COMMITS = "run_id string, attempt_id string, committed_at timestamp, replaces array<date>"
+
+
 class UsageStore:
-    """Usage rows, appended per run, partitioned by ``partition_by`` (``date``)."""
+    """Usage rows, appended per run, partitioned by ``partition_by`` (``date``).
+
+    Nothing stored is ever rewritten.  Each append is an attempt of a run: its rows
+    carry both ids and count once the attempt is recorded in ``commits``.  A later
+    attempt of the same run can replace what earlier ones stored for named dates.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str = "date"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
 
-    def append(self, rows: DataFrame, replace=None) -> None:
-        """Append ``rows``; partitions named in ``replace`` are replaced instead.
+    def append(self, rows: DataFrame, replace=None, run: str = "") -> None:
+        """Append the rows of ``run``.
 
-        Replacement uses Spark's dynamic partition overwrite, which swaps
-        exactly the partitions present in the written rows, so a rerun that
-        names its dates leaves those partitions as one clean run made them.
+        With ``replace``, only rows of these dates are stored, and they take the place of
+        all that ``run`` stored for them before, also where there are none now.  Other runs'
+        rows of the same dates stay.
         """
-        if not replace:
-            rows.write.mode("append").partitionBy(self.partition_by).parquet(self.path)
-            return
-        values = [d if not isinstance(d, str) else dt.date.fromisoformat(d) for d in replace]
-        key = F.col(self.partition_by)
-        (rows.where(key.isin(values)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_by).parquet(self.path))
-        rows.where(~key.isin(values)).write.mode("append").partitionBy(
-            self.partition_by).parquet(self.path)
+        values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in replace or []]
+        if values:
+            rows = rows.where(F.col(self.partition_by).isin(values))
+        attempt = uuid.uuid4().hex
+        (rows.withColumns({"run_id": F.lit(run), "attempt_id": F.lit(attempt)})
+         .write.mode("append").partitionBy(self.partition_by).parquet(f"{self.path}/rows"))
+        commit = [(run, attempt, dt.datetime.now(dt.timezone.utc), values)]
+        self.spark.createDataFrame(commit, COMMITS).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/commits")
 
     def read(self, schema=None, dates=None) -> DataFrame:
         """The stored rows; with ``schema``, an empty store (nothing written yet) reads as
         no rows rather than failing."""
-        if schema is not None and not path_exists(self.spark, self.path):
+        if schema is not None and not path_exists(self.spark, f"{self.path}/commits"):
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
-        out = _dates_filter(reader.parquet(self.path), dates)
-        return out.select(*schema.fieldNames()) if schema is not None else out
+            reader = reader.schema(StructType([*schema.fields, StructField("run_id", StringType()),
+                                               StructField("attempt_id", StringType())]))
+        rows = _dates_filter(reader.parquet(f"{self.path}/rows"), dates)
+        commits = self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
+        later = commits.select("run_id", F.col("committed_at").alias("later"),
+                               F.explode("replaces").alias(self.partition_by))
+        replaced = (commits.join(later, "run_id").where("later > committed_at")
+                    .select("attempt_id", self.partition_by))
+        out = (rows.join(commits.select("attempt_id"), "attempt_id", "left_semi")
+               .join(replaced, ["attempt_id", self.partition_by], "left_anti"))
+        names = schema.fieldNames() if schema is not None else [
+            c for c in rows.columns if c not in ("run_id", "attempt_id")]
+        return out.select(*names)
 
 
 # --- JDBC forms of the stores -------------------------------------------

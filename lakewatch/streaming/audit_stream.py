@@ -5,14 +5,11 @@
   by date) and quarantined lines (by reason) into folders named after the
   batch id, overwritten if the batch is replayed, so a restart neither loses
   nor repeats a line.
-* :func:`start_access_counts` keeps running counts per (date, db, table,
-  command) against a static snapshot history.  Each micro-batch's updated
-  counts are written to a folder named after its batch id (overwritten when
-  a batch is replayed after a failure), and :func:`read_access_counts`
-  takes the latest count of every key, so replays never double-count.
-  A watermark on the event day bounds the state: events later than
-  ``allowed_lateness`` behind the newest day seen are dropped (or, with no
-  watermark, every day's counts are kept and any arrival order is exact).
+* :func:`start_access_counts` counts each micro-batch per (date, db, table,
+  command) against a static snapshot history, exactly as the batch job does,
+  into a folder named after its batch id (overwritten if the batch is
+  replayed).  :func:`read_access_counts` sums them, so events count under their
+  own date however late or in whatever order they arrive, and no state is kept.
 """
 
 from __future__ import annotations
@@ -21,26 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewatch.functions import paths
-from lakewatch.operators.attribution import table_keys
+from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.audit import parse_outcome
 from lakewatch.schemas import AUDIT_LINES
-from lakewatch.session import at_most
+from lakewatch.session import is_folder
 from lakewatch.settings import DEFAULT, Settings
 
 
-def audit_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                      name_glob: str | None = None) -> DataFrame:
+def audit_line_stream(spark: SparkSession, source: str,
+                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the ``file_name, value`` Parquet files arriving in the folder ``source``.
 
-    ``name_glob`` keeps only files whose name matches it (for example one
-    exported relation among others in the same folder).
+    ``source`` can also name one Parquet file, which is then all there is to stream.
     """
-    reader = spark.readStream.schema(AUDIT_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+    reader = spark.readStream.schema(AUDIT_LINES).option("maxFilesPerTrigger",
+                                                         max_files_per_trigger)
+    if not is_folder(spark, source):
+        source, _, name = source.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     return reader.parquet(source)
 
 
@@ -87,39 +82,21 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_access_counts(lines: DataFrame, snapshot: DataFrame, out_dir: str,
                         checkpoint_dir: str, settings: Settings = DEFAULT,
-                        allowed_lateness: str | None = "1 day", available_now: bool = True
-                        ) -> StreamingQuery:
-    """Start running per-table counts of the tracked events of ``lines``.
-
-    With ``allowed_lateness=None`` no watermark is set: every day's counts
-    stay in the state store, so any arrival order gives exact counts, at
-    the price of state that grows by one entry per (day, table, command).
-    """
-    rows = _outcomes(lines, settings).where(F.col("outcome") == "parsed")
-    events = rows.select("date", "cmd", "path", F.to_timestamp(F.col("date")).alias("event_day"))
-    if allowed_lateness is not None:
-        events = events.withWatermark("event_day", allowed_lateness)
-    tables = table_keys(snapshot, settings.fs_prefix)
-    if at_most(tables, settings.broadcast_rows):
-        tables = F.broadcast(tables)
-    exploded = paths.explode_prefixes(events.select("event_day", "date", "cmd", "path"),
-                                      "path", "key").drop("path")
-    counts = (exploded.join(tables, ["date", "key"])
-              .groupBy("event_day", "db", "table_name", "cmd")
-              .agg(F.count(F.lit(1)).alias("cmdcount")))
+                        available_now: bool = True) -> StreamingQuery:
+    """Start counting the tracked events of ``lines`` per table, a micro-batch at a time."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date("event_day").alias("date"), "db", "table_name", "cmd",
-                      "cmdcount")
+        counts = segment_access_counts(batch, snapshot, settings.fs_prefix, settings.broadcast_rows)
+        (counts.select("date", "db", "table_name", "cmd", "cmdcount")
          .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
 
+    events = _outcomes(lines, settings).where(F.col("outcome") == "parsed")
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (events.select("date", "cmd", "path").writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
 
 
 def read_access_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest running count of every (date, db, table_name, cmd)."""
-    updates = spark.read.parquet(out_dir)
-    return (updates.groupBy("date", "db", "table_name", "cmd")
-            .agg(F.max_by("cmdcount", "batch_id").cast("bigint").alias("cmdcount")))
+    """The count of every (date, db, table_name, cmd) over all batches so far."""
+    return (spark.read.parquet(out_dir).groupBy("date", "db", "table_name", "cmd")
+            .agg(F.sum("cmdcount").cast("bigint").alias("cmdcount")))

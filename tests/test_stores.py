@@ -33,6 +33,27 @@ def test_append_then_replace_named_dates(spark):
     assert store.read(USAGE).columns == USAGE.fieldNames()
 
 
+def test_rerun_replaces_only_its_own_rows(spark):
+    """Two daily runs that share a date, then the second one again for both its dates."""
+    row = lambda day, n: (day, "d", "t", "l", "open", n, 10)
+    store = UsageStore(spark, f"{new_run_dir(spark, 'usage-store')}/usage")
+    store.append(_usage(spark, [row(D1, 100)]), run="first")
+    store.append(_usage(spark, [row(D1, 2), row(D2, 50)]), run="second")
+    store.append(_usage(spark, [row(D2, 51), row(dt.date(2024, 3, 3), 7)]), [D1, D2], "second")
+    got = sorted((r["date"], r["cmdcount"]) for r in store.read(USAGE).collect())
+    assert got == [(D1, 100), (D2, 51)]
+
+
+def test_an_attempt_that_stopped_does_not_count(spark):
+    path = f"{new_run_dir(spark, 'usage-store')}/usage"
+    store = UsageStore(spark, path)
+    store.append(_usage(spark, [(D1, "d", "t", "l", "open", 1, 10)]), run="a")
+    rows = _usage(spark, [(D1, "d", "t", "l", "open", 9, 10)])
+    (rows.withColumns({"run_id": F.lit("a"), "attempt_id": F.lit("stopped")})
+     .write.mode("append").partitionBy("date").parquet(f"{path}/rows"))
+    assert [r["cmdcount"] for r in store.read(USAGE).collect()] == [1]
+
+
 def test_history_row_wins_over_new_row(spark, small):
     t = tables(spark, small)
     hist = snapshots(t).where(F.col("date") == "2024-03-29")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakewatch.jobs import streaming
 from lakewatch.jobs.common import snapshots, tables
 from lakewatch.operators.audit import command_filter
 from lakewatch.operators.usage import table_access_counts
@@ -73,7 +74,7 @@ def test_stream_counts_survive_restart(spark, small, scratch):
     assert _sorted(got) == _sorted(want)
 
 
-def test_stream_counts_any_order_without_watermark(spark, small, scratch):
+def test_stream_counts_any_order(spark, small, scratch):
     t = tables(spark, small)
     parts = _split_by_day(spark, t.audit_lines, os.path.join(scratch, "parts"))
     source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
@@ -81,11 +82,26 @@ def test_stream_counts_any_order_without_watermark(spark, small, scratch):
     half = len(newest_first) // 2
     _stage(newest_first[:half], source)
     stream.start_access_counts(stream.audit_line_stream(spark, source, 2), snapshots(t), out,
-                               ckpt, allowed_lateness=None).awaitTermination()
+                               ckpt).awaitTermination()
     _stage(newest_first[half:], source)
     stream.start_access_counts(stream.audit_line_stream(spark, source, 2), snapshots(t), out,
-                               ckpt, allowed_lateness=None).awaitTermination()
+                               ckpt).awaitTermination()
     got = stream.read_access_counts(spark, out)
     want = (table_access_counts(command_filter(t.audit_lines), snapshots(t))
             .select("date", "db", "table_name", "cmd", "cmdcount"))
     assert _sorted(got) == _sorted(want)
+
+
+def test_streamed_reports_read_a_folder_export(spark, small, scratch):
+    """The audit lines as part files, several for a day, the newest day first."""
+    export = os.path.join(scratch, "export")
+    os.makedirs(export)
+    for name in os.listdir(small):
+        if name != "audit_lines.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(export, name))
+    lines = tables(spark, small).audit_lines
+    (lines.repartitionByRange(40, F.desc("file_name"), "value")
+     .write.parquet(os.path.join(export, "audit_lines.parquet")))
+    for report in (streaming.streaming_audit_events, streaming.streaming_table_access_counts):
+        want = _sorted(report(spark, small))
+        assert want[1] and _sorted(report(spark, export)) == want
