@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from lakewatch.__main__ import main, reports
+from lakewatch.sources.store import UsageStore
 
 
 def test_every_report_is_listed():
@@ -23,6 +24,6 @@ def test_report_and_daily(spark, small, scratch, capsys):
             "--with-history"]
     assert main(args) == 0
     assert "inserted=" in capsys.readouterr().out
-    first = spark.read.parquet(os.path.join(scratch, "usage")).count()
+    first = UsageStore(spark, os.path.join(scratch, "usage")).read().count()
     assert main(args + ["--replace", "2024-03-29", "2024-03-30"]) == 0
-    assert spark.read.parquet(os.path.join(scratch, "usage")).count() == first
+    assert UsageStore(spark, os.path.join(scratch, "usage")).read().count() == first
