@@ -23,6 +23,9 @@ LAYOUTS = {13: (0, 8, 9), 16: (0, 11, 12)}
 # call it names the user on whose behalf the proxy acted.
 USER_POSITION = 5
 
+# Positions of the time of day and of the ``allowed=`` token, the same in both layouts.
+TIME_POSITION, ALLOWED_POSITION = 1, 4
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[0-9]{3}$"
 # Position of the ``ip=/<address>`` token in each layout.
 IP_POSITIONS = {13: 7, 16: 10}
 

@@ -13,6 +13,26 @@ from lakewatch.operators import usage as usage_ops
 _AUDIT = f"WITH {AUDIT_CTES}\n"
 
 
+def hourly_call_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file system's load per hour and who causes most of it."""
+    return audit_ops.hourly_call_load(audit_ops.all_calls(tables(spark, tables_dir).audit_lines))
+
+
+HOURLY_CALL_LOAD_SQL = _AUDIT + """, calls AS (
+  SELECT date, CAST(substr(time, 1, 2) AS INTEGER) AS hour, user
+  FROM (SELECT *, string_split(replace(value, chr(9), ' '), ' ')[2] AS time FROM parsed)
+  WHERE NOT ends_with(file_name, 'tmp') AND date IS NOT NULL AND cmd IS NOT NULL
+    AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[0-9]{3}')),
+by_user AS (
+  SELECT date, hour, user, COUNT(*) AS n,
+         row_number() OVER (PARTITION BY date, hour ORDER BY user IS NULL, COUNT(*) DESC, user) AS r
+  FROM calls GROUP BY date, hour, user)
+SELECT date, hour, CAST(SUM(n) AS BIGINT) AS n_calls, COUNT(user) AS n_users,
+       MAX(CASE WHEN r = 1 THEN user END) AS top_user,
+       MAX(CASE WHEN r = 1 AND user IS NOT NULL THEN n END) AS top_user_calls
+FROM by_user GROUP BY date, hour"""
+
+
 def audit_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw audit-log line with the file it came from."""
     return tables(spark, tables_dir).audit_lines.select("file_name", "value")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,3 +154,30 @@ SELECT location, split_part(rest, '/', 1) AS partition, COUNT(*) AS n_files,
        CAST(SUM(length) AS BIGINT) AS total_bytes
 FROM f WHERE contains(rest, '/') AND contains(split_part(rest, '/', 1), '=')
 GROUP BY location, split_part(rest, '/', 1)"""
+
+
+RETENTION_RUN_DATE, RETENTION_DAYS = dt.date(2024, 3, 31), 7
+
+
+def table_retention_candidates(spark: SparkSession, tables_dir: str, run_date: dt.date = RETENTION_RUN_DATE,
+                               days: int = RETENTION_DAYS) -> DataFrame:
+    """Tables that a retention period of ``days`` would relieve of most of their bytes."""
+    t = tables(spark, tables_dir)
+    return st.retention_candidates(kept(t), t.fs_files, run_date - dt.timedelta(days), SETTINGS.broadcast_rows)
+
+
+TABLE_RETENTION_CANDIDATES_SQL = f"""WITH {KEPT_CTES},
+l AS (SELECT DISTINCT location, rtrim(location, '/') AS k FROM kept),
+f AS (SELECT l.location, f.length,
+             list_filter(list_transform(string_split(substr(f.path, length(l.k) + 2), '/')[:-2],
+               lambda n: CASE WHEN regexp_full_match(n, 'dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                         THEN CAST(try_strptime(substr(n, 4), '%Y-%m-%d') AS DATE) END),
+               lambda d: d IS NOT NULL)[1] AS day
+      FROM l JOIN fs_files f ON NOT f.is_dir AND starts_with(f.path, l.k || '/')),
+sums AS (
+  SELECT location, CAST(SUM(length) AS BIGINT) AS total_bytes,
+         CAST(SUM(length) FILTER (day < DATE '2024-03-24') AS BIGINT) AS old_bytes,
+         MIN(day) FILTER (day < DATE '2024-03-24') AS oldest_date
+  FROM f GROUP BY location)
+SELECT db, table_name, location, total_bytes, old_bytes, oldest_date
+FROM kept JOIN sums USING (location) WHERE 2 * old_bytes > total_bytes"""

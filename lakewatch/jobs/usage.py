@@ -11,7 +11,7 @@ from lakewatch.jobs.common import (AUDIT_CTES, COUNTS_CTE, KEPT_CTES, SETTINGS,
                                    SNAP_CTE, attributed_cte, events, kept, kept_sizes, log_key,
                                    snapshot_history, snapshots, tables, under)
 from lakewatch.operators import attribution as attr
-from lakewatch.operators.audit import events_with_caller
+from lakewatch.operators.audit import all_calls, events_with_caller
 from lakewatch.operators import storage as st
 from lakewatch.operators import usage as us
 
@@ -217,3 +217,41 @@ SELECT e.date, e.ip, s.db, s.table_name, e.cmd, COUNT(*) AS cmdcount
 FROM ip_events e JOIN snap s ON e.date = s.date
 WHERE {under('e.path', log_key('s.location'))}
 GROUP BY e.date, e.ip, s.db, s.table_name, e.cmd"""
+
+
+def denied_table_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which users were refused access to which tables, how often and when."""
+    t = tables(spark, tables_dir)
+    return us.denied_table_access(all_calls(t.audit_lines), snapshots(t), SETTINGS.fs_prefix,
+                                  SETTINGS.broadcast_rows)
+
+
+DENIED_TABLE_ACCESS_SQL = f"""WITH {AUDIT_CTES},
+{SNAP_CTE},
+refused AS (
+  SELECT date, path, user FROM parsed
+  WHERE NOT ends_with(file_name, 'tmp') AND cmd IS NOT NULL
+    AND string_split(replace(value, chr(9), ' '), ' ')[5] = 'allowed=false')
+SELECT e.user, s.db, s.table_name, COUNT(*) AS n_denied, MIN(e.date) AS first_date,
+       MAX(e.date) AS last_date
+FROM refused e JOIN snap s ON e.date = s.date
+WHERE {under('e.path', log_key('s.location'))}
+GROUP BY e.user, s.db, s.table_name"""
+
+
+def refreshed_unread_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables that jobs went on writing after anyone last read them."""
+    return us.refreshed_unread_tables(table_access_counts(spark, tables_dir),
+                                      snapshots(tables(spark, tables_dir)))
+
+
+REFRESHED_UNREAD_TABLES_SQL = _COUNTED + """, reads AS (
+  SELECT db, table_name, MAX(date) AS last_read FROM counts WHERE cmd = 'open' GROUP BY ALL),
+latest AS (
+  SELECT * FROM snap QUALIFY row_number() OVER (PARTITION BY db, table_name ORDER BY date DESC) = 1)
+SELECT c.db, c.table_name, l.location, l.filesize, r.last_read,
+       CAST(SUM(c.cmdcount) AS BIGINT) AS n_writes, COUNT(DISTINCT c.date) AS n_write_days,
+       MAX(c.date) AS last_write
+FROM counts c LEFT JOIN reads r USING (db, table_name) JOIN latest l USING (db, table_name)
+WHERE c.cmd IN ('create', 'append') AND (r.last_read IS NULL OR c.date > r.last_read)
+GROUP BY ALL"""

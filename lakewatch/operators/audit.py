@@ -40,6 +40,37 @@ def events_with_caller(lines: DataFrame, commands=DEFAULT.commands) -> DataFrame
             .where(F.col("cmd").isin(*commands)))
 
 
+def all_calls(lines: DataFrame) -> DataFrame:
+    """Dated calls of finished log files, whatever their command and whether allowed or refused.
+
+    ``date, cmd, path, user``, the ``hour`` of day (NULL for a malformed time) and ``refused``.
+    """
+    tokens = F.col("tokens")
+    fields = fa.parsed_fields(tokens)
+    time = F.get(tokens, fa.TIME_POSITION)
+    hour = F.when(time.rlike(fa.TIME_PATTERN), F.substr(time, F.lit(1), F.lit(2)).cast("int"))
+    parsed = with_tokens(completed_log_files(lines)).select(
+        fields["date"].alias("date"), fields["cmd"].alias("cmd"), fields["path"].alias("path"),
+        fa.user_name(tokens).alias("user"), hour.alias("hour"),
+        (F.get(tokens, fa.ALLOWED_POSITION) == "allowed=false").alias("refused"))
+    return parsed.where(F.col("date").isNotNull() & F.col("cmd").isNotNull())
+
+
+def hourly_call_load(calls: DataFrame) -> DataFrame:
+    """Calls and users per (date, hour), and the user with most calls (ties: the first by name).
+
+    Counted per user first, so a busy hour or user never meets in one task.
+    """
+    n, user = F.col("n"), F.col("user")
+    by_user = (calls.where(F.col("hour").isNotNull()).groupBy("date", "hour", "user")
+               .agg(F.count(F.lit(1)).alias("n")))
+    top = F.min(F.when(user.isNotNull(), F.struct((-n).alias("less"), user.alias("user"))))
+    return (by_user.groupBy("date", "hour")
+            .agg(F.sum(n).alias("n_calls"), F.count(user).alias("n_users"), top.alias("top"))
+            .select("date", "hour", "n_calls", "n_users", F.col("top.user").alias("top_user"),
+                    (-F.col("top.less")).alias("top_user_calls")))
+
+
 def completed_log_files(lines: DataFrame) -> DataFrame:
     """Lines of finished log files; files whose name ends in ``tmp`` are skipped."""
     return lines.where(~fa.is_unfinished_log("file_name"))

@@ -13,6 +13,8 @@ evaluates as a nested loop.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,3 +209,35 @@ def partition_sizes(kept: DataFrame, files: DataFrame,
             .groupBy("location", "partition")
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.sum("length").cast("bigint").alias("total_bytes")))
+
+
+def retention_candidates(kept: DataFrame, files: DataFrame, before: dt.date,
+                         max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Kept tables with more than half of their bytes in ``dt=`` partitions dated before ``before``.
+
+    A file's partition date comes from the first directory below the location named ``dt=`` and a
+    valid date, at any depth; files without one are never old. Files are summed per directory
+    before the join, so a directory is matched once however many files it holds.
+    """
+    locs = (kept.select("location").where(F.col("location").isNotNull()).distinct()
+            .withColumn("prefix", paths.strip_trailing_slashes("location")))
+    depth = paths.segment_count("prefix")
+    n_locs, lo, hi = locs.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
+    if n_locs <= max_broadcast_rows:
+        locs = F.broadcast(locs)
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    folders = (files.where(~F.col("is_dir")).groupBy(folder.alias("folder"))
+               .agg(F.sum("length").alias("length")))
+    below = paths.explode_prefixes(folders, "folder", "prefix", lo or 1, hi or 1).join(locs, "prefix")
+    names = F.split(F.substr(F.col("folder"), F.length("prefix") + 2), "/")
+    dates = F.transform(F.filter(names, lambda n: n.rlike("^dt=[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
+                        lambda n: F.try_to_date(F.substr(n, F.lit(4)), "yyyy-MM-dd"))
+    day = F.get(F.filter(dates, lambda d: d.isNotNull()), 0)
+    old = F.col("day") < F.lit(before)
+    sums = (below.withColumn("day", day).groupBy("location")
+            .agg(F.sum("length").cast("bigint").alias("total_bytes"),
+                 F.sum(F.when(old, F.col("length"))).cast("bigint").alias("old_bytes"),
+                 F.min(F.when(old, F.col("day"))).alias("oldest_date"))
+            .where(2 * F.col("old_bytes") > F.col("total_bytes")))
+    return kept.select("db", "table_name", "location").join(sums, "location").select(
+        "db", "table_name", "location", "total_bytes", "old_bytes", "oldest_date")

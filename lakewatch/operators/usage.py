@@ -291,3 +291,34 @@ def cold_storage_candidates(idle: DataFrame, k: int = 20) -> DataFrame:
     sized = idle.where(F.col("filesize").isNotNull())
     return _ranked(sized, [F.desc("filesize"), F.asc("db"), F.asc("table_name")], k,
                    ["db", "table_name", "location", "filesize"])
+
+
+def denied_table_access(calls: DataFrame, snapshot: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
+                        max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Refused calls per (user, db, table_name), with the first and last day; unknown users are one."""
+    refused = calls.where("refused").select("date", "cmd", "path", "user")
+    counts = segment_access_counts(refused, snapshot, fs_prefix, max_broadcast_rows,
+                                   carry=("user",))
+    return counts.groupBy("user", "db", "table_name").agg(
+        F.sum("cmdcount").cast("bigint").alias("n_denied"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def refreshed_unread_tables(counts: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Tables written on days after their last read, with those writes and the latest stored size.
+
+    ``open`` reads, ``create`` and ``append`` write. A window over one table holds a few rows per day.
+    """
+    table = ["db", "table_name"]
+    last_read = F.max(F.when(F.col("cmd") == "open", F.col("date"))).over(Window.partitionBy(*table))
+    idle = (counts.withColumn("last_read", last_read)
+            .where(F.col("cmd").isin("create", "append")
+                   & (F.col("last_read").isNull() | (F.col("date") > F.col("last_read")))))
+    writes = idle.groupBy(*table, "last_read").agg(
+        F.sum("cmdcount").cast("bigint").alias("n_writes"),
+        F.count_distinct("date").alias("n_write_days"), F.max("date").alias("last_write"))
+    latest = snapshot.groupBy(*table).agg(
+        F.max_by(F.struct("location", "filesize"), "date").alias("latest"))
+    return writes.join(latest, table).select(
+        *table, "latest.location", "latest.filesize", "last_read", "n_writes", "n_write_days",
+        "last_write")
