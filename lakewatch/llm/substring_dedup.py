@@ -33,6 +33,8 @@ from lakewatch.llm.texts import SLICE_BYTES, other_columns, raw_bytes, slices, w
 
 #: A word of so many bytes ends the prefix that names a suffix's subtree.
 LONG_WORD = 7
+#: Bytes of text that a block holds on average, at most. A task takes about ten times as much memory.
+BLOCK_BYTES = 8 << 20
 
 
 def key_blocks(docs: DataFrame, key: str, blocks: int) -> F.Column:
@@ -99,12 +101,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
     goes too. Adds ``n_words`` (before) and ``n_removed``; columns of these names are replaced.
 
     Null and empty texts have no words and stay. Documents without a key, and rows with
-    equal keys, are not compared with each other. ``blocks`` (default: four times the
-    session's shuffle partitions) sets how many parts texts and subtrees are dealt into; a part is
-    held in memory, and the result doesn't depend on it.
+    equal keys, are not compared with each other. ``blocks`` sets how many parts texts and
+    subtrees are dealt into; a part is held in memory, and the result doesn't depend on it. By
+    default there is one for each 8 MiB of text, and no fewer than the session's shuffle partitions.
     """
     if blocks is None:
-        blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        size = docs.agg(F.sum(F.octet_length(text)).alias("bytes")).first().bytes or 0
+        blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
     bits = max(1, (blocks - 1).bit_length())
     kept = other_columns(docs, ["n_words", "n_removed", "block__"])
     ranges = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int")).otherwise(key_blocks(docs, key, blocks))
