@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -68,15 +69,17 @@ def ingest_audit_lines(lines: DataFrame, out_path: str, commands=DEFAULT.command
     rows = parse_outcome(lines, commands)
     parsed = F.col("outcome") == "parsed"
     obs = Observation("audit_ingest")
-    rows = rows.observe(
-        obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES],
-        F.array_sort(F.collect_set(F.when(parsed, F.col("date")))).alias("dates"))
-    out = rows.where((F.col("outcome") != "tmp_file") if quarantine else parsed).select(
+    measures = [*(F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES),
+                F.array_sort(F.collect_set(F.when(parsed, F.col("date")))).alias("dates")]
+    out = rows.observe(obs, *measures).where((F.col("outcome") != "tmp_file") if quarantine else parsed).select(
         F.when(~parsed, F.col("file_name")).alias("file_name"),
         F.when(~parsed, F.col("value")).alias("value"),
         "date", "cmd", "path", "log_day", "outcome")
     (out.hint("rebalance", "outcome", "date")
      .write.mode(mode).partitionBy("outcome", "date").parquet(out_path))
-    got = obs.get
+    try:
+        got = obs.get
+    except Py4JJavaError:  # no row to write: adaptive execution dropped the plan, measures included
+        got = rows.agg(*measures).first()
     counts = {o: int(got[o]) for o in OUTCOMES}
     return IngestResult(out_path, counts, list(got["dates"] or []))
