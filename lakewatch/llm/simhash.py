@@ -93,7 +93,8 @@ def _linked(max_bits: int):
             a, b = [], []
             for values in batch.column("members"):
                 x = np.sort(np.array(values.as_py(), np.int64))
-                near = np.bitwise_count(x[:, None] ^ x[None, :]) <= max_bits
+                bits = x.view(np.uint64)  # of signed numbers numpy counts the bits of the absolute value
+                near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= max_bits
                 label, before = np.arange(len(x)), None
                 while before is None or (label != before).any():
                     before, label = label, np.where(near, label[None, :], len(x)).min(axis=1)

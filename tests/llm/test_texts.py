@@ -77,8 +77,9 @@ def test_links_join_what_all_pairs_would(spark, monkeypatch):
     monkeypatch.setattr(simhash, "COMPARED", 20)  # so that blocks are split
     rng = np.random.default_rng(0)
     centres = rng.integers(-(1 << 63), (1 << 63) - 1, 30)
-    x = np.unique(np.concatenate([c ^ (1 << rng.integers(0, 62, 40)) ^ (1 << rng.integers(0, 62, 40)) for c in centres] + [centres]))
-    near = np.bitwise_count(x[:, None] ^ x[None, :]) <= 3
+    flipped = lambda: np.left_shift(np.int64(1), rng.integers(0, 64, 40))
+    x = np.unique(np.concatenate([c ^ flipped() ^ flipped() for c in centres] + [centres, centres ^ np.int64(-(1 << 63)) ^ (1 << 30)]))
+    near = np.array([[((a ^ b) % (1 << 64)).bit_count() <= 3 for b in x.tolist()] for a in x.tolist()])
     label = x.copy()
     for _ in range(50):
         label = np.where(near, label[None, :], np.iinfo(np.int64).max).min(axis=1)
@@ -87,6 +88,12 @@ def test_links_join_what_all_pairs_would(spark, monkeypatch):
     assert [got.get(int(v), int(v)) for v in x] == label.tolist()
 
 
+def test_fingerprints_that_differ_in_the_highest_bit_are_linked(spark):
+    x = [5, 5 ^ (1 << 30) ^ -(1 << 63)]
+    links = simhash.links(spark.createDataFrame([(v,) for v in x], "fingerprint long"))
+    assert [{r.a, r.b} for r in links.collect()] == [set(x)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (99, 100), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
