@@ -10,7 +10,7 @@ would have such segments by chance.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import exp, factorial, log
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -151,10 +151,9 @@ def surprise(totals: list[float], n_words: int, rate: float, density: float) ->
     segments, for the r that makes it largest."""
     if not totals:
         return 0.0
-    expected = float("inf")
-    for r, total in enumerate(sorted(totals, reverse=True)[:20], 1):
-        expected = min(expected, exp(r * (log(density * n_words) - rate * total)) / factorial(r))
-    return exp(-expected)
+    chance = log(density * n_words)
+    expected = min(r * (chance - rate * total) - lgamma(r + 1) for r, total in enumerate(sorted(totals, reverse=True), 1))
+    return exp(-exp(expected))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from math import exp
 
 from lakewatch.llm import jobs, language_id, licenses, quality_net, toxicity
 from tests.llm.conftest import sentence
@@ -71,3 +72,10 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == sorted([("LICENSE", "MIT", "LICENSE"), ("a/COPYING", "GPL-3.0", "a/COPYING"), ("a/b/x.txt", "GPL-3.0", "a"), ("a/b/x.txt", "GPL-3.0", "a"),
                           ("a/y.txt", "MIT", "a/y.txt"), ("z.txt", "MIT", ""), ("c/License.md", "MIT", ""), ("c/d.txt", "MIT", ""), ("", None, None)], key=str)
     assert licenses.scan(files.limit(0)).count() == 0
+
+
+def test_many_toxic_passages_of_a_long_text_all_count():
+    # 10 segments of this score are expected by chance.
+    score = lambda n: toxicity.surprise([5.0] * n, 1_000_000, 1.0, 10 / 1_000_000 * exp(5.0))
+    assert score(10) < 0.01 and score(100) > 0.99
+    assert toxicity.surprise([5.0] * 5000, 1_000_000, 1.0, 1.0) == 0.0
