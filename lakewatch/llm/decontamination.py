@@ -106,23 +106,25 @@ def _find(passages: Passages, index: tuple[np.ndarray, ...], data: np.ndarray, b
     place = np.arange(int(counts.sum())) + np.repeat(first[found] - np.cumsum(counts) + counts, counts)
     item = items[place]
     start = np.repeat(at, counts) - offsets[place] + (1 << 32)  # where the passage would begin
-    # A band holds 2 * (edits + 1) shifts and overlaps the next by half.
+    # A band holds 2 * (edits + 1) shifts and overlaps the next by half. Each text has its own:
+    # where a text begins or ends within a passage, the band reaches into the text next to it.
     half = passages.edits[item] + 1
     band = start // half
-    keys = np.concatenate([item << 36 | band, item << 36 | (band - 1)])
+    owner = np.searchsorted(bounds, at, side="right") - 1
+    pairs, pair = np.unique(np.repeat(owner, counts) * len(passages.sizes) + item, return_inverse=True)
+    keys = np.concatenate([pair << 36 | band, pair << 36 | (band - 1)])
     keys, shared = np.unique(keys, return_counts=True)
-    item, band = keys >> 36, keys & ((1 << 36) - 1)
+    (text, item), band = np.divmod(pairs[keys >> 36], len(passages.sizes)), keys & ((1 << 36) - 1)
     needed = passages.sizes - Q + 1 - Q * passages.edits
     good = shared >= needed[item]
-    item, start = item[good], (band * (passages.edits[item] + 1))[good] - (1 << 32)
-    text, edits = np.zeros(len(item), np.int64), np.zeros(len(item), np.int64)
+    text, item, start = text[good], item[good], (band * (passages.edits[item] + 1))[good] - (1 << 32)
+    edits = np.zeros(len(item), np.int64)
     for i in np.unique(item):
         own = np.flatnonzero(item == i)
         k, m = int(passages.edits[i]), int(passages.sizes[i])
         passage = passages.data[passages.starts[i] : passages.starts[i] + m]
         for some in np.array_split(own, -(-len(own) * (m + 4 * k) // 4_000_000)):
             begin = start[some] - k
-            text[some] = np.searchsorted(bounds, np.clip(begin + 2 * k + 1, 0, len(data) - 1), side="right") - 1
             places = begin[:, None] + np.arange(m + 4 * k + 2)
             inside = (places >= bounds[text[some]][:, None]) & (places < bounds[text[some] + 1][:, None])
             edits[some] = _distances(np.where(inside, data[np.clip(places, 0, len(data) - 1)], 0), passage, k)

@@ -147,3 +147,15 @@ def test_edited_passages_are_found_within_the_budget(spark):
     budget = min(len(passage) // 10, (len(passage) - 8) // 8)
     want = {(i, "p"): edits(passage, " ".join(t.lower().split())) for i, t in rows}
     assert got == {k: n for k, n in want.items() if n <= budget} and len(got) >= 3
+
+
+def test_passages_cut_by_the_ends_of_documents_are_found(spark):
+    passage = sentence(11, 40)
+    budget = min(len(passage) // 10, (len(passage) - 8) // 8)
+    rows = []
+    for j in range(1, budget + 1):
+        rows += [sentence(100 + j, 30 + j % 7), passage[j:].strip() + " " + sentence(200 + j, 9), sentence(300 + j, 9) + " " + passage[:-j].strip()]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.edits for r in decontamination.find_passages(docs, spark.createDataFrame([("p", passage)], "item_id string, text string")).collect()}
+    want = {i: edits(passage, t) for i, t in enumerate(rows)}
+    assert got == {i: n for i, n in want.items() if n <= budget}
