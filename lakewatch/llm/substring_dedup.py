@@ -6,8 +6,11 @@ passage; longer (maximal) repeats are runs of such nodes at neighbouring words,
 so the tree is cut at that depth. It is built in parts:
 
 1. Documents go to blocks by ranges of their key, so blocks are in key order.
-2. A suffix belongs to the subtree of its prefix, which ends with the first
-   long word: common short words alone never make a subtree. Each block sends a
+   The ranges hold about equally many bytes of text.
+2. A suffix belongs to the subtree of its prefix, which ends with the first word
+   that is not common, or is the whole path. A word is common if its suffixes
+   alone would fill a good part of a subtree, so no subtree outgrows the others,
+   whatever words are frequent. Each block sends a
    subtree every distinct path once, as sorted 64-bit leaves, however often and
    in however many of its documents the path occurs.
 3. A subtree orders its leaves; where leaves of several blocks meet in one node,
@@ -31,16 +34,22 @@ from pyspark.sql import types as T
 from lakewatch.llm.pieces import span_hashes
 from lakewatch.llm.texts import SLICE_BYTES, other_columns, raw_bytes, slices, words
 
-#: A word of so many bytes ends the prefix that names a suffix's subtree.
-LONG_WORD = 7
+#: A word is common if it makes up more than this part of a subtree's even share of all words.
+COMMON = 0.25
+#: Bytes that a row counts for besides its text.
+ROW_BYTES = 64
 #: Bytes of text that a block holds on average, at most. A task takes about ten times as much memory.
 BLOCK_BYTES = 8 << 20
 
 
-def key_blocks(docs: DataFrame, key: str, blocks: int) -> F.Column:
-    """The number of the key range that a row lies in, of about ``blocks`` ranges with equally many rows."""
+def key_blocks(docs: DataFrame, key: str, blocks: int, size: F.Column, total: int) -> F.Column:
+    """The number of the key range that a row lies in, of about ``blocks`` ranges with equal sums of ``size``, ``total`` in all."""
     shares = [i / blocks for i in range(1, blocks)]
-    row = docs.agg(F.percentile_approx(key, shares, max(10_000, 20 * blocks)).alias("bounds")).first() if shares else None
+    # A key counts once for each thousandth of a block that its row fills; the rest counts by chance, drawn from the key.
+    chance = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    times = F.floor(size * F.lit(1000.0 * blocks / max(1, total)) + chance).cast("int")
+    drawn = docs.where(F.col(key).isNotNull()).select(F.explode(F.array_repeat(F.col(key), times)).alias("key"))
+    row = drawn.agg(F.percentile_approx("key", shares, max(10_000, 20 * blocks)).alias("bounds")).first() if shares else None
     bounds = sorted({int(b) for b in row.bounds}) if row and row.bounds else []
     if not bounds:
         return F.lit(0)
@@ -50,7 +59,38 @@ def key_blocks(docs: DataFrame, key: str, blocks: int) -> F.Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(fits(at, step), at + step).otherwise(at))
 
 
-def _leaves(texts: pa.Array, min_words: int, bits: int) -> tuple[np.ndarray, ...]:
+def _slots(names: np.ndarray, slots: int) -> np.ndarray:
+    """The slot of each word, by its hash; words are counted by slots."""
+    return (names & np.uint64(slots - 1)).astype(np.int64)
+
+
+def common_words(docs: DataFrame, text: str, bits: int) -> np.ndarray:
+    """For each slot, whether its words are common among ``2**bits`` subtrees. A rare word may share a common one's slot: its prefixes are longer then.
+
+    A task reports only slots with over half the share that makes a word common. What it leaves
+    out is less than that half of all words, so the other half is asked of the reported counts.
+    """
+    slots, half = 1 << min(bits + 6, 22), COMMON / 2 / (1 << bits)
+
+    def count(batches):
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            for part in slices(batch, text):
+                data, offsets = raw_bytes(part.column(0))
+                first, last, _ = words(data, offsets)
+                total += np.bincount(_slots(span_hashes(data, first, last), slots), minlength=slots)
+        often = np.flatnonzero(total > half * total.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(total[often], total.sum()))], ["slot", "n"])
+
+    # Slot -1 has the number of all words.
+    counts = docs.select(text).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = {r.slot: r.n for r in counts.collect()}
+    common = np.zeros(slots, bool)
+    common[[slot for slot, n in found.items() if slot >= 0 and n > half * found[-1]]] = True
+    return common
+
+
+def _leaves(texts: pa.Array, min_words: int, bits: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Words (first bytes, count by text) and, for each word that ``min_words`` words of its text
     start with, the leaf: its top ``bits`` bits name the subtree, the others the path."""
     starts, counts, leaves, at = [], [], [], []
@@ -61,9 +101,9 @@ def _leaves(texts: pa.Array, min_words: int, bits: int) -> tuple[np.ndarray, ...
         names = span_hashes(data, first, last)
         until = np.repeat(np.cumsum(n), n)
         here = np.flatnonzero(np.arange(len(first)) + min_words <= until)
-        long = np.where(last - first >= LONG_WORD, np.arange(len(first)), len(first))
-        long = np.minimum.accumulate(long[::-1])[::-1]
-        prefix = span_hashes(names, here, np.minimum(long[here] + 1, here + min_words))
+        rare = np.where(common[_slots(names, len(common))], len(first), np.arange(len(first)))
+        rare = np.minimum.accumulate(rare[::-1])[::-1]
+        prefix = span_hashes(names, here, np.minimum(rare[here] + 1, here + min_words))
         path = span_hashes(names, here, here + min_words)
         leaves.append(prefix >> np.uint64(64 - bits) << np.uint64(64 - bits) | path >> np.uint64(bits))
         starts.append((first + base).astype(np.int32))
@@ -105,12 +145,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
     subtrees are dealt into; a part is held in memory, and the result doesn't depend on it. By
     default there is one for each 8 MiB of text, and no fewer than the session's shuffle partitions.
     """
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
+    total = docs.agg(F.sum(size).alias("bytes")).first().bytes or 0
     if blocks is None:
-        size = docs.agg(F.sum(F.octet_length(text)).alias("bytes")).first().bytes or 0
-        blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+        blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
     bits = max(1, (blocks - 1).bit_length())
+    common = common_words(docs, text, bits)
     kept = other_columns(docs, ["n_words", "n_removed", "block__"])
-    ranges = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int")).otherwise(key_blocks(docs, key, blocks))
+    ranges = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int")).otherwise(key_blocks(docs, key, blocks, size, total))
     dealt = docs.select(*kept, ranges.alias("block__")).repartition(blocks, "block__")
 
     def with_key(texts: pa.Table, counts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +163,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
 
     def to_subtrees(block: pa.Table) -> pa.Table:
         block, texts = _in_key_order(block, key, text)
-        _, counts, at, leaves = _leaves(texts, min_words, bits)
+        _, counts, at, leaves = _leaves(texts, min_words, bits, common)
         leaves = np.unique(leaves[with_key(block, counts, at)[1]])
         bounds = np.searchsorted(leaves >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
         full = np.flatnonzero(np.diff(bounds))
@@ -143,7 +185,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
         if not block.num_rows:
             return pa.table({c: [] for c in schema.names})
         block, texts = _in_key_order(block, key, text)
-        starts, counts, at, leaves = _leaves(texts, min_words, bits)
+        starts, counts, at, leaves = _leaves(texts, min_words, bits, common)
         keys, known = with_key(block, counts, at)
         at, leaves, keys = at[known], leaves[known], keys[known]
         seen = seen.sort_by("subtree")

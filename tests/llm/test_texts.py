@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lakewatch.llm import decontamination, quality_rules, simhash, substring_dedup
@@ -49,6 +51,20 @@ def test_text_around_a_cut_passage_keeps_its_white_space(spark):
     assert texts == {1: shared, 2: "a\n\n  b c\n d", 3: None}
 
 
+def test_a_frequent_long_word_does_not_fill_one_subtree(spark):
+    texts = [" ".join(w for i in range(4000) for w in ("boilerplate", *sentence(4000 * k + i, 4).split())) for k in range(3)]
+    common = substring_dedup.common_words(spark.createDataFrame([(t,) for t in texts], "text string"), "text", 4)
+    *_, leaves = substring_dedup._leaves(pa.array(texts), 13, 4, common)
+    assert 0 < common.sum() < 100 and np.bincount(leaves >> np.uint64(60), minlength=16).max() < len(leaves) / 8
+
+
+def test_blocks_hold_equal_bytes(spark):
+    docs = spark.createDataFrame([(i, "x" * (20_000 if i < 100 else 10)) for i in range(1000)], "doc_id long, text string")
+    size = F.octet_length("text")
+    blocks = docs.groupBy(substring_dedup.key_blocks(docs, "doc_id", 10, size, 2_009_000)).agg(F.sum(size).alias("bytes")).collect()
+    assert len(blocks) == 10 and max(b.bytes for b in blocks) < 300_000
+
+
 def test_no_documents(no_documents, spark):
     assert substring_dedup.remove_repeats(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0
