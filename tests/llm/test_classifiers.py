@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from math import exp
 
 from lakewatch.llm import jobs, language_id, licenses, quality_net, toxicity
@@ -74,6 +75,17 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def test_full_licence_texts_and_wrapped_headers_are_found(spark):
+    body = sentence(1, 50)
+    wrapped = lambda t, mark: "\n".join(mark + line for line in textwrap.wrap(t, 60))
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some One\n\n{t}", name) for name, t in licenses.full_texts()]
+    rows += [(f"h{i}/x.py", f"{wrapped(t, '# ')}\n{body}", name) for i, (name, t) in enumerate(licenses.HEADERS)]
+    rows += [("t/a.c", f"/* SPDX-License-Identifier: GPL-2.0-only */\n{body}", "GPL-2.0"), ("t/b.c", f"// SPDX-License-Identifier: MIT OR Apache-2.0\n{body}", "MIT OR Apache-2.0"),
+             ("MIT/x.txt", body, "MIT"), ("u/x.txt", body, None)]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan(files).collect()} == {p: name for p, _, name in rows}
+
+
 def test_many_toxic_passages_of_a_long_text_all_count():
     # 10 segments of this score are expected by chance.
     score = lambda n: toxicity.surprise([5.0] * n, 1_000_000, 1.0, 10 / 1_000_000 * exp(5.0))
