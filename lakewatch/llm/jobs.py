@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewatch.llm import byte_bpe, decontamination, language_id, quality_net, quality_rules, simhash, substring_dedup, token_files, toxicity
+from lakewatch.llm import byte_bpe, collocations, decontamination, language_id, quality_net, quality_rules, simhash, substring_dedup, token_files, toxicity
 from lakewatch.session import new_run_dir
 
 
@@ -93,3 +93,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = token_files.read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
     token_files.write_token_files(table(spark, tables_dir, "documents"), path, tokenizer, end_id=0)
     return token_files.read_token_files(spark, path, T.StructType().add("ids_crc32", "long"), token_files.checksums)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most firmly."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), "lang", least=30, share=80, top=2000)
