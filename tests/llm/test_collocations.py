@@ -53,7 +53,7 @@ def test_equals_plain_counting(spark):
 def test_paths_join_edges_without_a_branch(spark):
     rows = [("a", "w1 w2 w3 w4 w5 w6 w7 w8 w9")] * 3 + [("a", "x w4 w5 w6 y")]
     docs = spark.createDataFrame(rows, "lang string, text string")
-    found = {(r.gram, r.path, r.place) for r in co.paths(co.phrase_counts(co.edges(docs, "lang"), 3)).collect()}
+    found = {(r.gram, r.path, r.place) for r in co.paths(co.phrase_counts(co.edges(docs, "lang", least=3), 3)).collect()}
     # "w4 w5 w6" is also entered from x, so the path ends before it.
     assert found == {("w1 w2 w3 w4", "w1 w2 w3 w4", 0), ("w2 w3 w4 w5", "w1 w2 w3 w4", 1), ("w3 w4 w5 w6", "w1 w2 w3 w4", 2),
                      ("w4 w5 w6 w7", "w4 w5 w6 w7", 0), ("w5 w6 w7 w8", "w4 w5 w6 w7", 1), ("w6 w7 w8 w9", "w4 w5 w6 w7", 2)}
