@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewatch.llm import byte_bpe, collocations, decontamination, language_id, quality_net, quality_rules, simhash, substring_dedup, token_files, toxicity
+from lakewatch.llm import byte_bpe, collocations, decontamination, language_id, pii, quality_net, quality_rules, simhash, substring_dedup, token_files, toxicity
 from lakewatch.session import new_run_dir
 
 
@@ -98,3 +98,17 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together most firmly."""
     return collocations.collocations(table(spark, tables_dir, "documents"), "lang", least=30, share=80, top=2000)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, as ``kind:start:end`` in characters, and how much the plain patterns find."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.find(docs, pii.learn(docs))
+    plain = F.filter("spans", lambda s: s["plain"])
+
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed("spans").alias("spans"))
