@@ -4,13 +4,14 @@
         hdfs:///exports/warehouse --out hdfs:///reports/idle_tables
 
     spark-submit ... -m lakewatch daily --tables hdfs:///exports/warehouse \\
-        --log-dir /apps/hdfs_audit_log/20240330/ --run-date 2024-03-31 \\
+        --log-files hdfs:///apps/hdfs_audit_log/20240330 --run-date 2024-03-31 \\
         --snapshots hdfs:///lakewatch/snapshots --usage hdfs:///lakewatch/usage \\
         --work hdfs:///lakewatch/runs
 
 ``report`` runs one of the ready-made reports of :mod:`lakewatch.jobs` over
 an export folder and writes its rows as Parquet.  ``daily`` runs the daily
-snapshot and usage job against persistent stores; ``--remote`` sizes on the
+snapshot and usage job against persistent stores, with the log read from text files
+(``--log-files``) or from the export's ``audit_lines`` (``--log-dir``); ``--remote`` sizes on the
 remote cluster instead, and ``--replace`` names dates whose stored usage a
 rerun replaces.  Both exit non-zero on any failure.
 """
@@ -32,9 +33,10 @@ def reports() -> dict:
     found = {}
     for mod in MODULES:
         for name, fn in vars(mod).items():
-            if (inspect.isfunction(fn) and fn.__module__ == mod.__name__
-                    and not name.startswith("_")
-                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]):
+            if not inspect.isfunction(fn) or fn.__module__ != mod.__name__ or name.startswith("_"):
+                continue
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "tables_dir"]:
                 found[name] = fn
     return found
 
@@ -48,7 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", help="write the rows here as Parquet (else print 20 rows)")
     d = sub.add_parser("daily", help="run the daily snapshot and usage job")
     d.add_argument("--tables", required=True, help="export folder with the input relations")
-    d.add_argument("--log-dir", required=True, help="the day's audit-log directory")
+    log = d.add_mutually_exclusive_group(required=True)
+    log.add_argument("--log-files", help="directory with the day's audit log as text files")
+    log.add_argument("--log-dir", help="the day's directory among the export's audit_lines")
     d.add_argument("--run-date", required=True, type=dt.date.fromisoformat)
     d.add_argument("--lag-days", type=int,
                    help="days from the snapshot to the run date (default: 1, with --remote 2)")
@@ -86,13 +90,15 @@ def main(argv=None) -> int:
 
     from lakewatch.jobs.common import SETTINGS, snapshot_history
     from lakewatch.plans import daily as plan
+    from lakewatch.sources.audit_log import read_audit_text
     from lakewatch.sources.store import SnapshotStore, UsageStore
     from lakewatch.sources.tables import WarehouseTables
 
     t = WarehouseTables(spark, args.tables)
     history = snapshot_history(t) if args.with_history else None
+    lines = read_audit_text(spark, args.log_files) if args.log_files else t.audit_lines
     result = plan.daily_table_usage(
-        spark, plan.MetastoreInputs.from_tables(t), t.fs_files, t.audit_lines, args.log_dir,
+        spark, plan.MetastoreInputs.from_tables(t), t.fs_files, lines, args.log_dir,
         SnapshotStore(spark, args.snapshots, history), UsageStore(spark, args.usage),
         args.run_date, args.work, args.lag_days or (2 if args.remote else 1), SETTINGS, args.remote, args.replace)
     print(f"date={result.date} inserted={result.inserted} metrics={result.metrics} "

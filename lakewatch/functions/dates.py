@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def as_date(value) -> dt.date:
     """Accept a ``datetime.date`` or an ISO ``yyyy-MM-dd`` string."""
@@ -18,7 +15,3 @@ def as_date(value) -> dt.date:
 def snapshot_date(run_date, lag_days: int = 1) -> dt.date:
     """The day a run describes: ``run_date`` minus ``lag_days``."""
     return as_date(run_date) - dt.timedelta(days=lag_days)
-
-
-def snapshot_date_col(run_date: Column, lag_days: int) -> Column:
-    return F.date_sub(run_date, lag_days)

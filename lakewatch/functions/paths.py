@@ -59,26 +59,24 @@ def prefix_at(path, depth) -> Column:
     return F.call_function("substring_index", _col(path), F.lit("/"), _col(depth))
 
 
-def path_prefixes(path, min_segments: int = 1) -> Column:
-    """Every prefix of ``path`` that ends just before a ``/``, plus the path itself.
+def partition_date(below) -> Column:
+    """The date of the first segment that reads ``dt=`` and a valid ``yyyy-MM-dd`` date, else NULL.
 
-    ``/w/a/b`` gives ``""``, ``/w``, ``/w/a`` and ``/w/a/b``: exactly the
-    strings ``L`` for which ``path == L`` or ``path`` starts with ``L + "/"``.
-    That turns the containment test into an equi-join on the prefix.  With
-    ``min_segments`` the shortest prefixes are left out.
+    ``below`` is the part of a path behind a table's location and the ``/`` after it.
     """
-    return F.transform(
-        F.sequence(F.lit(min_segments), F.greatest(segment_count(path), F.lit(min_segments))),
-        lambda i: prefix_at(path, i))
+    names = F.filter(F.split(_col(below), "/"), lambda n: n.rlike("^dt=[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    dates = F.transform(names, lambda n: F.try_to_date(F.substr(n, F.lit(4)), "yyyy-MM-dd"))
+    return F.get(F.filter(dates, lambda d: d.isNotNull()), 0)
 
 
 def explode_prefixes(df: DataFrame, path: str, alias: str = "prefix",
                      min_segments: int = 1, max_segments: int | None = None) -> DataFrame:
     """One row per (row of ``df``, prefix of its ``path``), the prefix in ``alias``.
 
-    The same prefixes as :func:`path_prefixes`, generated as a sequence of
-    depths and cut with ``substring_index``: both are compiled expressions,
-    so the explosion stays inside whole-stage code generation.  Prefixes of
+    ``/w/a/b`` gives ``""``, ``/w``, ``/w/a`` and ``/w/a/b``: exactly the strings ``L`` for
+    which ``path == L`` or ``path`` starts with ``L + "/"``, so containment becomes an
+    equi-join. They are generated as a sequence of depths and cut with ``substring_index``:
+    both are compiled expressions, so the explosion stays inside whole-stage code generation.  Prefixes of
     fewer than ``min_segments`` or more than ``max_segments`` segments are
     not generated (a path shorter than ``min_segments`` yields itself).
     """
@@ -88,9 +86,3 @@ def explode_prefixes(df: DataFrame, path: str, alias: str = "prefix",
         n = F.least(n, F.lit(max(max_segments, min_segments)))
     return (df.select("*", F.explode(F.sequence(F.lit(min_segments), n)).alias(depth))
             .withColumn(alias, prefix_at(path, depth)).drop(depth))
-
-
-def is_under(path, location_key) -> Column:
-    """``path`` equals ``location_key`` or lies below it by whole segments."""
-    p, k = _col(path), _col(location_key)
-    return (p == k) | p.startswith(F.concat(k, F.lit("/")))

@@ -65,6 +65,16 @@ def daily_table_usage(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -
     return res.usage
 
 
+def daily_usage_from_log_files(spark: SparkSession, tables_dir: str, log_files: str, run_date=RUN_DATE) -> DataFrame:
+    """The daily job with the day's log read from the text files in ``log_files``."""
+    t, work = tables(spark, tables_dir), new_run_dir(spark, "daily_usage_from_log_files")
+    res = plan.daily_usage_from_files(
+        spark, plan.MetastoreInputs.from_tables(t), t.fs_files, log_files,
+        SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t)), UsageStore(spark, f"{work}/usage"),
+        as_date(run_date), f"{work}/run")
+    return res.usage
+
+
 def usage_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the daily job's usage rows to an empty usage store and read the store back."""
     _, _, ustore = _run_daily(spark, tables_dir, "usage_sink")

@@ -17,7 +17,10 @@ SCAN_FROM, SCAN_TO = dt.date(2024, 3, 25), dt.date(2024, 3, 29)
 def snapshot_scan(spark: SparkSession, tables_dir: str, start=SCAN_FROM, end=SCAN_TO
                   ) -> DataFrame:
     """Stored snapshot rows of a date range, typed."""
-    return snapshots(tables(spark, tables_dir)).where(F.col("date").between(start, end))
+    stored = tables(spark, tables_dir).snapshot_store
+    # A valid date has one spelling, so the range of texts prunes the scan before any row is typed.
+    in_range = stored.where(F.col("date").between(start.isoformat(), end.isoformat()))
+    return hist.typed_snapshot(in_range).where(F.col("date").isNotNull())
 
 
 SNAPSHOT_SCAN_SQL = f"""WITH {SNAP_CTE}

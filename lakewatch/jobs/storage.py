@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakewatch.jobs.common import KEPT_CTES, SETTINGS, SIZES_CTE, kept, kept_sizes, tables
 from lakewatch.operators import storage as st
-from lakewatch.plans.daily import sizes_for
 
 _KEPT_SIZES = f"WITH {KEPT_CTES},\n{SIZES_CTE}\n"
 
@@ -115,13 +114,7 @@ def approx_table_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def remote_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kept table's size on the default and on the remote cluster."""
     t = tables(spark, tables_dir)
-    k = kept(t)
-    local = st.location_existence(k, sizes_for(k, t.fs_files, SETTINGS, remote=False))
-    remote = sizes_for(k, t.fs_files, SETTINGS, remote=True).withColumnRenamed(
-        "filesize", "remote_size")
-    return (local.join(remote, "location", "left")
-            .select("db", "table_name", F.col("filesize").alias("local_size"), "remote_size",
-                    (F.col("remote_size") - F.col("filesize")).alias("diff")))
+    return st.remote_size_drift(kept(t), t.fs_files, SETTINGS.fs_prefix, SETTINGS.remote_prefix, SETTINGS.broadcast_rows)
 
 
 REMOTE_SIZE_DRIFT_SQL = f"""WITH {KEPT_CTES},
@@ -156,6 +149,26 @@ FROM f WHERE contains(rest, '/') AND contains(split_part(rest, '/', 1), '=')
 GROUP BY location, split_part(rest, '/', 1)"""
 
 
+def remote_copy_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files to copy to or remove from the remote cluster so that its mirrored tables match."""
+    t = tables(spark, tables_dir)
+    return st.remote_copy_list(kept(t), t.fs_files, SETTINGS.fs_prefix, SETTINGS.remote_prefix, SETTINGS.broadcast_rows)
+
+
+REMOTE_COPY_LIST_SQL = f"""WITH {KEPT_CTES},
+mirrored AS (
+  SELECT DISTINCT rtrim(substr(location, 11), '/') AS k FROM kept
+  WHERE starts_with(location, 'hdfs://nn1/')
+    AND EXISTS (SELECT 1 FROM fs_files f WHERE f.path = 'hdfs://dmnn' || rtrim(substr(location, 11), '/'))),
+here AS (SELECT substr(path, 11) AS p, length FROM fs_files WHERE NOT is_dir AND starts_with(path, 'hdfs://nn1/')),
+there AS (SELECT substr(path, 12) AS p, length FROM fs_files WHERE NOT is_dir AND starts_with(path, 'hdfs://dmnn/'))
+SELECT 'hdfs://nn1' || COALESCE(h.p, t.p) AS path,
+       CASE WHEN t.p IS NULL THEN 'missing' WHEN h.p IS NULL THEN 'extra' ELSE 'changed' END AS status,
+       h.length AS local_length, t.length AS remote_length
+FROM here h FULL OUTER JOIN there t ON h.p = t.p
+WHERE (h.p IS NULL OR t.p IS NULL OR h.length <> t.length)
+  AND EXISTS (SELECT 1 FROM mirrored m WHERE COALESCE(h.p, t.p) = m.k OR starts_with(COALESCE(h.p, t.p), m.k || '/'))"""
+
 RETENTION_RUN_DATE, RETENTION_DAYS = dt.date(2024, 3, 31), 7
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewatch.jobs.common import (AUDIT_CTES, COUNTS_CTE, KEPT_CTES, SETTINGS, SIZES_CTE,
                                    SNAP_CTE, attributed_cte, events, kept, kept_sizes, log_key,
@@ -14,6 +15,8 @@ from lakewatch.operators import attribution as attr
 from lakewatch.operators.audit import all_calls, events_with_caller
 from lakewatch.operators import storage as st
 from lakewatch.operators import usage as us
+from lakewatch.session import new_run_dir
+from lakewatch.sources.store import UsageStore
 
 _ATTRIBUTED = f"WITH {AUDIT_CTES},\n{SNAP_CTE},\n{attributed_cte()}\n"
 _COUNTED = f"WITH {AUDIT_CTES},\n{SNAP_CTE},\n{attributed_cte()},\n{COUNTS_CTE}\n"
@@ -219,6 +222,54 @@ WHERE {under('e.path', log_key('s.location'))}
 GROUP BY e.date, e.ip, s.db, s.table_name, e.cmd"""
 
 
+def partition_read_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the ``dt=`` partitions are that readers still open, per table, to set retention periods."""
+    return us.partition_read_age(attribute_segment(spark, tables_dir), SETTINGS.fs_prefix)
+
+
+PARTITION_READ_AGE_SQL = _ATTRIBUTED + f""", ages AS (
+  SELECT db, table_name, date - list_filter(list_transform(
+           string_split(substr(path, length({log_key('location')}) + 2), '/'),
+           lambda n: CASE WHEN regexp_full_match(n, 'dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN CAST(try_strptime(substr(n, 4), '%Y-%m-%d') AS DATE) END),
+           lambda d: d IS NOT NULL)[1] AS age
+  FROM attributed WHERE cmd = 'open')
+SELECT db, table_name, COUNT(*) AS n_opens, CAST(quantile_disc(age, 0.99) AS INTEGER) AS age_99,
+       CAST(MAX(age) AS INTEGER) AS max_age
+FROM ages WHERE age IS NOT NULL GROUP BY db, table_name"""
+
+REPORT = "month date, db string, table_name string, n_days bigint, byte_days bigint, last_filesize bigint, n_reads bigint, n_writes bigint, n_events bigint, last_read date"
+
+
+def monthly_table_report(spark: SparkSession, tables_dir: str, store: UsageStore | None = None) -> DataFrame:
+    """Size, reads and writes of every stored table per month, kept in a store by month.
+
+    A rerun over the same ``store`` replaces all rows of the months it covers.
+    """
+    store = store or UsageStore(spark, f"{new_run_dir(spark, 'monthly_table_report')}/report", partition_by="month")
+    stored = snapshots(tables(spark, tables_dir))
+    report = us.monthly_table_report(stored, table_access_counts(spark, tables_dir))
+    months = stored.select(F.trunc("date", "month").alias("month")).where("month IS NOT NULL").distinct()
+    store.append(report, replace=[r.month for r in months.collect()], run="monthly")  # a row for each calendar month
+    return store.read(StructType.fromDDL(REPORT))
+
+
+MONTHLY_TABLE_REPORT_SQL = _COUNTED + """, used AS (
+  SELECT date_trunc('month', date) AS month, db, table_name,
+         SUM(cmdcount) FILTER (cmd = 'open') AS n_reads,
+         SUM(cmdcount) FILTER (cmd IN ('create', 'append')) AS n_writes, SUM(cmdcount) AS n_events,
+         MAX(date) FILTER (cmd = 'open') AS last_read
+  FROM counts GROUP BY ALL),
+stored AS (
+  SELECT date_trunc('month', date) AS month, db, table_name, COUNT(*) AS n_days, SUM(filesize) AS byte_days,
+         arg_max_null(filesize, date) AS last_filesize
+  FROM snap WHERE date IS NOT NULL GROUP BY ALL)
+SELECT CAST(s.month AS DATE) AS month, s.db, s.table_name, s.n_days, CAST(s.byte_days AS BIGINT) AS byte_days, s.last_filesize,
+       CAST(COALESCE(u.n_reads, 0) AS BIGINT) AS n_reads, CAST(COALESCE(u.n_writes, 0) AS BIGINT) AS n_writes,
+       CAST(COALESCE(u.n_events, 0) AS BIGINT) AS n_events, u.last_read
+FROM stored s LEFT JOIN used u USING (month, db, table_name)"""
+
+
 def denied_table_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which users were refused access to which tables, how often and when."""
     t = tables(spark, tables_dir)

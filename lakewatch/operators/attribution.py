@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
-from lakewatch.session import at_most, checkpointed
+from lakewatch.session import at_most, checkpointed, key_side
 from lakewatch.settings import DEFAULT
 
 ATTRIBUTED_COLUMNS = ["date", "db", "table_name", "location", "cmd", "path"]
@@ -38,22 +38,13 @@ def table_keys(snapshot: DataFrame, fs_prefix: str, extra: tuple[str, ...] = ())
             .where(F.col("key").isNotNull() & F.col("date").isNotNull()))
 
 
-def table_side_stats(tables: DataFrame) -> tuple[int, int | None, int | None]:
-    """Rows of the table side and the fewest and most segments of its keys."""
-    depth = paths.segment_count("key")
-    row = tables.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
-    return int(row[0]), row[1], row[2]
-
-
 def _segment_join(events: DataFrame, tables: DataFrame, max_broadcast_rows: int,
                   carry: list[str], stats=None) -> DataFrame:
-    n_rows, lo, hi = stats or table_side_stats(tables)
-    if lo is None:
-        lo = hi = 1
+    small, lo, hi = stats or key_side(tables, "key", max_broadcast_rows)
     # Only prefixes as deep as some table key can match: shallower ones (the
     # warehouse root, shared by every event) are never generated.
     exploded = paths.explode_prefixes(events.select(*carry), "path", "key", lo, hi)
-    if n_rows <= max_broadcast_rows:
+    if small:
         return exploded.join(F.broadcast(tables), ["date", "key"])
     keyset = tables.select("key").distinct()
     if at_most(keyset, max_broadcast_rows):
@@ -90,8 +81,8 @@ def segment_access_counts(events: DataFrame, snapshot: DataFrame,
     ev = events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
     keys = [*carry, "date", "db", "table_name", "location", "cmd"]
     base = [*carry, "date", "cmd", "path"]
-    stats = table_side_stats(tables)
-    if stats[0] <= max_broadcast_rows:
+    stats = key_side(tables, "key", max_broadcast_rows)
+    if stats[0]:
         # No shuffle of events: attribute each one and count map-side first.
         joined = _segment_join(ev, tables, max_broadcast_rows, base, stats)
         weight = F.lit(1)

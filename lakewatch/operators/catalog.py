@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
 from lakewatch.schemas import CATALOG_COLUMNS
-from lakewatch.session import at_most
+from lakewatch.session import key_side
 from lakewatch.settings import DEFAULT, Settings
 
 
@@ -119,12 +119,13 @@ def nested_location_pairs(kept: DataFrame, max_broadcast_rows: int = DEFAULT.bro
     """
     base = kept.select("db", "table_name",
                        paths.strip_trailing_slashes("location").alias("key"))
+    small, lo, hi = key_side(base, "key", max_broadcast_rows)
     inner = (paths.explode_prefixes(
         base.select(F.col("db").alias("inner_db"), F.col("table_name").alias("inner_table"), "key"),
-        "key", "ancestor").where(F.col("ancestor") != F.col("key")))
+        "key", "ancestor", lo, hi).where(F.col("ancestor") != F.col("key")))
     outer = base.select(F.col("db").alias("outer_db"), F.col("table_name").alias("outer_table"),
                         F.col("key").alias("ancestor"))
-    if at_most(outer, max_broadcast_rows):
+    if small:
         outer = F.broadcast(outer)
     return (inner.join(outer, "ancestor")
             .select("outer_db", "outer_table", "inner_db", "inner_table"))

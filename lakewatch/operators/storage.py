@@ -5,7 +5,7 @@ unique), ``is_dir`` and ``length`` (logical bytes, 0 for directories).
 
 Everything here rests on one idea: a path lies at or below a location ``L``
 exactly when ``L`` is one of the path's segment prefixes
-(:func:`lakewatch.functions.paths.path_prefixes`).  Exploding each listing
+(:func:`lakewatch.functions.paths.explode_prefixes`).  Exploding each listing
 row into its prefixes turns "sum everything under ``L``" into an equi-join
 plus a group-by, which Spark partitions, pre-aggregates map-side and never
 evaluates as a nested loop.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewatch.functions import paths
-from lakewatch.session import at_most
+from lakewatch.session import key_side
 from lakewatch.settings import BLOCK_BYTES, DEFAULT
 
 
@@ -60,13 +60,12 @@ def path_rollup(files: DataFrame, keys: DataFrame | None = None,
         return exploded.groupBy("prefix").agg(*_rollup_aggs())
 
     wanted = keys.select("prefix").where(F.col("prefix").isNotNull()).distinct()
-    depth = paths.segment_count("prefix")
-    n_keys, lo, hi = wanted.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
+    small, lo, hi = key_side(wanted, "prefix", max_broadcast_rows)
     # Only prefixes as deep as some key can match: the shared roots above the
     # shallowest location and the files' own paths below the deepest one are
     # never generated.
-    exploded = paths.explode_prefixes(rows, "path", "prefix", lo or 1, hi or 1)
-    if n_keys <= max_broadcast_rows:
+    exploded = paths.explode_prefixes(rows, "path", "prefix", lo, hi)
+    if small:
         return exploded.join(F.broadcast(wanted), "prefix").groupBy("prefix").agg(*_rollup_aggs())
     return exploded.groupBy("prefix").agg(*_rollup_aggs()).join(wanted, "prefix")
 
@@ -128,12 +127,28 @@ def file_inventory(kept: DataFrame, files: DataFrame,
     """
     locs = (kept.select("location").where(F.col("location").isNotNull()).distinct()
             .withColumn("prefix", paths.strip_trailing_slashes("location")))
-    exploded = paths.explode_prefixes(files.select("path", "is_dir", "length"), "path")
-    if at_most(locs, max_broadcast_rows):
+    small, lo, hi = key_side(locs, "prefix", max_broadcast_rows)
+    exploded = paths.explode_prefixes(files.select("path", "is_dir", "length"), "path", "prefix", lo, hi)
+    if small:
         locs = F.broadcast(locs)
     return exploded.join(locs, "prefix").select("location", "path", "is_dir", "length")
 
 
+def outside_of(rows: DataFrame, keys: DataFrame,
+               max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """The rows whose ``path`` neither equals a ``key`` nor lies below one.
+
+    ``rows`` (unique) are read once: each is expanded into its prefixes, which look for
+    a key, and stays if none found one. A null path is below no key.
+    """
+    keys = keys.select("key").where(F.col("key").isNotNull()).distinct()
+    small, lo, hi = key_side(keys, "key", max_broadcast_rows)
+    keys = keys.withColumn("found", F.lit(True))
+    tried = paths.explode_prefixes(rows, "path", "key", lo, hi).join(
+        F.broadcast(keys) if small else keys, "key", "left")
+    return tried.groupBy(*rows.columns).agg(F.count("found").alias("found")).where("found = 0").drop("found")
+
+
 def missing_locations(kept: DataFrame, files: DataFrame) -> DataFrame:
     """Kept tables whose location (trailing ``/`` removed) is not a listed path."""
     listed = files.select(F.col("path").alias("prefix"))
@@ -144,18 +159,10 @@ def missing_locations(kept: DataFrame, files: DataFrame) -> DataFrame:
 
 def orphan_storage(kept: DataFrame, files: DataFrame, fs_prefix: str,
                    max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
-    """Files on the default file system under no kept location.
-
-    An anti-join of the files' prefixes against the kept location keys.
-    """
-    keys = (kept.select(paths.strip_trailing_slashes("location").alias("prefix"))
-            .where(F.col("prefix").isNotNull()).distinct())
+    """Files on the default file system under no kept location."""
+    keys = kept.select(paths.strip_trailing_slashes("location").alias("key"))
     own = files.where(~F.col("is_dir") & F.col("path").startswith(fs_prefix + "/"))
-    exploded = paths.explode_prefixes(own.select("path"), "path")
-    if at_most(keys, max_broadcast_rows):
-        keys = F.broadcast(keys)
-    covered = exploded.join(keys, "prefix", "left_semi").select("path")
-    return own.join(covered, "path", "left_anti").select("path", "length")
+    return outside_of(own.select("path", "length"), keys, max_broadcast_rows)
 
 
 def top_tables_by_size(existence: DataFrame, k: int = 20) -> DataFrame:
@@ -194,11 +201,10 @@ def partition_sizes(kept: DataFrame, files: DataFrame,
     """
     locs = (kept.select("location").where(F.col("location").isNotNull()).distinct()
             .withColumn("prefix", paths.strip_trailing_slashes("location")))
-    depth = paths.segment_count("prefix")
-    n_locs, lo, hi = locs.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
+    small, lo, hi = key_side(locs, "prefix", max_broadcast_rows)
     own = files.where(~F.col("is_dir")).select("path", "length")
-    exploded = paths.explode_prefixes(own, "path", "prefix", lo or 1, hi or 1)
-    if n_locs <= max_broadcast_rows:
+    exploded = paths.explode_prefixes(own, "path", "prefix", lo, hi)
+    if small:
         locs = F.broadcast(locs)
     below = (exploded.join(locs, "prefix")
              .where(F.col("path") != F.col("prefix"))
@@ -221,18 +227,14 @@ def retention_candidates(kept: DataFrame, files: DataFrame, before: dt.date,
     """
     locs = (kept.select("location").where(F.col("location").isNotNull()).distinct()
             .withColumn("prefix", paths.strip_trailing_slashes("location")))
-    depth = paths.segment_count("prefix")
-    n_locs, lo, hi = locs.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
-    if n_locs <= max_broadcast_rows:
+    small, lo, hi = key_side(locs, "prefix", max_broadcast_rows)
+    if small:
         locs = F.broadcast(locs)
     folder = F.regexp_replace("path", "/[^/]*$", "")
     folders = (files.where(~F.col("is_dir")).groupBy(folder.alias("folder"))
                .agg(F.sum("length").alias("length")))
-    below = paths.explode_prefixes(folders, "folder", "prefix", lo or 1, hi or 1).join(locs, "prefix")
-    names = F.split(F.substr(F.col("folder"), F.length("prefix") + 2), "/")
-    dates = F.transform(F.filter(names, lambda n: n.rlike("^dt=[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
-                        lambda n: F.try_to_date(F.substr(n, F.lit(4)), "yyyy-MM-dd"))
-    day = F.get(F.filter(dates, lambda d: d.isNotNull()), 0)
+    below = paths.explode_prefixes(folders, "folder", "prefix", lo, hi).join(locs, "prefix")
+    day = paths.partition_date(F.substr(F.col("folder"), F.length("prefix") + 2))
     old = F.col("day") < F.lit(before)
     sums = (below.withColumn("day", day).groupBy("location")
             .agg(F.sum("length").cast("bigint").alias("total_bytes"),
@@ -241,3 +243,50 @@ def retention_candidates(kept: DataFrame, files: DataFrame, before: dt.date,
             .where(2 * F.col("old_bytes") > F.col("total_bytes")))
     return kept.select("db", "table_name", "location").join(sums, "location").select(
         "db", "table_name", "location", "total_bytes", "old_bytes", "oldest_date")
+
+
+def remote_copy_list(kept: DataFrame, files: DataFrame, fs_prefix: str, remote_prefix: str,
+                     max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Files to copy or remove so that the remote cluster's mirrored tables match the default one.
+
+    A table is mirrored when its location, moved to the remote prefix, is listed there. Files below
+    a mirrored location are paired by the path behind the prefix: ``missing`` ones are only local,
+    ``extra`` ones only remote, ``changed`` ones differ in length. Pairs meet by grouping, so
+    a file below nested locations still gives one row.
+    """
+    path = F.col("path")
+    local = path.startswith(fs_prefix + "/")
+    tail = F.when(local, F.substr(path, F.lit(len(fs_prefix) + 1))).otherwise(F.substr(path, F.lit(len(remote_prefix) + 1)))
+    keys = (kept.where(F.col("location").startswith(fs_prefix + "/"))
+            .select(paths.log_path_key("location", fs_prefix).alias("key")).distinct())
+    remote = (files.where(path.startswith(remote_prefix + "/"))
+              .select(F.substr(path, F.lit(len(remote_prefix) + 1)).alias("key")))
+    mirrored = keys.join(remote, "key", "left_semi")
+    small, lo, hi = key_side(mirrored, "key", max_broadcast_rows)
+    own = (files.where(~F.col("is_dir") & (local | path.startswith(remote_prefix + "/")))
+           .select(tail.alias("tail"), local.alias("local"), "length"))
+    below = paths.explode_prefixes(own, "tail", "key", lo, hi).join(
+        F.broadcast(mirrored) if small else mirrored, "key", "left_semi")
+    sides = below.groupBy("tail").agg(
+        F.bool_or("local").alias("here"), F.bool_or(~F.col("local")).alias("there"),
+        F.max(F.when(F.col("local"), F.col("length"))).alias("local_length"),
+        F.max(F.when(~F.col("local"), F.col("length"))).alias("remote_length"))
+    status = (F.when(~F.col("there"), "missing").when(~F.col("here"), "extra")
+              .when(F.col("local_length") != F.col("remote_length"), "changed"))
+    return (sides.withColumn("status", status).where(F.col("status").isNotNull())
+            .select(F.concat(F.lit(fs_prefix), "tail").alias("path"), "status", "local_length", "remote_length"))
+
+
+def remote_size_drift(kept: DataFrame, files: DataFrame, fs_prefix: str, remote_prefix: str,
+                      max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Each kept table's size on both clusters, from one rollup of all local and remote locations."""
+    sides = F.inline(F.array(
+        F.struct(F.lit(True).alias("here"), F.col("location").alias("at")),
+        F.struct(F.lit(False).alias("here"), paths.remote_location("location", fs_prefix, remote_prefix).alias("at"))))
+    places = kept.select("location").distinct().select("location", sides)
+    sized = location_sizes(places.select(F.col("at").alias("location")), files, max_broadcast_rows)
+    both = places.join(sized.withColumnRenamed("location", "at"), "at", "left").groupBy("location").agg(
+        F.max(F.when(F.col("here"), F.col("filesize"))).alias("local_size"),
+        F.max(F.when(~F.col("here"), F.col("filesize"))).alias("remote_size"))
+    return kept.join(both, "location", "left").select(
+        "db", "table_name", "local_size", "remote_size", (F.col("remote_size") - F.col("local_size")).alias("diff"))

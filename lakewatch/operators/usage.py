@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lakewatch.functions import paths
 from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.audit import command_filter
-from lakewatch.session import checkpointed
+from lakewatch.operators.storage import outside_of
+from lakewatch.session import checkpointed, key_side
 from lakewatch.settings import DEFAULT
 
 COUNT_COLUMNS = ["date", "db", "table_name", "location", "cmd", "cmdcount"]
@@ -57,22 +58,15 @@ def touched_keys(events: DataFrame, keys: DataFrame,
     Otherwise distinct paths are formed first and then joined.
     """
     k = keys.select("key").where(F.col("key").isNotNull()).distinct()
-    n_keys, lo, hi = _key_stats(k)
+    small, lo, hi = key_side(k, "key", max_broadcast_rows)
     ev = events.select("path").where(F.col("path").isNotNull())
-    if n_keys <= max_broadcast_rows:
+    if small:
         return (paths.explode_prefixes(ev, "path", "key", lo, hi).select("key")
                 .join(F.broadcast(k), "key", "left_semi").distinct())
     exploded = paths.explode_prefixes(ev.distinct(), "path", "key", lo, hi).select("key")
     return exploded.join(k, "key", "left_semi").distinct()
 
 
-def _key_stats(keys: DataFrame) -> tuple[int, int, int]:
-    """Rows of a key set and the fewest and most segments of its keys."""
-    depth = paths.segment_count("key")
-    n, lo, hi = keys.agg(F.count(F.lit(1)), F.min(depth), F.max(depth)).first()
-    return int(n), lo or 1, hi or 1
-
-
 def idle_tables(existence: DataFrame, events: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
                 max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
     """Kept tables with no event at or below their location during the whole log."""
@@ -86,14 +80,8 @@ def unattributed_paths(events: DataFrame, kept: DataFrame, fs_prefix: str = DEFA
                        max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
     """Distinct event paths under no kept location, with their event count."""
     per_path = events.groupBy("path").agg(F.count(F.lit(1)).alias("n_events"))
-    keys = (kept.select(paths.log_path_key("location", fs_prefix).alias("key"))
-            .where(F.col("key").isNotNull()).distinct())
-    n_keys, lo, hi = _key_stats(keys)
-    if n_keys <= max_broadcast_rows:
-        keys = F.broadcast(keys)
-    covered = (paths.explode_prefixes(per_path.select("path"), "path", "key", lo, hi)
-               .join(keys, "key", "left_semi").select("path"))
-    return per_path.join(covered, "path", "left_anti").select("path", "n_events")
+    keys = kept.select(paths.log_path_key("location", fs_prefix).alias("key"))
+    return outside_of(per_path, keys, max_broadcast_rows).select("path", "n_events")
 
 
 def _ranked(df: DataFrame, order: list, k: int, cols: list[str]) -> DataFrame:
@@ -138,56 +126,23 @@ def approx_distinct_paths(attributed: DataFrame, lg_config_k: int = 14) -> DataF
                  .cast("bigint").alias("approx_paths")))
 
 
-def _compact(counts, k: int):
-    """Misra-Gries compaction: keep at most ``k`` counters, lowering all by the
-    (k+1)-th largest.  Estimates never exceed true counts."""
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > threshold] - threshold
-    return kept
-
-
-def _local_summaries(k: int):
-    def summarize(batches):
-        import pandas as pd
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch["path"].value_counts(dropna=False)
-            summary = _compact(summary.add(counts, fill_value=0).astype("int64"), k)
-        rows = pd.DataFrame({"path": summary.index.astype(object), "est": summary.values})
-        rows["n"] = 0
-        yield pd.concat([rows, pd.DataFrame({"path": [None], "est": [0], "n": [total]})])
-    return summarize
-
-
 def heavy_hitter_paths(events: DataFrame, cmd: str = "open", share: float = 0.01,
                        error: float = 0.001) -> DataFrame:
     """Paths taking at least ``share`` of all ``cmd`` events, with estimated counts.
 
-    A mergeable Misra-Gries summary: each task keeps at most ``k =
-    ceil(1 / error)`` counters for its paths (pandas inside the task), the
-    per-task summaries are merged by a group-by over at most ``k`` rows per
-    task and compacted once more.  Estimates undercount by at most
-    ``N / (k + 1)``, so reporting estimates of at least ``(share - error) * N``
-    returns every path at or above ``share`` and none below ``share - 2 *
-    error``.  Only counters cross the shuffle, never per-event rows.
+    One aggregate with Spark's mergeable frequent-items sketch: every task keeps a
+    bounded number of counters, so events and rare paths never cross the shuffle.
+    Tracking ``10 / error`` items keeps estimates within ``error / 2`` of all events.
+    Reporting those of at least ``(share - error)`` then returns every path at or
+    above ``share`` and none below ``share - 2 * error``.
     """
-    k = math.ceil(1 / error)
-    chosen = events.where(F.col("cmd") == cmd).select("path")
-    # At most k counters per task; materialized once, read three times below.
-    parts = checkpointed(chosen.mapInPandas(_local_summaries(k), "path string, est long, n long"))
-    total = parts.agg(F.sum("n")).first()[0] or 0
-    merged = (parts.where(F.col("n") == 0).groupBy("path")
-              .agg(F.sum("est").alias("est")))
-    # The (k+1)-th largest merged counter: at most one small sort-and-take.
-    top = merged.orderBy(F.desc("est")).limit(k + 1).collect()
-    threshold = top[-1]["est"] if len(top) > k else 0
-    result = (merged.select("path", (F.col("est") - F.lit(threshold)).alias("est_count"))
-              .where(F.col("est_count") >= F.lit(max((share - error) * total, 1.0))))
-    return result.select("path", F.col("est_count").cast("bigint").alias("est_count"))
+    least = share - error
+    sketch = f"approx_top_k(path, {math.ceil(1 / least) + 1}, {math.ceil(10 / error)})"
+    found = (events.where(F.col("cmd") == cmd)
+             .agg(F.expr(sketch).alias("top"), F.count(F.lit(1)).alias("total")))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(least) * F.col("total")))
+            .select(F.col("item").alias("path"), F.col("count").cast("bigint").alias("est_count")))
 
 
 def sampled_command_mix(lines: DataFrame, commands=DEFAULT.commands, fraction: float = 0.1,
@@ -322,3 +277,43 @@ def refreshed_unread_tables(counts: DataFrame, snapshot: DataFrame) -> DataFrame
     return writes.join(latest, table).select(
         *table, "latest.location", "latest.filesize", "last_read", "n_writes", "n_write_days",
         "last_write")
+
+
+def partition_read_age(attributed: DataFrame, fs_prefix: str = DEFAULT.fs_prefix, percent: int = 99) -> DataFrame:
+    """How far back readers go in each table's ``dt=`` partitions.
+
+    A read's age is its date minus the partition's, in days. Per table: reads of partitions,
+    the smallest age that ``percent`` percent of them do not exceed (exact), and the greatest. Reads are
+    counted per age first, so however many there are, a table sorts a few thousand ages at most.
+    """
+    below = F.substr(F.col("path"), F.length(paths.log_path_key("location", fs_prefix)) + 2)
+    age = F.date_diff("date", paths.partition_date(below))
+    ages = (attributed.where(F.col("cmd") == "open").select("db", "table_name", age.alias("age"))
+            .where(F.col("age").isNotNull()).groupBy("db", "table_name", "age").agg(F.count(F.lit(1)).alias("n")))
+    table = Window.partitionBy("db", "table_name")
+    up_to = F.sum("n").over(table.orderBy("age").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = ages.select("*", up_to.alias("up_to"), F.sum("n").over(table).alias("n_opens"))
+    enough = 100 * F.col("up_to") >= percent * F.col("n_opens")
+    return ranked.groupBy("db", "table_name").agg(
+        F.sum("n").alias("n_opens"), F.min(F.when(enough, F.col("age"))).alias(f"age_{percent}"), F.max("age").alias("max_age"))
+
+
+def monthly_table_report(snapshots: DataFrame, counts: DataFrame) -> DataFrame:
+    """Stored bytes, reads and writes of every table and month, tables without events included.
+
+    ``byte_days`` adds up the sizes of all stored days, ``last_filesize`` is that of the latest one.
+    """
+    def month(date: str) -> F.Column:
+        return F.trunc(date, "month").alias("month")
+
+    def events(*commands: str) -> F.Column:
+        return F.sum(F.when(F.col("cmd").isin(*commands), F.col("cmdcount")).otherwise(0))
+
+    stored = snapshots.where(F.col("date").isNotNull()).groupBy(month("date"), "db", "table_name").agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum("filesize").alias("byte_days"), F.max_by("filesize", "date").alias("last_filesize"))
+    used = counts.groupBy(month("date"), "db", "table_name").agg(
+        events("open").alias("n_reads"), events("create", "append").alias("n_writes"), F.sum("cmdcount").alias("n_events"),
+        F.max(F.when(F.col("cmd") == "open", F.col("date"))).alias("last_read"))
+    zero = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_reads", "n_writes", "n_events")]
+    return stored.join(used, ["month", "db", "table_name"], "left").select(
+        "month", "db", "table_name", "n_days", "byte_days", "last_filesize", *zero, "last_read")

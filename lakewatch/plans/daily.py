@@ -42,8 +42,9 @@ from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.usage import size_enrichment, table_access_counts
 from lakewatch.plans.ingest import INGESTED, ingest_audit_lines
 from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE, USAGE_COLUMNS
-from lakewatch.session import fresh_dir, path_exists
+from lakewatch.session import fresh_dir, observed_count, path_exists
 from lakewatch.settings import DEFAULT, Settings
+from lakewatch.sources.audit_log import read_audit_text
 from lakewatch.sources.store import SnapshotStore, UsageStore
 
 
@@ -144,27 +145,28 @@ def daily_table_snapshot(spark: SparkSession, meta: MetastoreInputs, files: Data
 def count_usage(spark: SparkSession, events: DataFrame, dates: list, store: SnapshotStore,
                 sizes: DataFrame, out_path: str, settings: Settings = DEFAULT) -> dict:
     """Steps 5 and 6 up to a written usage table; returns the observed row counts."""
-    if not dates:
-        # No dated events: nothing can match.  (With an empty input the
-        # optimizer removes the counting plan, observations included.)
+    if not dates:  # no dated events: nothing can match
         spark.createDataFrame([], USAGE).write.parquet(out_path)
         return {"counts": 0, "usage": 0}
     history = store.read(dates)
     counts = table_access_counts(events, history, settings.fs_prefix, settings.broadcast_rows)
     counts_obs, usage_obs = Observation("counts"), Observation("usage")
-    counts = counts.observe(counts_obs, F.count(F.lit(1)).alias("n"))
-    usage = size_enrichment(counts, sizes).observe(usage_obs, F.count(F.lit(1)).alias("n"))
+    observed = counts.observe(counts_obs, F.count(F.lit(1)).alias("n"))
+    usage = size_enrichment(observed, sizes).observe(usage_obs, F.count(F.lit(1)).alias("n"))
     usage.select(*USAGE_COLUMNS).write.parquet(out_path)
-    return {"counts": int(counts_obs.get["n"]), "usage": int(usage_obs.get["n"])}
+    return {"counts": observed_count(counts_obs, counts),
+            "usage": observed_count(usage_obs, spark.read.schema(USAGE).parquet(out_path))}
 
 
 def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFrame,
-                      lines: DataFrame, log_dir: str, snapshot_store: SnapshotStore,
+                      lines: DataFrame, log_dir: str | None, snapshot_store: SnapshotStore,
                       usage_store: UsageStore, run_date, work_dir: str, lag_days: int = 1,
                       settings: Settings = DEFAULT, remote: bool = False,
                       replace_dates=None) -> DailyResult:
     """The whole daily job for one audit-log directory.
 
+    ``lines`` may hold many directories, of which only ``log_dir`` is read; with None all
+    of them count (see :func:`daily_usage_from_files` for a log kept as text files).
     ``replace_dates`` makes a rerun replace the usage rows that earlier runs
     with the same ``run_date`` stored for those dates.
     """
@@ -173,13 +175,13 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
     inserted = store_snapshot(prepared, snapshot_store, date, settings)
 
     attempt = fresh_dir(work_dir)
-    day_lines = audit_ops.lines_in_directory(lines, log_dir)
+    day_lines = lines if log_dir is None else audit_ops.lines_in_directory(lines, log_dir)
     ingest = ingest_audit_lines(day_lines, f"{attempt}/audit", settings.commands,
                                 quarantine=False)
     events = ingest.events(spark)
     counted = count_usage(spark, events, ingest.dates, snapshot_store, prepared.sizes,
                           f"{attempt}/usage", settings)
-    usage = spark.read.parquet(f"{attempt}/usage")
+    usage = spark.read.schema(USAGE).parquet(f"{attempt}/usage")
     usage_store.append(usage, replace_dates, as_date(run_date).isoformat())
 
     metrics = {"events": ingest.n_events, **counted}
@@ -188,6 +190,18 @@ def daily_table_usage(spark: SparkSession, meta: MetastoreInputs, files: DataFra
                        prepared.rejected)
 
 
+def daily_usage_from_files(spark: SparkSession, meta: MetastoreInputs, files: DataFrame,
+                           log_files: str, *args, **kwargs) -> DailyResult:
+    """The daily job on a directory of raw log text files, as a scheduler starts it.
+
+    Takes what :func:`daily_table_usage` takes after its ``log_dir``. A missing directory is an
+    error, raised before anything is stored; an empty one gives no usage. Only a
+    file's own name decides whether it is still being written (``tmp``), not the folders above.
+    """
+    lines = read_audit_text(spark, log_files)
+    return daily_table_usage(spark, meta, files, lines, None, *args, **kwargs)
+
+
 # Backfill rows: the usage columns tagged with the run that produced them.
 BACKFILL = StructType([StructField("run_date", DateType()), *USAGE.fields])
 

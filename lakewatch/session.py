@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakewatch.functions.paths import segment_count
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, else the
@@ -51,19 +54,47 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def at_most(df: DataFrame, max_rows: int, max_bytes: int = 256 << 20) -> bool:
+#: Largest size of a join side that may be broadcast, as held in memory.
+BROADCAST_BYTES = 256 << 20
+
+
+def _held_bytes(df: DataFrame) -> F.Column:
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema
+             if isinstance(f.dataType, StringType)]
+    return F.coalesce(F.sum(sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))), F.lit(0))
+
+
+def at_most(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
     One plain aggregate: every task counts its own rows.  Used before every
     broadcast whose size is not fixed by design.
     """
-    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema
-             if isinstance(f.dataType, StringType)]
-    size = sum(texts, F.lit(16 * len(df.columns)).cast("bigint"))
-    rows, held = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    rows, held = df.agg(F.count(F.lit(1)), _held_bytes(df)).first()
     return rows <= max_rows and held <= max_bytes
 
 
+def key_side(df: DataFrame, key: str, max_rows: int, max_bytes: int = BROADCAST_BYTES
+             ) -> tuple[bool, int, int]:
+    """Whether ``df`` may be broadcast (as :func:`at_most`), and the fewest and most
+    ``/``-separated segments of its ``key`` column (1 for no rows), in one aggregate."""
+    depth = segment_count(key)
+    rows, held, lo, hi = df.agg(F.count(F.lit(1)), _held_bytes(df), F.min(depth), F.max(depth)).first()
+    return rows <= max_rows and held <= max_bytes, lo or 1, hi or 1
+
+
+def observed_count(observation: Observation, rows: DataFrame) -> int:
+    """The row count ``n`` that ``observation`` took while ``rows`` were written.
+
+    With an empty input, adaptive execution can drop the plan that holds the
+    observation; then ``rows`` are counted by themselves.
+    """
+    try:
+        return int(observation.get["n"])
+    except Py4JJavaError:
+        return rows.count()
+
+
 def _file_system(spark: SparkSession, path: str):
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath

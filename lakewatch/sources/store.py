@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewatch.schemas import SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY
-from lakewatch.session import path_exists
+from lakewatch.session import observed_count, path_exists
 
 
-def _dates_filter(df: DataFrame, dates) -> DataFrame:
+def _dates_filter(df: DataFrame, dates, column: str = "date") -> DataFrame:
     if dates is None:
         return df
     values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
-    return df.where(F.col("date").isin(values))
+    return df.where(F.col(column).isin(values))
 
 
 class SnapshotStore:
@@ -77,9 +77,9 @@ class SnapshotStore:
         new = _dates_filter(rows.select(*SNAPSHOT_COLUMNS), dates).join(
             existing, SNAPSHOT_KEY, "left_anti")
         obs = Observation("snapshot_insert")
-        new = new.observe(obs, F.count(F.lit(1)).alias("n"))
-        new.write.mode("append").partitionBy("date").parquet(self.path)
-        return int(obs.get["n"])
+        observed = new.observe(obs, F.count(F.lit(1)).alias("n"))
+        observed.write.mode("append").partitionBy("date").parquet(self.path)
+        return observed_count(obs, rows.limit(0))  # no measure: there was nothing to insert
 
 
 COMMITS = "run_id string, attempt_id string, committed_at timestamp, replaces array<date>"
@@ -124,7 +124,7 @@ class UsageStore:
         if schema is not None:
             reader = reader.schema(StructType([*schema.fields, StructField("run_id", StringType()),
                                                StructField("attempt_id", StringType())]))
-        rows = _dates_filter(reader.parquet(f"{self.path}/rows"), dates)
+        rows = _dates_filter(reader.parquet(f"{self.path}/rows"), dates, self.partition_by)
         commits = self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
         later = commits.select("run_id", F.col("committed_at").alias("later"),
                                F.explode("replaces").alias(self.partition_by))

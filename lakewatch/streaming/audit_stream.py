@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.audit import parse_outcome
 from lakewatch.schemas import AUDIT_LINES
-from lakewatch.session import is_folder
+from lakewatch.session import is_folder, path_exists
 from lakewatch.settings import DEFAULT, Settings
 
 
@@ -72,12 +72,22 @@ def start_event_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str,
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
 
 
+def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What all batches wrote; batches without rows leave no files, and a log without lines no folder."""
+    none = spark.createDataFrame([], schema)
+    if not path_exists(spark, folder):
+        return none
+    return spark.read.schema(schema).parquet(folder).select(*none.columns)
+
+
 def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/events").select("date", "cmd", "path")
+    """The events of all batches so far; none if no batch had any."""
+    return _read_batches(spark, f"{out_dir}/events", "date date, cmd string, path string")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    """The lines set aside so far, with the reason."""
+    return _read_batches(spark, f"{out_dir}/quarantine", "file_name string, value string, reason string, batch_id long")
 
 
 def start_access_counts(lines: DataFrame, snapshot: DataFrame, out_dir: str,
@@ -98,5 +108,6 @@ def start_access_counts(lines: DataFrame, snapshot: DataFrame, out_dir: str,
 
 def read_access_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The count of every (date, db, table_name, cmd) over all batches so far."""
-    return (spark.read.parquet(out_dir).groupBy("date", "db", "table_name", "cmd")
+    counts = _read_batches(spark, out_dir, "date date, db string, table_name string, cmd string, cmdcount long")
+    return (counts.groupBy("date", "db", "table_name", "cmd")
             .agg(F.sum("cmdcount").cast("bigint").alias("cmdcount")))

@@ -12,6 +12,7 @@ from lakewatch.operators.audit import command_filter
 from lakewatch.operators.usage import table_access_counts
 from lakewatch.plans.ingest import ingest_audit_lines
 from lakewatch.streaming import audit_stream as stream
+from tests.builders import lines
 from tests.helpers import spark_rows
 
 
@@ -105,3 +106,8 @@ def test_streamed_reports_read_a_folder_export(spark, small, scratch):
     for report in (streaming.streaming_audit_events, streaming.streaming_table_access_counts):
         want = _sorted(report(spark, small))
         assert want[1] and _sorted(report(spark, export)) == want
+
+
+def test_log_without_events_gives_none(spark, scratch):
+    lines(spark, [("/logs/20240101/a.log", "no audit line")]).write.parquet(f"{scratch}/audit_lines.parquet")
+    assert streaming.streaming_audit_events(spark, scratch).collect() == []
