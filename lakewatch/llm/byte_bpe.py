@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,6 @@ def read_ranks(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
-@lru_cache(maxsize=2)
 def token_bytes(ranks: bytes) -> list[bytes]:
     """Each token's bytes, by its id; ids that the file leaves out are empty."""
     pairs = [(int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines())]
@@ -33,7 +31,6 @@ def token_bytes(ranks: bytes) -> list[bytes]:
     return tokens
 
 
-@lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> PieceEncoder:
     from tiktoken import _tiktoken
 
@@ -42,7 +39,6 @@ def _encoder(ranks: bytes) -> PieceEncoder:
     return PieceEncoder(lambda piece: merge(piece.encode()))
 
 
-@lru_cache(maxsize=2)
 def _vocabulary(ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens = token_bytes(ranks)
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))

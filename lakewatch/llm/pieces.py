@@ -36,16 +36,18 @@ def code_point_classes() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
-    steps[0] = 1
+    steps[:1] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
+_kept_powers = lru_cache(maxsize=2)(_powers)
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for ``i`` below ``n``."""
-    return _powers(base, max(1 << 20, 1 << int(n).bit_length()))[:n]
+    """``base ** i`` modulo 2**64 for ``i`` below ``n``; those that most texts need are kept."""
+    return _kept_powers(base, 1 << 20)[:n] if n <= 1 << 20 else _powers(base, n)
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -104,12 +106,12 @@ class PieceEncoder:
     with a chance below 1e-12.
     """
 
-    def __init__(self, merge: Callable[[str], list[int]], slot_bits: int = 21):
+    def __init__(self, merge: Callable[[str], list[int]], slot_bits: int = 20):
         self.merge, self.shift = merge, np.uint64(64 - slot_bits)
         self.keys = np.zeros(1 << slot_bits, np.uint64)
         self.places = np.zeros(1 << slot_bits, np.int64)
         self.sizes = np.zeros(1 << slot_bits, np.int32)
-        self.pool, self.used = np.zeros(1 << 22, np.uint32), 0
+        self.pool, self.used = np.zeros(1 << 21, np.uint32), 0
 
     def _learn(self, keys: np.ndarray, merged: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, merged), np.int32, len(merged))
@@ -125,8 +127,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if self.used > 1 << 22:
-            self.keys[:], self.used, self.pool = 0, 0, self.pool[: 1 << 22]
+        if self.used > 1 << 21:
+            self.keys[:], self.used, self.pool = 0, 0, np.zeros(1 << 21, np.uint32)
         joined = "".join(texts)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         if not joined:

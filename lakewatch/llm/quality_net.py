@@ -84,17 +84,19 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
     """Fit a network to labelled texts (``good``: 0 or 1) with Adam.
 
     The classes weigh the same in training; ``share_good`` is the share of good texts
-    where the network will be used. The same inputs give the same network.
+    where the network will be used. The same inputs give the same network. Without texts, every score is ``share_good``.
     """
     rng = np.random.default_rng(seed)
     net = QualityNet.start(rng)
+    if not texts:
+        net.head[:] = 0
     names = ["bytes_", "near", "far", "bias", "head", "offset"]
     moments = {n: [np.zeros_like(np.asarray(getattr(net, n), np.float32)) for _ in range(2)] for n in names}
     weight = np.where(good == 1, 0.5 / max(1, (good == 1).sum()), 0.5 / max(1, (good == 0).sum())) * len(good)
     step = 0
     for epoch in range(epochs):
         order = rng.permutation(len(texts))
-        for batch in np.array_split(order, max(1, len(texts) // 64)):
+        for batch in np.array_split(order, max(1, len(texts) // 64)) if texts else ():
             data = np.frombuffer(b"".join(texts[i] for i in batch), np.uint8)
             offsets = np.concatenate([[0], np.cumsum([len(texts[i]) for i in batch])])
             score, worst, seen, laid, repeats, two = net.forward(data, offsets)
@@ -134,7 +136,8 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 800) -> QualityNet:
     """A network fitted to at most ``sample`` labelled documents of each class, picked by a hash of their key.
 
-    Labels other than 0 and 1, labels of documents that are not there, and null texts are ignored.
+    Labels other than 0 and 1, labels of documents that are not there, and null texts are ignored;
+    if that leaves none, every text scores the share of good labels.
     """
     labels = labels.select(key, F.col(label).cast("int").alias("good"))
     counts = {r.good: r["count"] for r in labels.groupBy("good").count().collect()}
@@ -142,7 +145,8 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     rows = docs.where(F.col(text).isNotNull()).select(key, text).join(F.broadcast(picked[0].unionByName(picked[1])), key)
     rows = rows.select(text, "good", F.xxhash64(key).alias("at")).toArrow().sort_by("at")
     texts = [t.encode() for t in rows.column(text).to_pylist()]
-    share = counts.get(1, 0) / max(1, counts.get(0, 0) + counts.get(1, 0))
+    known = counts.get(0, 0) + counts.get(1, 0)
+    share = counts.get(1, 0) / known if known else 0.5
     return train(texts, rows.column("good").to_numpy(), share)
 
 

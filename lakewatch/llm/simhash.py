@@ -133,8 +133,24 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return found.distinct()
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose key is the smallest of their group of near-duplicates.
+
+    Rows that share a key are one document and stay or go together. Of a group whose rows all lack a
+    key, one row stays. All columns stay as they are.
+    """
+    groups = near_duplicates(docs, shingle, max_bits, key, text)
+    kept = docs.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi").select(*docs.columns)
+    lost = docs.where(F.col(key).isNull())
+    if lost.isEmpty():
+        return kept
+    alone = groups.where(F.col("component_id").isNull()).select("fingerprint", "group").distinct()
+    lost = fingerprints(lost.select(F.struct(*docs.columns).alias("row"), text), shingle, text).join(alone, "fingerprint")
+    return kept.unionByName(lost.dropDuplicates(["group"]).select("row.*"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's ``key``, ``fingerprint`` and ``component_id``.
+    """Each document's ``key``, ``fingerprint``, ``component_id`` and ``group`` (a fingerprint that all its members name).
 
     Fingerprints that differ in at most ``max_bits`` bits are linked; ``component_id`` is
     the smallest key reachable over links, the document's own included. Equal
@@ -147,4 +163,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, key: s
     nodes = prints.groupBy("fingerprint").agg(F.min(key).alias("least"))
     nodes = nodes.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    return prints.join(nodes.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(key, "fingerprint", "component_id")
+    return prints.join(nodes.join(least, "component").select("fingerprint", "component_id", F.col("component").alias("group")), "fingerprint").select(key, "fingerprint", "component_id", "group")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewatch.llm.pieces import span_hashes
-from lakewatch.llm.texts import SLICE_BYTES, other_columns, raw_bytes, slices, words
+from lakewatch.llm.texts import SLICE_BYTES, other_columns, raw_bytes, release_memory, slices, words
 
 #: A word is common if it makes up more than this part of a subtree's even share of all words.
 COMMON = 0.25
@@ -211,6 +211,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id", te
         columns = {c: left if c == text else block.column(c) for c in kept}
         return pa.table(columns | {"n_words": pa.array(counts), "n_removed": pa.array(np.diff(total))})
 
-    leaves = dealt.groupBy("block__").applyInArrow(to_subtrees, "subtree int, block__ int, leaves binary")
-    seen = leaves.groupBy("subtree").applyInArrow(meet, "subtree int, block__ int, seen binary, n int")
-    return dealt.groupBy("block__").cogroup(seen.groupBy("block__")).applyInArrow(cut, schema)
+    def released(result: pa.Table) -> pa.Table:
+        release_memory()
+        return result
+
+    leaves = dealt.groupBy("block__").applyInArrow(lambda block: released(to_subtrees(block)), "subtree int, block__ int, leaves binary")
+    seen = leaves.groupBy("subtree").applyInArrow(lambda subtree: released(meet(subtree)), "subtree int, block__ int, seen binary, n int")
+    return dealt.groupBy("block__").cogroup(seen.groupBy("block__")).applyInArrow(lambda block, seen: released(cut(block, seen)), schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,18 @@ from pyspark.sql import types as T
 SLICE_BYTES = 1 << 19
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Spark keeps Python workers for later tasks. What allocators hold on to after a task adds up over all
+    workers of an executor, and over all stages of a pipeline.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` cut into runs of rows whose ``column`` holds about ``size`` bytes."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -61,6 +74,8 @@ def map_texts(df: DataFrame, columns: T.StructType, make: Callable[[], Callable]
             for part in slices(batch, text):
                 new = compute(part.column(text))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *(x if isinstance(x, pa.Array) else pa.array(x) for x in new)], schema.names)
+        compute = batch = part = new = None
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

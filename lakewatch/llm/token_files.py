@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 
 from lakewatch.llm import simple8b
 from lakewatch.llm.pieces import PieceEncoder
-from lakewatch.llm.texts import binary_array, raw_bytes, slices
+from lakewatch.llm.texts import binary_array, raw_bytes, release_memory, slices
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,7 +30,6 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=2)
 def _encoder(tokenizer: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
@@ -70,6 +68,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                     binary_array(words.view(np.uint8), 8 * np.diff(heads)),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), inside.astype(np.int32)),
                 ], schema.names)
+        encoder = None
+        release_memory()
 
     docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key).mapInArrow(encode, schema).write.parquet(path)
 

@@ -127,8 +127,10 @@ def segments(places: list[int], scores: list[float]) -> list[tuple[int, int, flo
     """All maximal scoring segments (first word, last word, score), in one scan.
 
     ``places`` are the words that score above zero; every word between them costs DRIFT.
+    Each segment remembers the last one before it with a smaller total, so that no
+    segment is passed twice and the scan takes linear time.
     """
-    found: list[list[float]] = []  # first, last, total before it, total with it
+    found: list[list[float]] = []  # first, last, total before it, total with it, the segment it remembers
     total, last = 0.0, -1
     for place, value in zip(places, scores):
         total -= DRIFT * (place - last - 1)
@@ -137,13 +139,13 @@ def segments(places: list[int], scores: list[float]) -> list[tuple[int, int, flo
         while True:
             at = len(found) - 1
             while at >= 0 and found[at][2] >= new[2]:
-                at -= 1
+                at = int(found[at][4])
             if at < 0 or found[at][3] >= new[3]:
-                found.append(new)
+                found.append([*new, at])
                 break
             new = [found[at][0], new[1], found[at][2], new[3]]
             del found[at:]
-    return [(int(a), int(b), r - l) for a, b, l, r in found]
+    return [(int(a), int(b), r - l) for a, b, l, r, _ in found]
 
 
 def surprise(totals: list[float], n_words: int, rate: float, density: float) -> float:

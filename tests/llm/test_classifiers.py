@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import time
 from math import exp
 
 from lakewatch.llm import jobs, language_id, licenses, quality_net, toxicity
@@ -45,6 +46,22 @@ def test_odd_texts_are_scored(spark, odd_documents, no_documents):
         assert toxicity.score(docs, model).where("score between 0 and 1").count() == docs.count()
 
 
+def test_nothing_to_learn_from_gives_equal_scores(spark, odd_documents, no_documents):
+    labels = spark.createDataFrame([(99, 1)], "doc_id long, quality int")
+    for docs, known, expected in ((odd_documents, labels, 0.99), (no_documents, labels.limit(0), 0.5)):
+        scores = {round(r.score, 6) for r in quality_net.score(odd_documents, quality_net.learn(docs, known)).collect()}
+        assert scores == {expected}
+
+
+def test_segments_take_linear_time():
+    def seconds(n):
+        began = time.process_time()
+        assert len(toxicity.segments(list(range(0, 9 * n, 9)), [2.0] * n)) == n
+        return time.process_time() - began
+
+    assert seconds(200_000) < 5
+
+
 def test_segments_are_the_maximal_ones():
     """Against the definition: the best segment, then the same left and right of it."""
 

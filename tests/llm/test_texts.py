@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from lakewatch.llm import decontamination, quality_rules, simhash, substring_dedup
 from lakewatch.llm.components import connected_components
+from lakewatch.llm.texts import raw_bytes
 from tests.llm.conftest import sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -165,6 +167,24 @@ def test_edited_passages_are_found_within_the_budget(spark):
     assert got == {k: n for k, n in want.items() if n <= budget} and len(got) >= 3
 
 
+def test_short_passages_must_match_exactly(spark):
+    passage = "quiet rivers bend it"
+    docs = spark.createDataFrame([(1, f"{sentence(1, 30)} Quiet  rivers\nbend it {sentence(2, 9)}"), (2, f"{sentence(3, 30)} quiet rivers bent it"), (None, passage)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("p", passage)], "item_id string, text string")
+    assert {(r.doc_id, r.edits) for r in decontamination.find_passages(docs, benchmark).collect()} == {(1, 0), (None, 0)}
+    assert [r.doc_id for r in decontamination.without_passages(docs, benchmark).collect()] == [2]
+
+
+def test_repeated_characters_take_bounded_memory():
+    line, text = "-" * 80 + " one line of a table", "-" * 1_000_000 + " x"
+    passages = decontamination.Passages.of([line], 0.1, 50)
+    tracemalloc.start()
+    found = decontamination._find(passages, passages.index(), *decontamination.plain(*raw_bytes(pa.array([text, line, "a " + line]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found[0].tolist()) == {1, 2} and peak < 800_000_000
+
+
 def test_passages_cut_by_the_ends_of_documents_are_found(spark):
     passage = sentence(11, 40)
     budget = min(len(passage) // 10, (len(passage) - 8) // 8)
