@@ -15,28 +15,36 @@ from lakewatch.llm.jobs import table, tokenizer_path
 from lakewatch.session import new_run_dir
 
 
+def _beside_text(docs: DataFrame) -> F.Column:
+    """All other columns in one, so that no name meets those that an operator adds."""
+    return F.struct(*(c for c in docs.columns if c != "text")).alias("beside")
+
+
+def _as_before(docs: DataFrame, **changed: F.Column) -> list[F.Column]:
+    """The columns of ``docs`` out of ``text`` and ``beside``."""
+    return [changed.get(c, F.col("text") if c == "text" else F.col("beside")[c]).alias(c) for c in docs.columns]
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     forest = quality_rules.learn(docs, table(spark, sf_dir, "labels"))
-    return quality_rules.judge(docs, forest).where("kept").select(*docs.columns)
+    return quality_rules.judge(docs.select("text", _beside_text(docs)), forest).where("kept").select(*_as_before(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return simhash.one_of_each_group(docs, shingle=3, max_bits=3)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 13 words or more that an earlier one has."""
-    cut = substring_dedup.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = substring_dedup.remove_repeats(docs.select("doc_id", "text", _beside_text(docs)))
+    return cut.select(*_as_before(docs, n_chars=F.length("text").cast("long")))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = decontamination.find_passages(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.without_passages(docs, table(spark, sf_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
