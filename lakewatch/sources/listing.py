@@ -1,10 +1,10 @@
 """List a live file system into the listing table the sizing operators read.
 
-The roots are spread over Spark tasks.  To keep one huge root from landing in
-a single task, listing runs in two steps: the first lists each root's direct
-children, the second lists every child directory recursively in its own
-task.  Each task uses ``pyarrow.fs`` (local files, HDFS through libhdfs,
-object stores), so hidden files and empty files are seen: Spark's own
+Directories are listed level by level: each round spreads the directories found by
+the last one over Spark tasks, so one huge root never lands in a single task, and
+writes what it finds in pieces of bounded size. A lost task only lists
+its own directories again. Tasks use ``pyarrow.fs`` (local files, HDFS through
+libhdfs, object stores), so hidden files and empty files are seen: Spark's own
 ``binaryFile`` source skips names starting with ``_`` or ``.``.
 
 A missing root yields no rows (its size is then NULL); any other listing
@@ -20,7 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LISTING_SCHEMA = "path string, is_dir boolean, length bigint, expand boolean"
+from lakewatch.functions import paths
+from lakewatch.operators.storage import outside_of
+from lakewatch.session import new_run_dir
+
+LISTING_SCHEMA = "path string, is_dir boolean, length bigint"
+#: Entries that a task hands over at once.
+PIECE = 10_000
 
 
 _URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)?$")
@@ -45,42 +51,33 @@ def _fs_for(uri: str):
     return pafs.LocalFileSystem()
 
 
-def _info_rows(prefix: str, infos, expand: bool) -> list[tuple]:
+def _rows(prefix: str, infos: list) -> pd.DataFrame:
     from pyarrow import fs as pafs
-    rows = []
-    for info in infos:
-        is_dir = info.type == pafs.FileType.Directory
-        rows.append((prefix + info.path, is_dir, 0 if is_dir else int(info.size or 0),
-                     bool(expand and is_dir)))
-    return rows
+    dirs = [i.type == pafs.FileType.Directory for i in infos]
+    return pd.DataFrame({"path": [prefix + i.path for i in infos], "is_dir": dirs,
+                         "length": [0 if d else int(i.size or 0) for i, d in zip(infos, dirs)]})
 
 
-def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _existing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The given paths themselves, without missing ones."""
     from pyarrow import fs as pafs
     for batch in batches:
-        rows = []
-        for uri in batch["root"]:
-            prefix, path = _split_uri(uri.rstrip("/") or "/")
-            filesystem = _fs_for(uri)
-            info = filesystem.get_file_info(path)
-            if info.type == pafs.FileType.NotFound:
-                continue
-            rows += _info_rows(prefix, [info], expand=False)
-            if info.type == pafs.FileType.Directory:
-                children = filesystem.get_file_info(pafs.FileSelector(path, recursive=False))
-                rows += _info_rows(prefix, children, expand=True)
-        yield pd.DataFrame(rows, columns=["path", "is_dir", "length", "expand"])
-
-
-def _list_below(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for uri in batch["path"]:
+            prefix, path = _split_uri(uri)
+            info = _fs_for(uri).get_file_info(path)
+            if info.type != pafs.FileType.NotFound:
+                yield _rows(prefix, [info])
+
+
+def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What lies directly in the given directories; one that went away meanwhile is empty."""
     from pyarrow import fs as pafs
     for batch in batches:
-        rows = []
         for uri in batch["path"]:
             prefix, path = _split_uri(uri)
-            selector = pafs.FileSelector(path, recursive=True, allow_not_found=True)
-            rows += _info_rows(prefix, _fs_for(uri).get_file_info(selector), expand=False)
-        yield pd.DataFrame(rows, columns=["path", "is_dir", "length", "expand"])
+            infos = _fs_for(uri).get_file_info(pafs.FileSelector(path, recursive=False, allow_not_found=True))
+            for start in range(0, len(infos), PIECE):
+                yield _rows(prefix, infos[start:start + PIECE])
 
 
 def list_file_system(spark: SparkSession, roots: DataFrame | list[str],
@@ -90,14 +87,20 @@ def list_file_system(spark: SparkSession, roots: DataFrame | list[str],
     ``roots`` is a list of URIs or paths, or a DataFrame with a ``root``
     column (for example the distinct locations of the catalog).  Paths keep
     the scheme and authority of their root.  Entries reached from two nested
-    roots appear once.
+    roots appear once: only the outermost roots are listed.
     """
     if isinstance(roots, list):
         roots = spark.createDataFrame([(r,) for r in roots], "root string")
     n = tasks or spark.sparkContext.defaultParallelism
-    first = (roots.select("root").distinct().repartition(n)
-             .mapInPandas(_list_children, LISTING_SCHEMA))
-    deeper = (first.where(F.col("expand")).select("path").repartition(n)
-              .mapInPandas(_list_below, LISTING_SCHEMA))
-    return (first.unionByName(deeper).select("path", "is_dir", "length")
-            .dropDuplicates(["path"]))
+    work = new_run_dir(spark, "listing")
+    named = roots.where("root IS NOT NULL").select(F.when(F.col("root").rlike("^/+$"), "/").otherwise(
+        paths.strip_trailing_slashes("root")).alias("root")).distinct()
+    parents = named.select("root", F.regexp_replace("root", "/[^/]*$", "").alias("path"))
+    outermost = outside_of(parents, named.select(F.col("root").alias("key"))).select(F.col("root").alias("path"))
+    level, found = 0, outermost.repartition(n).mapInPandas(_existing, LISTING_SCHEMA)
+    while True:
+        found.write.parquet(f"{work}/level={level}")
+        folders = spark.read.schema(LISTING_SCHEMA).parquet(f"{work}/level={level}").where("is_dir").select("path")
+        if folders.isEmpty():
+            return spark.read.schema(LISTING_SCHEMA).parquet(work).select("path", "is_dir", "length")
+        level, found = level + 1, folders.repartition(n).mapInPandas(_children, LISTING_SCHEMA)

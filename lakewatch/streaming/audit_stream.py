@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.operators.audit import parse_outcome
 from lakewatch.schemas import AUDIT_LINES
-from lakewatch.session import is_folder, path_exists
+from lakewatch.session import fresh_dir, is_folder, path_exists
 from lakewatch.settings import DEFAULT, Settings
 
 
@@ -106,8 +106,49 @@ def start_access_counts(lines: DataFrame, snapshot: DataFrame, out_dir: str,
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
 
 
-def read_access_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The count of every (date, db, table_name, cmd) over all batches so far."""
-    counts = _read_batches(spark, out_dir, "date date, db string, table_name string, cmd string, cmdcount long")
+COUNTS = "date date, db string, table_name string, cmd string, cmdcount long"
+MERGES = "through long, folder string"
+
+
+def _summed(counts: DataFrame) -> DataFrame:
     return (counts.groupBy("date", "db", "table_name", "cmd")
             .agg(F.sum("cmdcount").cast("bigint").alias("cmdcount")))
+
+
+def _merged(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame]:
+    """The last batch that the latest complete merge holds (-1 without one), and its counts."""
+    last = _read_batches(spark, f"{out_dir}-merged/done", MERGES).orderBy(F.desc("through")).first()
+    if last is None:
+        return -1, spark.createDataFrame([], COUNTS)
+    return last.through, spark.read.schema(COUNTS).parquet(last.folder)
+
+
+def _newer(spark: SparkSession, out_dir: str, through: int) -> DataFrame:
+    return _read_batches(spark, out_dir, f"{COUNTS}, batch_id long").where(F.col("batch_id") > through)
+
+
+def merge_access_counts(spark: SparkSession, out_dir: str) -> int:
+    """Add up the counts of all finished batches in one folder; returns the last batch merged, or -1.
+
+    Readers then open that folder and the batches after it, instead of every batch since the
+    start. A merge counts once it is complete, so it may run, or stop, beside the stream and its readers. The
+    latest batch is left out, as a restart may write it again. Nothing is removed: merged
+    batches can be deleted by whoever owns the folder.
+    """
+    through, before = _merged(spark, out_dir)
+    newer = _newer(spark, out_dir, through)
+    last = newer.agg(F.max("batch_id")).first()[0]
+    finished = newer.where(F.col("batch_id") < last)
+    end = finished.agg(F.max("batch_id")).first()[0] if last is not None else None
+    if end is None:
+        return through
+    folder = fresh_dir(f"{out_dir}-merged")
+    _summed(before.unionByName(finished.drop("batch_id"))).write.parquet(folder)
+    spark.createDataFrame([(end, folder)], MERGES).coalesce(1).write.mode("append").parquet(f"{out_dir}-merged/done")
+    return end
+
+
+def read_access_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The count of every (date, db, table_name, cmd) over all batches so far."""
+    through, merged = _merged(spark, out_dir)
+    return _summed(merged.unionByName(_newer(spark, out_dir, through).drop("batch_id")))

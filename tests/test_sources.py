@@ -10,6 +10,7 @@ from lakewatch.operators.audit import command_filter, completed_log_files
 from lakewatch.operators.storage import location_sizes
 from lakewatch.sources.audit_log import read_audit_text
 from lakewatch.sources.catalog import session_catalog_listing, session_table_locations
+from lakewatch.sources import listing
 from lakewatch.sources.listing import list_file_system
 from tests.builders import audit_line
 
@@ -58,6 +59,15 @@ def test_live_listing_sees_hidden_and_empty_files(spark, scratch):
                      f"{w}/gone": None}
 
 
+def test_a_directory_larger_than_a_piece_is_listed_completely(spark, scratch, monkeypatch):
+    monkeypatch.setattr(listing, "PIECE", 7)
+    deep = os.path.join(scratch, "w", *"abcdef")
+    for i in range(100):
+        _write(f"{deep}/{i}", "x")
+    files = list_file_system(spark, [f"{scratch}/w/", deep, f"{scratch}/w/a/b"], tasks=3)
+    assert files.count() == files.distinct().count() == 107 and files.where("length = 1").count() == 100
+
+
 def test_session_catalog(spark, scratch):
     loc = os.path.join(scratch, "lw_orders")
     spark.range(3).write.parquet(loc)

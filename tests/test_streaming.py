@@ -111,3 +111,28 @@ def test_streamed_reports_read_a_folder_export(spark, small, scratch):
 def test_log_without_events_gives_none(spark, scratch):
     lines(spark, [("/logs/20240101/a.log", "no audit line")]).write.parquet(f"{scratch}/audit_lines.parquet")
     assert streaming.streaming_audit_events(spark, scratch).collect() == []
+
+
+def test_merged_batches_count_the_same(spark, scratch):
+    def batch(number, n):
+        rows = [("2024-01-01", "d", "t", "open", n), ("2024-01-02", "d", f"t{number}", "open", 1)]
+        spark.createDataFrame(rows, "date string, db string, table_name string, cmd string, cmdcount long").selectExpr(
+            "to_date(date) AS date", "db", "table_name", "cmd", "cmdcount").write.mode("overwrite").parquet(f"{scratch}/out/batch_id={number}")
+
+    def counts():
+        return sorted((str(r.date), r.table_name, r.cmdcount) for r in stream.read_access_counts(spark, f"{scratch}/out").collect())
+
+    assert counts() == [] and stream.merge_access_counts(spark, f"{scratch}/out") == -1
+    for number in range(4):
+        batch(number, 10)
+    before = counts()
+    assert ("2024-01-01", "t", 40) in before
+    assert stream.merge_access_counts(spark, f"{scratch}/out") == 2 and counts() == before
+    assert stream.merge_access_counts(spark, f"{scratch}/out") == 2 and counts() == before
+    batch(3, 10)  # the last batch again, after a restart
+    batch(4, 5)
+    after = counts()
+    assert ("2024-01-01", "t", 45) in after
+    # A merge that stopped half-way isn't recorded, so it does not count.
+    spark.createDataFrame([("x",)], "db string").write.parquet(f"{scratch}/out-merged/attempt-stopped")
+    assert stream.merge_access_counts(spark, f"{scratch}/out") == 3 and counts() == after
