@@ -111,7 +111,8 @@ class PieceEncoder:
         self.keys = np.zeros(1 << slot_bits, np.uint64)
         self.places = np.zeros(1 << slot_bits, np.int64)
         self.sizes = np.zeros(1 << slot_bits, np.int32)
-        self.pool, self.used = np.zeros(1 << 21, np.uint32), 0
+        self.room = 2 << slot_bits  # ids held before the cache starts anew
+        self.pool, self.used = np.zeros(self.room, np.uint32), 0
 
     def _learn(self, keys: np.ndarray, merged: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, merged), np.int32, len(merged))
@@ -127,8 +128,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if self.used > 1 << 21:
-            self.keys[:], self.used, self.pool = 0, 0, np.zeros(1 << 21, np.uint32)
+        if self.used > self.room:
+            self.keys[:], self.used, self.pool = 0, 0, np.zeros(self.room, np.uint32)
         joined = "".join(texts)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         if not joined:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,7 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
@@ -37,7 +39,7 @@ def _encoder(tokenizer: str) -> PieceEncoder:
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     spelling = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in printable)}
     tokenize = Tokenizer.from_str(tokenizer).model.tokenize
-    return PieceEncoder(lambda piece: [t.id for t in tokenize(piece.encode().decode("latin-1").translate(spelling))])
+    return PieceEncoder(lambda piece: [t.id for t in tokenize(piece.encode().decode("latin-1").translate(spelling))], slot_bits=21)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -68,7 +70,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                     binary_array(words.view(np.uint8), 8 * np.diff(heads)),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), inside.astype(np.int32)),
                 ], schema.names)
-        encoder = None
         release_memory()
 
     docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key).mapInArrow(encode, schema).write.parquet(path)
