@@ -22,8 +22,8 @@ def catalog(t: WarehouseTables) -> DataFrame:
     return cat.catalog_join(t.meta_tbls, t.meta_dbs, t.meta_sds, t.meta_serdes)
 
 
-def kept(t: WarehouseTables) -> DataFrame:
-    return cat.kept_catalog(t.meta_tbls, t.meta_dbs, t.meta_sds, t.meta_serdes, SETTINGS)
+def kept(t: WarehouseTables, carry: tuple[str, ...] = ()) -> DataFrame:
+    return cat.kept_catalog(t.meta_tbls, t.meta_dbs, t.meta_sds, t.meta_serdes, SETTINGS, carry)
 
 
 def kept_sizes(t: WarehouseTables, kept_tables: DataFrame | None = None) -> DataFrame:
@@ -63,6 +63,11 @@ SERDE_KEPT_CTE = """serde_kept AS (
 KEPT_CTE = """kept AS (
   SELECT * FROM serde_kept WHERE location IS NOT NULL AND location <> '')"""
 
+# Kept tables with their metastore id.
+KEPT_ID_CTE = """kept_id AS (
+  SELECT k.*, t.tbl_id FROM kept k JOIN meta_dbs d ON d.name = k.db
+  JOIN meta_tbls t ON t.db_id = d.db_id AND t.tbl_name = k.table_name)"""
+
 SIZES_CTE = """sizes AS (
   SELECT l.location,
          CASE WHEN EXISTS (SELECT 1 FROM fs_files f WHERE f.path = rtrim(l.location, '/'))

@@ -53,12 +53,12 @@ def _segment_join(events: DataFrame, tables: DataFrame, max_broadcast_rows: int,
 
 
 def attribute_segment(events: DataFrame, snapshot: DataFrame, fs_prefix: str = DEFAULT.fs_prefix,
-                      max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
-    """One row per (event, enclosing snapshot table); repeated events repeat."""
+                      max_broadcast_rows: int = DEFAULT.broadcast_rows, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (event, enclosing snapshot table), with the event's columns ``carry``; repeated events repeat."""
     tables = table_keys(snapshot, fs_prefix)
     ev = events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
-    joined = _segment_join(ev, tables, max_broadcast_rows, ["date", "cmd", "path"])
-    return joined.select(*ATTRIBUTED_COLUMNS)
+    joined = _segment_join(ev, tables, max_broadcast_rows, ["date", "cmd", "path", *carry])
+    return joined.select(*ATTRIBUTED_COLUMNS, *carry)
 
 
 def segment_access_counts(events: DataFrame, snapshot: DataFrame,
@@ -164,23 +164,24 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     snap = snapshot.select("date", "db", "table_name", "location", src.alias("src"))
     snap = snap.where(F.col("src").isNotNull() & F.col("date").isNotNull())
     ev = (events.where(F.col("date").isNotNull() & F.col("path").isNotNull())
-          .withColumn("event_id", F.monotonically_increasing_id()))
+          .select("date", "cmd", "path"))
     unanchored = snap.where(~F.col("src").startswith("src="))
     slash_free = unanchored.where(~F.col("src").contains("/"))
     has_unanchored = not at_most(unanchored, 0)
     if has_unanchored:
         # All branches below read the events: materialize them once.
-        ev = checkpointed(ev)
+        ev = checkpointed(ev.withColumn("event_id", F.monotonically_increasing_id()))
 
     k = F.substr(F.col("src"), F.lit(5))
     anchored = snap.where(F.col("src").startswith("src=")).select(
-        "date", "db", "table_name", "location",
+        "date", "db", "table_name", "location", "src",
         F.when(k.contains("/"), F.regexp_extract(k, r"^(.*)/[^/]*$", 1))
         .otherwise(F.lit(_NO_PARENT)).alias("parent"),
         F.regexp_extract(k, r"([^/]*)$", 1).alias("leaf"))
 
+    at = F.length("path") - F.length("anchor") + 1  # where the anchor's "src=" stands in "src=" + path
     points = _explode_split_points(
-        _explode_anchors(ev.select("event_id", "date", "cmd", "path")))
+        _explode_anchors(ev.select("date", "cmd", "path")).withColumn("at", at))
     parents = anchored.select("parent").distinct()
     if at_most(parents, max_broadcast_rows):
         parents = F.broadcast(parents)
@@ -190,20 +191,19 @@ def attribute_contains(events: DataFrame, snapshot: DataFrame, fs_prefix: str =
     side = anchored
     if at_most(anchored, max_broadcast_rows):
         side = F.broadcast(anchored)
-    pairs = (candidates.join(side, ["date", "parent", "leaf"])
-             .select("event_id", "date", "db", "table_name", "location", "cmd", "path"))
-    # An event reaches one table through several anchors only when its path
-    # itself contains "src="; only those rows go through the de-duplication.
-    multi = F.col("path").contains("src=")
-    matched = pairs.where(~multi).unionByName(
-        pairs.where(multi).dropDuplicates(["event_id", "db", "table_name"]))
+    # An event reaches one table through several anchors when its path itself contains "src=":
+    # only the first one counts.
+    first = F.call_function("instr", F.concat(F.lit("src="), F.col("path")), F.col("src"))
+    matched = (candidates.join(side, ["date", "parent", "leaf"]).where(F.col("at") == first)
+               .select(*ATTRIBUTED_COLUMNS))
 
     if not has_unanchored:
-        return matched.select(*ATTRIBUTED_COLUMNS)
+        return matched
     sloped = _slashed_matches(ev, unanchored.where(F.col("src").contains("/")),
                               max_broadcast_rows)
     other = _segment_matches(ev, slash_free, max_broadcast_rows)
-    return matched.unionByName(sloped).unionByName(other).select(*ATTRIBUTED_COLUMNS)
+    return (matched.unionByName(sloped.select(*ATTRIBUTED_COLUMNS))
+            .unionByName(other.select(*ATTRIBUTED_COLUMNS)))
 
 
 def _segment_matches(ev: DataFrame, rows: DataFrame, max_broadcast_rows: int) -> DataFrame:

@@ -11,19 +11,20 @@ from lakewatch.session import key_side
 from lakewatch.settings import DEFAULT, Settings
 
 
-def catalog_join(tbls: DataFrame, dbs: DataFrame, sds: DataFrame, serdes: DataFrame) -> DataFrame:
-    """One row per table with its database, storage descriptor and SerDe.
+def catalog_join(tbls: DataFrame, dbs: DataFrame, sds: DataFrame, serdes: DataFrame,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per table with its database, storage descriptor and SerDe, and the columns ``carry`` of ``tbls``.
 
     Inner equi-joins on ``db_id``, ``sd_id`` and ``serde_id``; only the columns
     the jobs need are read, so the metastore scans are pruned.
     """
     t = tbls.select("db_id", F.col("tbl_name").alias("table_name"), "sd_id", "tbl_type",
-                    "create_time")
+                    "create_time", *carry)
     d = dbs.select("db_id", F.col("name").alias("db"))
     s = sds.select("sd_id", "serde_id", "location")
     r = serdes.select("serde_id", "slib")
     return (t.join(d, "db_id").join(s, "sd_id").join(r, "serde_id")
-            .select(*CATALOG_COLUMNS))
+            .select(*CATALOG_COLUMNS, *carry))
 
 
 def serde_filter(catalog: DataFrame, marker: str = DEFAULT.hbase_marker) -> DataFrame:
@@ -45,10 +46,10 @@ def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return validated.where(~bad).drop("reject_reason"), validated.where(bad)
 
 
-def kept_catalog(tbls, dbs, sds, serdes, settings: Settings = DEFAULT) -> DataFrame:
+def kept_catalog(tbls, dbs, sds, serdes, settings: Settings = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tables the daily job watches: SerDe kept and a non-empty location."""
     valid, _ = split_valid(catalog_validation(
-        serde_filter(catalog_join(tbls, dbs, sds, serdes), settings.hbase_marker)))
+        serde_filter(catalog_join(tbls, dbs, sds, serdes, carry), settings.hbase_marker)))
     return valid
 
 

@@ -37,9 +37,18 @@ META_SERDES = _schema(("serde_id", L), ("name", S), ("slib", S))
 FS_FILES = _schema(("path", S), ("is_dir", B), ("length", L), ("replication", ShortType()),
                    ("modification_time", TimestampType()), ("owner", S), ("permission", S))
 
+# The same for past days: one row per path and day on which it existed.
+FS_LISTINGS = _schema(("listing_date", D), ("path", S), ("is_dir", B), ("length", L))
+
+# Registered partitions (PARTITIONS joined to their storage descriptors).
+META_PARTITIONS = _schema(("part_id", L), ("tbl_id", L), ("part_name", S), ("create_time", L), ("location", S))
+
 # Raw audit-log text, one row per line with the full path of its log file.
 AUDIT_LINES = _schema(("file_name", S), ("value", S))
 
+# The same as shipped in pieces: a line can come again under a higher delivery_id.
+LOG_DELIVERIES = _schema(("file_name", S), ("line_no", L), ("delivery_id", L), ("value", S))
+
 # Exported create statements and per-database table lists of the SQL catalog.
 TABLE_DDL = _schema(("db", S), ("table_name", S), ("ddl", S))
 CATALOG_LISTING = _schema(("db", S), ("tables", ArrayType(StringType())))
@@ -68,7 +77,10 @@ INPUT_SCHEMAS = {
     "meta_sds": META_SDS,
     "meta_serdes": META_SERDES,
     "fs_files": FS_FILES,
+    "fs_listings": FS_LISTINGS,
+    "meta_partitions": META_PARTITIONS,
     "audit_lines": AUDIT_LINES,
+    "log_deliveries": LOG_DELIVERIES,
     "table_ddl": TABLE_DDL,
     "catalog_listing": CATALOG_LISTING,
     "snapshot_store": SNAPSHOT_TEXT,

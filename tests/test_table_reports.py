@@ -61,7 +61,7 @@ def test_remote_copy_list(spark):
 
 
 def test_inputs_are_read_once_and_dates_reach_the_scan(spark, small):
-    for job, column in ((usage_jobs.unattributed_audit_paths, "file_name"), (storage_jobs.orphan_storage, "path"), (storage_jobs.remote_size_drift, "path")):
+    for job, column in ((usage_jobs.unattributed_audit_paths, "file_name"), (usage_jobs.attribute_contains, "file_name"), (storage_jobs.orphan_storage, "path"), (storage_jobs.remote_size_drift, "path")):
         assert plan_text(job(spark, small)).count(f"FileScan parquet [{column}") == 1, job
     scan = plan_text(history.snapshot_scan(spark, small))
     assert "GreaterThanOrEqual(date,2024-03-25)" in scan
