@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from lakewatch.jobs.common import (KEPT_CTES, SETTINGS, SNAP_CTE, kept, snapshot_history,
                                    snapshots, tables)
 from lakewatch.operators import history as hist
+from lakewatch.schemas import SNAPSHOT
+from lakewatch.session import new_run_dir
+from lakewatch.sources.store import UsageStore
 
 SCAN_FROM, SCAN_TO = dt.date(2024, 3, 25), dt.date(2024, 3, 29)
 
@@ -124,3 +127,59 @@ SELECT s.date, o.owner, COUNT(*) AS n_tables,
        COUNT(*) FILTER (WHERE s.filesize IS NULL) AS n_unsized
 FROM snap s LEFT JOIN owners o ON s.db = o.db AND s.table_name = o.table_name
 GROUP BY s.date, o.owner"""
+
+
+def snapshot_history_rebuild(spark: SparkSession, tables_dir: str, store: UsageStore | None = None) -> DataFrame:
+    """The daily snapshots of all listed days, with the sizes that tables had then, stored by date.
+
+    A rerun over the same ``store`` replaces the days it covers.
+    """
+    t = tables(spark, tables_dir)
+    store = store or UsageStore(spark, f"{new_run_dir(spark, 'snapshot_history')}/snapshots")
+    rows = hist.rebuilt_history(snapshots(t), kept(t), t.fs_listings, SETTINGS.fs_prefix, SETTINGS.broadcast_rows)
+    store.append(rows, replace=[r[0] for r in t.fs_listings.select("listing_date").distinct().collect()], run="rebuild")
+    return store.read(SNAPSHOT)
+
+
+SNAPSHOT_HISTORY_REBUILD_SQL = f"""WITH {KEPT_CTES},
+{SNAP_CTE},
+days AS (SELECT DISTINCT listing_date AS date FROM fs_listings),
+all_rows AS (
+  SELECT s.* EXCLUDE (filesize) FROM snap s JOIN days USING (date)
+  UNION ALL BY NAME
+  SELECT d.date, k.*, CAST(0 AS BIGINT) AS write_count, CAST(0 AS BIGINT) AS read_count,
+         replace(k.location, 'hdfs://nn1', 'src=') AS src
+  FROM kept k JOIN days d ON d.date >= DATE '1970-01-01' + CAST(floor(k.create_time / 86400) AS INTEGER)
+  WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.date = d.date AND s.db = k.db AND s.table_name = k.table_name)),
+sizes AS (
+  SELECT l.location, f.listing_date AS date, CAST(SUM(f.length) AS BIGINT) AS filesize
+  FROM (SELECT DISTINCT location FROM all_rows) l
+  JOIN fs_listings f ON f.path = rtrim(l.location, '/') OR starts_with(f.path, rtrim(l.location, '/') || '/')
+  GROUP BY ALL HAVING bool_or(f.path = rtrim(l.location, '/')))
+SELECT r.date, r.db, r.table_name, r.sd_id, r.tbl_type, r.create_time, r.location, r.slib, z.filesize,
+       r.write_count, r.read_count, r.src
+FROM all_rows r LEFT JOIN sizes z ON z.location = r.location AND z.date = r.date"""
+
+
+def storage_growth_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which files made each table grow or shrink from one listed day to the next."""
+    t = tables(spark, tables_dir)
+    return hist.storage_growth_causes(snapshots(t), t.fs_listings, SETTINGS.broadcast_rows)
+
+
+STORAGE_GROWTH_CAUSES_SQL = f"""WITH {SNAP_CTE},
+days AS (SELECT listing_date AS date, lag(listing_date) OVER (ORDER BY listing_date) AS before
+         FROM (SELECT DISTINCT listing_date FROM fs_listings)),
+now AS (SELECT d.date, f.path, f.length FROM days d JOIN fs_listings f ON f.listing_date = d.date WHERE NOT f.is_dir AND d.before IS NOT NULL),
+old AS (SELECT d.date, f.path, f.length FROM days d JOIN fs_listings f ON f.listing_date = d.before WHERE NOT f.is_dir),
+changes AS (
+  SELECT date, path, o.length AS old_length, n.length AS new_length
+  FROM now n FULL OUTER JOIN old o USING (date, path) WHERE o.length IS DISTINCT FROM n.length),
+places AS (SELECT db, table_name, rtrim(location, '/') AS place FROM snap WHERE date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY db, table_name ORDER BY date DESC) = 1)
+SELECT c.date, p.db, p.table_name, COUNT(*) AS n_changed,
+       CAST(COALESCE(SUM(new_length) FILTER (old_length IS NULL), 0) AS BIGINT) AS added_bytes,
+       CAST(COALESCE(SUM(old_length) FILTER (new_length IS NULL), 0) AS BIGINT) AS removed_bytes,
+       CAST(COALESCE(SUM(new_length - old_length), 0) AS BIGINT) AS rewritten_bytes
+FROM changes c JOIN places p ON p.place <> '' AND (c.path = p.place OR starts_with(c.path, p.place || '/'))
+GROUP BY ALL"""

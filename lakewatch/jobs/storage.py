@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.jobs.common import KEPT_CTES, SETTINGS, SIZES_CTE, kept, kept_sizes, tables
+from lakewatch.jobs.common import KEPT_CTES, KEPT_ID_CTE, SETTINGS, SIZES_CTE, kept, kept_sizes, tables
 from lakewatch.operators import storage as st
 
 _KEPT_SIZES = f"WITH {KEPT_CTES},\n{SIZES_CTE}\n"
@@ -194,3 +194,46 @@ sums AS (
   FROM f GROUP BY location)
 SELECT db, table_name, location, total_bytes, old_bytes, oldest_date
 FROM kept JOIN sums USING (location) WHERE 2 * old_bytes > total_bytes"""
+
+
+def storage_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file on disk, replicas included, charged to exactly one table, so that the charges add up."""
+    t = tables(spark, tables_dir)
+    return st.storage_charges(kept(t, ("tbl_id",)), t.fs_files, SETTINGS.fs_prefix, SETTINGS.broadcast_rows)
+
+
+STORAGE_CHARGES_SQL = f"""WITH {KEPT_CTES},
+{KEPT_ID_CTE},
+charged AS (
+  SELECT f.path, f.length, f.replication, k.db, k.table_name
+  FROM fs_files f LEFT JOIN kept_id k
+    ON f.path = rtrim(k.location, '/') OR starts_with(f.path, rtrim(k.location, '/') || '/')
+  WHERE NOT f.is_dir AND starts_with(f.path, 'hdfs://nn1/')
+  QUALIFY row_number() OVER (PARTITION BY f.path ORDER BY length(rtrim(k.location, '/')) DESC, k.create_time, k.tbl_id) = 1)
+SELECT db, table_name, COUNT(*) AS n_files, CAST(SUM(length) AS BIGINT) AS logical_bytes,
+       CAST(SUM(length * replication) AS BIGINT) AS disk_bytes
+FROM charged GROUP BY db, table_name"""
+
+
+def file_compaction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which small files to merge with each other in every table directory."""
+    t = tables(spark, tables_dir)
+    return st.file_compaction_plan(kept(t), t.fs_files, max_broadcast_rows=SETTINGS.broadcast_rows)
+
+
+FILE_COMPACTION_PLAN_SQL = f"""WITH RECURSIVE {KEPT_CTES},
+light AS (
+  SELECT regexp_replace(path, '/[^/]*$', '') AS directory, path, length FROM fs_files f
+  WHERE NOT is_dir AND length < 134217728 AND EXISTS (
+    SELECT 1 FROM kept k WHERE starts_with(f.path, rtrim(k.location, '/') || '/')
+      AND NOT regexp_matches(substr(f.path, length(rtrim(k.location, '/')) + 1), '/[_.]'))),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY directory ORDER BY path) AS n FROM light),
+filled AS (
+  SELECT directory, path, length, n, CAST(1 AS BIGINT) AS group_no, length AS total FROM numbered WHERE n = 1
+  UNION ALL
+  SELECT r.directory, r.path, r.length, r.n,
+         CASE WHEN g.total + r.length <= 134217728 THEN g.group_no ELSE g.group_no + 1 END,
+         CASE WHEN g.total + r.length <= 134217728 THEN g.total + r.length ELSE r.length END
+  FROM filled g JOIN numbered r ON r.directory = g.directory AND r.n = g.n + 1)
+SELECT directory, group_no, path, length FROM filled
+QUALIFY COUNT(*) OVER (PARTITION BY directory, group_no) > 1"""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import audit as fa
 from lakewatch.functions import paths
-from lakewatch.schemas import SNAPSHOT_COLUMNS
-from lakewatch.session import at_most
+from lakewatch.operators.storage import path_rollup
+from lakewatch.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from lakewatch.session import at_most, key_side
+from lakewatch.settings import DEFAULT
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
@@ -137,3 +139,67 @@ def storage_by_owner(snapshots: DataFrame, tbls: DataFrame, dbs: DataFrame,
             .agg(F.count(F.lit(1)).alias("n_tables"),
                  F.coalesce(F.sum("filesize"), F.lit(0)).cast("bigint").alias("total_bytes"),
                  F.count(F.when(F.col("filesize").isNull(), True)).alias("n_unsized")))
+
+
+def rebuilt_history(stored: DataFrame, kept: DataFrame, listings: DataFrame, fs_prefix: str,
+                    max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Snapshot rows of every listed day, sized from that day's own listing.
+
+    A row stored for the day gives all other columns. Tables of today's catalog fill the days since their
+    creation (UTC) that have no stored row; tables dropped meanwhile keep their stored days.
+    """
+    days = [r[0] for r in listings.select("listing_date").distinct().collect()]  # calendar days
+    dates = F.array(*map(F.lit, sorted(days))) if days else F.array().cast("array<date>")
+    created = F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(F.col("create_time") / 86400).cast("int"))
+    known = stored.where(F.col("date").isin(days))
+    today = (kept.select("*", F.explode(dates).alias("date")).where(F.col("date") >= created)
+             .join(known.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
+             .withColumns({"write_count": F.lit(0).cast("bigint"), "read_count": F.lit(0).cast("bigint"),
+                           "src": paths.location_match_key("location", fs_prefix)}))
+    unsized = [c for c in SNAPSHOT_COLUMNS if c != "filesize"]
+    rows = known.select(*unsized).unionByName(today.select(*unsized)).withColumn("prefix", paths.strip_trailing_slashes("location"))
+    sizes = (path_rollup(listings, rows, max_broadcast_rows, by=("listing_date",)).where("exists")
+             .select(F.col("listing_date").alias("date"), "prefix", F.col("total_bytes").alias("filesize")))
+    return rows.join(sizes, ["date", "prefix"], "left").select(*SNAPSHOT_COLUMNS)
+
+
+def changed_files(listings: DataFrame) -> DataFrame:
+    """Files that differ between a listed day and the one listed before it: ``date, path, old_length, new_length``.
+
+    A NULL length says that the file wasn't there. Each path's days meet once, in order; a path has as many rows as days.
+    """
+    days = sorted(r[0] for r in listings.select("listing_date").distinct().collect())  # calendar days
+    if len(days) < 2:
+        return listings.sparkSession.createDataFrame([], "date date, path string, old_length bigint, new_length bigint")
+    following = F.create_map(*(F.lit(d) for pair in zip(days, days[1:]) for d in pair))[F.col("listing_date")]
+    path = Window.partitionBy("path").orderBy("listing_date")
+    seen = listings.where(~F.col("is_dir")).select(
+        "path", "listing_date", "length", following.alias("following"),
+        F.lag("listing_date").over(path).alias("before"), F.lead("listing_date").over(path).alias("next"), F.lead("length").over(path).alias("next_length"))
+    preceding = F.create_map(*(F.lit(d) for pair in zip(days[1:], days) for d in pair))[F.col("listing_date")]
+    came = F.when(preceding.isNotNull() & (F.col("before").isNull() | (F.col("before") != preceding)),
+                  F.struct(F.col("listing_date").alias("date"), F.lit(None).cast("bigint").alias("old_length"), F.col("length").alias("new_length")))
+    stays = F.coalesce(F.col("next") == F.col("following"), F.lit(False))
+    left = F.when(F.col("following").isNotNull() & (~stays | (F.col("next_length") != F.col("length"))),
+                  F.struct(F.col("following").alias("date"), F.col("length").alias("old_length"), F.when(stays, F.col("next_length")).alias("new_length")))
+    return seen.select("path", F.explode(F.array_compact(F.array(came, left))).alias("change")).select(
+        "change.date", "path", "change.old_length", "change.new_length")
+
+
+def storage_growth_causes(stored: DataFrame, listings: DataFrame, max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Per day and table: bytes of the files that appeared, disappeared or were rewritten since the day listed before.
+
+    Tables lie where their latest stored day says. Only changed files look for their tables.
+    """
+    latest = stored.where(F.col("date").isNotNull()).groupBy("db", "table_name").agg(F.max_by(F.struct("location"), "date").alias("at"))
+    keys = latest.select("db", "table_name", paths.strip_trailing_slashes("at.location").alias("key")).where("key <> ''")
+    small, lo, hi = key_side(keys, "key", max_broadcast_rows)
+    old, new = F.col("old_length"), F.col("new_length")
+
+    def total(of: F.Column) -> F.Column:
+        return F.coalesce(F.sum(of), F.lit(0)).cast("bigint")
+
+    return (paths.explode_prefixes(changed_files(listings), "path", "key", lo, hi).join(F.broadcast(keys) if small else keys, "key")
+            .groupBy("date", "db", "table_name").agg(
+                F.count(F.lit(1)).alias("n_changed"), total(F.when(old.isNull(), new)).alias("added_bytes"),
+                total(F.when(new.isNull(), old)).alias("removed_bytes"), total(new - old).alias("rewritten_bytes")))

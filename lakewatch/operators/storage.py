@@ -14,7 +14,10 @@ evaluates as a nested loop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import chain
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +40,7 @@ def _rollup_aggs():
 
 
 def path_rollup(files: DataFrame, keys: DataFrame | None = None,
-                max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT.broadcast_rows, by: tuple[str, ...] = ()) -> DataFrame:
     """Per prefix: whether it is itself listed, bytes and files at or below it.
 
     Columns: ``prefix``, ``exists`` (a listed path equals it), ``is_dir``,
@@ -50,14 +53,16 @@ def path_rollup(files: DataFrame, keys: DataFrame | None = None,
     shuffle; otherwise the rows are pre-aggregated per prefix and then
     joined.  Hot prefixes such as the warehouse root collapse in the
     map-side partial aggregation, so they cause no skew.
+
+    ``by`` names further columns of ``files``, such as the day of a listing, to roll up by.
     """
-    rows = files.select("path", "is_dir", "length")
+    rows = files.select(*by, "path", "is_dir", "length")
     if keys is None:
         # Directories need a row even when empty, so each directory keeps its
         # own prefix; a file contributes only to its parents.
         exploded = paths.explode_prefixes(rows, "path", "prefix")
         exploded = exploded.where(F.col("is_dir") | (F.col("prefix") != F.col("path")))
-        return exploded.groupBy("prefix").agg(*_rollup_aggs())
+        return exploded.groupBy(*by, "prefix").agg(*_rollup_aggs())
 
     wanted = keys.select("prefix").where(F.col("prefix").isNotNull()).distinct()
     small, lo, hi = key_side(wanted, "prefix", max_broadcast_rows)
@@ -66,8 +71,8 @@ def path_rollup(files: DataFrame, keys: DataFrame | None = None,
     # never generated.
     exploded = paths.explode_prefixes(rows, "path", "prefix", lo, hi)
     if small:
-        return exploded.join(F.broadcast(wanted), "prefix").groupBy("prefix").agg(*_rollup_aggs())
-    return exploded.groupBy("prefix").agg(*_rollup_aggs()).join(wanted, "prefix")
+        return exploded.join(F.broadcast(wanted), "prefix").groupBy(*by, "prefix").agg(*_rollup_aggs())
+    return exploded.groupBy(*by, "prefix").agg(*_rollup_aggs()).join(wanted, "prefix")
 
 
 def location_rollup(locations: DataFrame, files: DataFrame,
@@ -290,3 +295,75 @@ def remote_size_drift(kept: DataFrame, files: DataFrame, fs_prefix: str, remote_
         F.max(F.when(~F.col("here"), F.col("filesize"))).alias("remote_size"))
     return kept.join(both, "location", "left").select(
         "db", "table_name", "local_size", "remote_size", (F.col("remote_size") - F.col("local_size")).alias("diff"))
+
+
+def storage_charges(kept: DataFrame, files: DataFrame, fs_prefix: str,
+                    max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Files, bytes and disk bytes (replicas included) charged to exactly one table each.
+
+    The table with the innermost location around a file pays; of tables sharing it, the oldest one
+    (then the one with the smallest ``tbl_id``, which ``kept`` needs). Files below no table are charged to NULL.
+    Files are summed per directory first, so a directory looks for its table once.
+    """
+    owner = F.min(F.struct("create_time", "tbl_id", "db", "table_name")).alias("owner")
+    owners = kept.groupBy(paths.strip_trailing_slashes("location").alias("key")).agg(owner)
+    small, lo, hi = key_side(owners.select("key", "owner.db", "owner.table_name"), "key", max_broadcast_rows)
+    side = F.broadcast(owners) if small else owners
+    own = files.where(~F.col("is_dir") & F.col("path").startswith(fs_prefix + "/"))
+    # A location can be a file itself: that file is a place of its own.
+    alone = side.select(F.col("key").alias("path"), F.lit(True).alias("alone"))
+    place = F.when(F.col("alone"), F.col("path")).otherwise(F.regexp_replace("path", "/[^/]*$", ""))
+    places = own.join(F.broadcast(alone) if small else alone, "path", "left").groupBy(place.alias("place")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("logical_bytes"),
+        F.sum(F.col("length") * F.col("replication")).alias("disk_bytes"))
+    sums = ["n_files", "logical_bytes", "disk_bytes"]
+    innermost = F.max_by("owner", F.when(F.col("owner").isNotNull(), F.length("key"))).alias("owner")
+    charged = (paths.explode_prefixes(places, "place", "key", lo, hi).join(side, "key", "left")
+               .groupBy("place", *sums).agg(innermost))
+    return charged.groupBy(F.col("owner.db").alias("db"), F.col("owner.table_name").alias("table_name")).agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in sums))
+
+
+def _fill_groups(batches: Iterator[pd.DataFrame], target: int) -> Iterator[pd.DataFrame]:
+    """Numbers the groups of files that come ordered by directory; groups of one file are left out.
+
+    Only the last file of a batch is held back, until the next one tells whether it is alone.
+    """
+    folder, number, total, held = None, 0, 0, None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            numbers, opens = [], []
+            for name, length in zip(batch["directory"], batch["length"]):
+                fits = name == folder and total + length <= target
+                if not fits:
+                    number, total = number + 1 if name == folder else 1, 0
+                folder, total = name, total + length
+                numbers.append(number)
+                opens.append(not fits)
+            batch = batch.assign(group_no=numbers, opens=opens)
+        rows = pd.concat([part for part in (held, batch) if part is not None]) if held is not None or batch is not None else None
+        if rows is None or rows.empty:
+            continue
+        done = rows if batch is None else rows[:-1]
+        alone = rows["opens"] & rows["opens"].shift(-1, fill_value=True)
+        yield done[~alone[:len(done)].to_numpy()][["directory", "group_no", "path", "length"]]
+        held = rows[-1:]
+
+
+def file_compaction_plan(kept: DataFrame, files: DataFrame, target: int = BLOCK_BYTES,
+                         max_broadcast_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
+    """Which small files of each table directory to merge: groups of up to ``target`` bytes, in path order.
+
+    Files and directories whose names start with ``_`` or ``.`` are left alone. Directories are dealt out over tasks, and each task reads its
+    files in order, holding one batch at a time: the longest run is one directory, whose entries the file system limits.
+    """
+    keys = kept.select(paths.strip_trailing_slashes("location").alias("key")).distinct()
+    small, lo, hi = key_side(keys, "key", max_broadcast_rows)
+    directory = F.regexp_replace("path", "/[^/]*$", "")
+    light = files.where(~F.col("is_dir") & (F.col("length") < target)).select(directory.alias("directory"), "path", "length")
+    below = (paths.explode_prefixes(light, "directory", "key", lo, hi)
+             .join(F.broadcast(keys) if small else keys, "key")
+             .where(~F.substr(F.col("path"), F.length("key") + 1).rlike("/[_.]")))
+    # Dealt out by directory once; a file below nested locations meets itself there.
+    dealt = below.select("directory", "path", "length").repartition("directory").distinct().sortWithinPartitions("directory", "path")
+    return dealt.mapInPandas(lambda batches: _fill_groups(batches, target), "directory string, group_no bigint, path string, length bigint")
