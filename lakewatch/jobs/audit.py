@@ -9,6 +9,8 @@ from lakewatch.functions import audit as fa
 from lakewatch.jobs.common import AUDIT_CTES, LOG_DAY_SQL, SETTINGS, TOKENS_CTE, events, tables
 from lakewatch.operators import audit as audit_ops
 from lakewatch.operators import usage as usage_ops
+from lakewatch.plans.deliveries import DeliveredLog
+from lakewatch.session import new_run_dir
 
 _AUDIT = f"WITH {AUDIT_CTES}\n"
 
@@ -192,3 +194,19 @@ def sampled_command_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each command's share of events, estimated from a 10% sample of the log."""
     return usage_ops.sampled_command_mix(tables(spark, tables_dir).audit_lines,
                                          SETTINGS.commands, 0.1, 7)
+
+
+def redelivered_log_ingest(spark: SparkSession, tables_dir: str, log: DeliveredLog | None = None) -> DataFrame:
+    """Events of a log that is shipped in pieces and partly again: each line once, by its latest delivery."""
+    log = log or DeliveredLog(spark, f"{new_run_dir(spark, 'delivered_log')}/lines")
+    log.ingest(tables(spark, tables_dir).log_deliveries, SETTINGS.commands)
+    return log.events()
+
+
+# The line number travels in front of the file name, so that the common rules apply to the lines that count.
+REDELIVERED_LOG_INGEST_SQL = f"""WITH audit_lines AS (
+  SELECT line_no || ':' || file_name AS file_name, value FROM log_deliveries
+  QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY delivery_id DESC) = 1),
+{AUDIT_CTES}
+SELECT regexp_replace(file_name, '^[0-9]+:', '') AS file_name, CAST(split_part(file_name, ':', 1) AS BIGINT) AS line_no, date, cmd, path
+FROM events WHERE date IS NOT NULL"""

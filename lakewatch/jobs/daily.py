@@ -21,7 +21,8 @@ from lakewatch.plans import daily as plan
 from lakewatch.plans.ingest import ingest_audit_lines
 from lakewatch.plans.inventory import catalog_size_inventory as inventory_plan
 from lakewatch.schemas import SNAPSHOT_COLUMNS, USAGE
-from lakewatch.session import new_run_dir
+from lakewatch.session import is_folder, new_run_dir
+from lakewatch.sources.listing import list_file_system
 from lakewatch.sources.store import SnapshotStore, UsageStore
 
 RUN_DATE = dt.date(2024, 3, 31)
@@ -75,6 +76,20 @@ def daily_usage_from_log_files(spark: SparkSession, tables_dir: str, log_files:
     return res.usage
 
 
+def daily_snapshot_from_file_system(spark: SparkSession, tables_dir: str, root: str, run_date=RUN_DATE) -> DataFrame:
+    """The daily snapshot with sizes read from the file system at ``root``, which holds what the
+    locations call their default file system. A missing root is an error, raised before anything is stored."""
+    if not is_folder(spark, root):
+        raise FileNotFoundError(f"no such file system root: {root}")
+    t, work = tables(spark, tables_dir), new_run_dir(spark, "daily_snapshot_from_file_system")
+    top = root.rstrip("/")
+    files = list_file_system(spark, [top]).withColumn(
+        "path", F.concat(F.lit(SETTINGS.fs_prefix), F.substr(F.col("path"), F.lit(len(top) + 1))))
+    res = plan.daily_table_snapshot(spark, plan.MetastoreInputs.from_tables(t), files,
+                                    SnapshotStore(spark, f"{work}/snapshots", snapshot_history(t)), as_date(run_date), f"{work}/run", 1, SETTINGS)
+    return res.snapshot.select(*SNAPSHOT_COLUMNS)
+
+
 def usage_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the daily job's usage rows to an empty usage store and read the store back."""
     _, _, ustore = _run_daily(spark, tables_dir, "usage_sink")

@@ -22,11 +22,11 @@ def with_tokens(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.explode(F.array(fa.audit_tokens("value"))).alias("tokens"))
 
 
-def audit_parse(lines: DataFrame) -> DataFrame:
-    """``file_name, value, n_tokens, date, cmd, path`` for every line, repeats kept."""
+def audit_parse(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``file_name, value, n_tokens, date, cmd, path`` and the columns ``carry`` for every line, repeats kept."""
     fields = fa.parsed_fields(F.col("tokens"))
     return with_tokens(lines).select(
-        "file_name", "value", *[c.alias(n) for n, c in fields.items()])
+        "file_name", "value", *carry, *[c.alias(n) for n, c in fields.items()])
 
 
 def events_with_caller(lines: DataFrame, commands=DEFAULT.commands) -> DataFrame:
@@ -104,20 +104,20 @@ def command_name_counts(lines: DataFrame) -> DataFrame:
             .groupBy("cmd").agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def parse_outcome(lines: DataFrame, commands=DEFAULT.commands) -> DataFrame:
-    """Every line with ``log_day`` and its ``outcome``.
+def parse_outcome(lines: DataFrame, commands=DEFAULT.commands, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with ``log_day``, its ``outcome`` and the columns ``carry``.
 
     The first that applies: ``tmp_file``, ``layout`` (not 13 or 16 tokens),
     ``command`` (not a tracked command), ``bad_date``, else ``parsed``.
     """
-    p = audit_parse(lines)
+    p = audit_parse(lines, carry)
     n = F.col("n_tokens")
     outcome = (F.when(fa.is_unfinished_log("file_name"), "tmp_file")
                .when(~n.isin(*fa.LAYOUTS), "layout")
                .when(~F.coalesce(F.col("cmd").isin(*commands), F.lit(False)), "command")
                .when(F.col("date").isNull(), "bad_date")
                .otherwise("parsed"))
-    return p.select("file_name", "value", fa.log_day("file_name").alias("log_day"),
+    return p.select("file_name", "value", *carry, fa.log_day("file_name").alias("log_day"),
                     "date", "cmd", "path", outcome.alias("outcome"))
 
 

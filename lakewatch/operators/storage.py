@@ -341,9 +341,10 @@ def _fill_groups(batches: Iterator[pd.DataFrame], target: int) -> Iterator[pd.Da
                 numbers.append(number)
                 opens.append(not fits)
             batch = batch.assign(group_no=numbers, opens=opens)
-        rows = pd.concat([part for part in (held, batch) if part is not None]) if held is not None or batch is not None else None
-        if rows is None or rows.empty:
+        parts = [part for part in (held, batch) if part is not None and len(part)]
+        if not parts:
             continue
+        rows = pd.concat(parts)
         done = rows if batch is None else rows[:-1]
         alone = rows["opens"] & rows["opens"].shift(-1, fill_value=True)
         yield done[~alone[:len(done)].to_numpy()][["directory", "group_no", "path", "length"]]

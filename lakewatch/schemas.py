@@ -71,6 +71,10 @@ USAGE = _schema(("date", D), ("db", S), ("table_name", S), ("location", S), ("cm
 USAGE_COLUMNS = USAGE.fieldNames()
 USAGE_KEY = ["date", "db", "table_name", "cmd"]
 
+# Stored lines of a delivered log; ``value`` is kept for lines that are no events.
+LINE_VERSIONS = _schema(("file_name", S), ("line_no", L), ("delivery_id", L), ("outcome", S), ("cmd", S),
+                        ("path", S), ("value", S), ("log_day", D), ("date", D))
+
 INPUT_SCHEMAS = {
     "meta_dbs": META_DBS,
     "meta_tbls": META_TBLS,

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from lakewatch.jobs import audit, catalog, daily, history, storage, streaming, usage
+from lakewatch.jobs import audit, catalog, daily, history, partitions, storage, streaming, usage
 from tests.helpers import compare, duck
 
-MODULES = [catalog, audit, storage, usage, history, daily, streaming]
+MODULES = [catalog, audit, storage, usage, history, daily, partitions, streaming]
 
 
 def _cases():
