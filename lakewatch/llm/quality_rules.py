@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from lakewatch.llm.pieces import span_hashes
 from lakewatch.llm.texts import map_texts, other_columns, raw_bytes, words
+from lakewatch.session import at_most
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
@@ -25,6 +26,10 @@ DIGITS = np.isin(np.arange(256), range(ord("0"), ord("9") + 1))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_digits"]
 #: Trees, documents that each is grown on, and its depth.
 TREES, GROWN_ON, DEPTH = 100, 256, 8
+#: Path lengths are told apart by this part of a step, so there are some ten thousand at most.
+STEPS = 1000
+#: Most labels that are sent to the texts.
+LABELS = 1_000_000
 
 
 def _repeated(groups: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +119,8 @@ def _unbuilt(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def grow(labelled: np.ndarray, is_good: np.ndarray, price: float, seed: int = 7) -> IsolationForest:
-    """A forest on the features of good documents.
-
-    The least path length is where the share of bad documents rejected exceeds ``price`` times
-    the share of good ones lost by most; without bad documents none is rejected.
+def grow(labelled: np.ndarray, is_good: np.ndarray, seed: int = 7) -> IsolationForest:
+    """A forest on the features of good documents, which rejects none yet.
 
     A node splits anywhere in its part of the range that all labelled documents span, not
     only between good ones: what no good document has, such as any number of symbols, parts early.
@@ -144,15 +146,7 @@ def grow(labelled: np.ndarray, is_good: np.ndarray, price: float, seed: int = 7)
             right, edge = rows[:, c] >= splits[t, at], np.arange(len(low)) == c
             nodes[2 * at + 1] = (rows[~right], low, np.where(edge, splits[t, at], high))
             nodes[2 * at + 2] = (rows[right], np.where(edge, splits[t, at], low), high)
-    forest = IsolationForest(columns, splits, lengths, -1.0)
-    if len(good) and len(good) < len(labelled):
-        paths = forest.path_lengths(labelled)
-        tried = np.unique(paths)
-        rejected = lambda own: np.searchsorted(np.sort(own), tried) / len(own)
-        gain = rejected(paths[~is_good]) - price * rejected(paths[is_good])
-        if gain.max() > 0:
-            forest.least = float(tried[gain.argmax()])
-    return forest
+    return IsolationForest(columns, splits, lengths, -1.0)
 
 
 def base_failed() -> F.Column:
@@ -160,15 +154,41 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def least_path_length(counts: list[tuple[int, bool, int]], price: float) -> float:
+    """Where the share of bad documents rejected exceeds ``price`` times the share of good ones lost by most.
+
+    ``counts`` are (path length in steps of ``1 / STEPS``, rounded down; whether good; documents).
+    Without good or without bad documents none is rejected.
+    """
+    steps, good, n = (np.array(c) for c in zip(*sorted(counts))) if counts else (np.zeros(0),) * 3
+    good = good.astype(bool)
+    if good.all() or not good.any():
+        return -1.0
+    below = lambda own: (np.cumsum(n * own) - n * own) / (n * own).sum()
+    first = np.append(True, steps[1:] != steps[:-1])  # at the first row of a length, all others before it are shorter
+    gain = np.where(first, below(~good) - price * below(good), 0.0)
+    return float(steps[gain.argmax()] / STEPS) if gain.max() > 0 else -1.0
+
+
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 5000, price: float = 50.0) -> IsolationForest:
     """A forest grown on documents labelled 1, out of at most ``sample`` labelled ones, picked by a hash of their key.
 
+    The path length under which a document is rejected is set on all labelled documents.
     Documents that fail the fixed limits are left out. Without any good document no text is rejected.
     """
-    picked = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("good")).orderBy(F.xxhash64(key), key).limit(sample)
-    rows = statistics(docs.select(key, text).join(F.broadcast(picked), key), text).where(~base_failed())
+    known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("good"))
+    picked = known.orderBy(F.xxhash64(key), key).limit(sample)
+    texts = docs.select(key, text)
+    rows = statistics(texts.join(F.broadcast(picked), key), text).where(~base_failed())
     rows = rows.select(F.xxhash64(key).alias("at"), "good", *COUNTS).toArrow().sort_by("at")
-    return grow(features(np.column_stack([rows.column(c).to_numpy() for c in COUNTS])), rows.column("good").to_numpy() == 1, price)
+    forest = grow(features(np.column_stack([rows.column(c).to_numpy() for c in COUNTS])), rows.column("good").to_numpy() == 1)
+    # Texts are never shuffled: few labels go to them, many meet their path lengths.
+    few = at_most(known, LABELS)
+    judged = statistics(texts.join(F.broadcast(known), key) if few else texts, text, forest).where(~base_failed())
+    judged = judged if few else judged.select(key, "path_length").join(known, key)
+    counts = judged.groupBy(F.floor(F.col("path_length") * STEPS).alias("steps"), (F.col("good") == 1).alias("good")).count()
+    forest.least = least_path_length([tuple(r) for r in counts.collect()], price)
+    return forest
 
 
 def judge(docs: DataFrame, forest: IsolationForest, text: str = "text") -> DataFrame:
