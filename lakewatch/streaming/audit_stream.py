@@ -48,24 +48,21 @@ def start_event_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                        ) -> StreamingQuery:
     """Start the ingest query: events by date and the quarantine by reason.
 
-    One query reads each micro-batch once; ``foreachBatch`` keeps the parsed
-    batch while writing both outputs into folders named after the batch id.
+    ``foreachBatch`` writes both outputs into folders named after the batch id. Each
+    write parses the batch's lines anew: they are never held, so a task's work is one
+    split of the files, however many lines a batch has.
     A batch replayed after a failure overwrites its own folders, so nothing
     is lost or written twice.
     """
     rows = _outcomes(lines, settings)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parsed = F.col("outcome") == "parsed"
-            (batch.where(parsed).select("date", "cmd", "path").write.mode("overwrite")
-             .partitionBy("date").parquet(f"{out_dir}/events/batch_id={batch_id}"))
-            (batch.where(~parsed).select("file_name", "value", F.col("outcome").alias("reason"))
-             .write.mode("overwrite").partitionBy("reason")
-             .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        parsed = F.col("outcome") == "parsed"
+        (batch.where(parsed).select("date", "cmd", "path").write.mode("overwrite")
+         .partitionBy("date").parquet(f"{out_dir}/events/batch_id={batch_id}"))
+        (batch.where(~parsed).select("file_name", "value", F.col("outcome").alias("reason"))
+         .write.mode("overwrite").partitionBy("reason")
+         .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (rows.writeStream.foreachBatch(write_batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lakewatch.jobs import streaming
 from lakewatch.jobs.common import snapshots, tables
@@ -58,6 +59,16 @@ def test_stream_ingest_survives_restart(spark, small, scratch):
     assert stream.read_quarantine(spark, out).count() > 0
 
 
+def test_stream_ingest_holds_no_batch(spark, small, scratch, monkeypatch):
+    held, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda self, *a: held.append(1) or persist(self, *a))
+    out = os.path.join(scratch, "out")
+    stream.start_event_ingest(stream.audit_line_stream(spark, tables(spark, small).path("audit_lines")),
+                              out, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert stream.read_events(spark, out).count() > 0
+    assert not held
+
+
 def test_stream_counts_survive_restart(spark, small, scratch):
     t = tables(spark, small)
     parts = _split_by_day(spark, t.audit_lines, os.path.join(scratch, "parts"))
