@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from lakewatch.operators.audit import audit_parse, audit_token_layouts
+import pytest
+
+from lakewatch.operators.audit import audit_parse, audit_token_layouts, duplicate_log_lines
 from tests.builders import audit_line, lines
 
 F_ = "/logs/20240301/x.log"
@@ -64,3 +66,12 @@ def test_token_layouts(spark):
     df = lines(spark, [(F_, audit_line("open", "/a")), (F_, audit_line("open", "/a")), (F_, "")])
     got = {r["n_tokens"]: r["n_lines"] for r in audit_token_layouts(df).collect()}
     assert got == {13: 2, 1: 1}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_repeated_lines_are_found_without_grouping_all_text(spark, broadcast_rows):
+    once = [("a.log", f"line {i}") for i in range(20)]
+    log = lines(spark, [*once, ("a.log", ""), ("a.log", ""), ("a.log", "line 3"), ("b.log", "line 4"), ("b.log", "line 5")])
+    found = duplicate_log_lines(log, broadcast_rows)
+    assert {tuple(r) for r in found.collect()} == {("a.log", "", 2), ("a.log", "line 3", 2)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
