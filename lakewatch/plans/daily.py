@@ -270,16 +270,25 @@ def _mark(spark: SparkSession, progress: str, days: list, phase: str) -> None:
         "append").parquet(progress)
 
 
-def _chunk_rows(prepared: PreparedCatalog, days: list, settings: Settings) -> DataFrame:
-    """The snapshot rows of every day of a chunk (a generator, not a join)."""
+def absent_rows(prepared: PreparedCatalog, days: list, stored: DataFrame, settings: Settings) -> DataFrame:
+    """The snapshot rows of every day of a chunk whose keys ``stored`` lacks.
+
+    Tables are joined once with the days they are stored for, and only then repeated for
+    each missing day: the shuffle does not grow with the number of days.
+    """
     rows = snapshot_rows(prepared.kept, prepared.sizes, days[0], settings.fs_prefix).drop("date")
-    return rows.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("date"),
-                       *rows.columns).select(*SNAPSHOT_COLUMNS)
+    has = [f"__has_{i}" for i in range(len(days))]
+    known = stored.where(F.col("date").isin(days)).groupBy("db", "table_name").agg(
+        *[F.max(F.col("date") == F.lit(d)).alias(h) for d, h in zip(days, has)])
+    missing = F.array_compact(F.array(*[
+        F.when(~F.coalesce(F.col(h), F.lit(False)), F.lit(d)) for d, h in zip(days, has)]))
+    return (rows.join(known, ["db", "table_name"], "left")
+            .select(F.explode(missing).alias("date"), *rows.columns).select(*SNAPSHOT_COLUMNS))
 
 
 def _store_chunk_snapshots(spark: SparkSession, prepared: PreparedCatalog, days: list,
                            store: SnapshotStore, progress: str, settings: Settings) -> None:
-    store.insert_if_absent(_chunk_rows(prepared, days, settings), days)
+    store.insert_new(absent_rows(prepared, days, store.read(days), settings))
     _mark(spark, progress, days, "done")
 
 
@@ -297,10 +306,13 @@ def count_backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_p
     # Event dates are calendar days: a small, bounded set.
     event_dates = [r["date"] for r in events.select("date").distinct().collect()]
     before = store.read(sorted(set(event_dates) | set(days)))
-    inserted = _chunk_rows(prepared, days, settings).join(before.select(*SNAPSHOT_KEY),
-                                                          SNAPSHOT_KEY, "left_anti")
+    inserted = absent_rows(prepared, days, before, settings)
     visible = (before.withColumn("visible_from", F.lit(None).cast("date"))
                .unionByName(inserted.withColumn("visible_from", F.col("date"))))
+    # Read several times below: to size the join, and for the join itself.
+    tables = f"{usage_dir}-tables/{days[0].isoformat()}"
+    visible.select(*SNAPSHOT_KEY, "location", "visible_from").write.parquet(tables)
+    visible = spark.read.parquet(tables)
     counts = segment_access_counts(events, visible, settings.fs_prefix, settings.broadcast_rows,
                                    carry=("log_day",), visible_from="visible_from")
     out = f"{usage_dir}/{days[0].isoformat()}"

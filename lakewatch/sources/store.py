@@ -76,10 +76,14 @@ class SnapshotStore:
         existing = self.read(dates).select(*SNAPSHOT_KEY)
         new = _dates_filter(rows.select(*SNAPSHOT_COLUMNS), dates).join(
             existing, SNAPSHOT_KEY, "left_anti")
+        return self.insert_new(new)
+
+    def insert_new(self, new: DataFrame) -> int:
+        """Append rows whose keys are known not to be stored yet; return how many were written."""
         obs = Observation("snapshot_insert")
         observed = new.observe(obs, F.count(F.lit(1)).alias("n"))
         observed.write.mode("append").partitionBy("date").parquet(self.path)
-        return observed_count(obs, rows.limit(0))  # no measure: there was nothing to insert
+        return observed_count(obs, new.limit(0))  # no measure: there was nothing to insert
 
 
 COMMITS = "run_id string, attempt_id string, committed_at timestamp, replaces array<date>"

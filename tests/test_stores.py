@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import audit as fa
 from lakewatch.jobs.common import SETTINGS, snapshots, tables
+from lakewatch.operators.attribution import segment_access_counts
 from lakewatch.plans import daily as plan
 from lakewatch.schemas import USAGE
 from lakewatch.session import new_run_dir
@@ -118,3 +119,27 @@ def test_backfill_restart_after_counting_before_storing(spark, small):
     a, b = (sorted(spark_rows(x.select(*cols))[1], key=repr) for x in (once, again))
     assert a == b
     assert store.read().count() == stores(once_work)[0].read().count()
+
+
+def test_missing_days_are_found_with_one_row_per_table(spark):
+    kept = spark.createDataFrame([("d", t, 1, "T", 1, f"hdfs://nn1/w/{t}", "orc") for t in ("a", "b")],
+                                 "db string, table_name string, sd_id long, tbl_type string, create_time long, location string, slib string")
+    sizes = spark.createDataFrame([("hdfs://nn1/w/a", 5)], "location string, filesize long")
+    days = [dt.date(2024, 3, d) for d in (1, 2, 4)]
+    stored = spark.createDataFrame([(days[1], "d", "a"), (dt.date(2024, 3, 3), "d", "b")], "date date, db string, table_name string")
+    new = plan.absent_rows(plan.PreparedCatalog(kept, sizes, kept), days, stored, SETTINGS)
+    assert sorted((r.table_name, r.date.day, r.filesize) for r in new.collect()) == [
+        ("a", 1, 5), ("a", 4, 5), ("b", 1, None), ("b", 2, None), ("b", 4, None)]
+    text = new._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Generate explode") < text.index("Join LeftOuter")  # days multiply above the joins
+
+
+def test_counts_by_shuffle_join_move_no_paths(spark):
+    events = spark.createDataFrame([(D1, "open", f"/w/a/f{i % 7}") for i in range(20)] + [(D1, "open", "/w/a"), (D2, "open", "/w/a/b/x")],
+                                   "date date, cmd string, path string")
+    history = spark.createDataFrame([(d, "d", n, f"hdfs://nn1/w/{n}") for d in (D1, D2) for n in ("a", "a/b")],
+                                    "date date, db string, table_name string, location string")
+    counts = segment_access_counts(events, history, max_broadcast_rows=0)
+    assert {(r.date, r.table_name, r.cmdcount) for r in counts.collect()} == {(D1, "a", 21), (D2, "a", 1), (D2, "a/b", 1)}
+    plan_text = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan_text.splitlines() if "Aggregate" in x and "path#" in x.split("], [")[0]]
