@@ -38,10 +38,10 @@ from lakewatch.functions.dates import as_date, snapshot_date
 from lakewatch.operators import audit as audit_ops
 from lakewatch.operators import catalog as cat
 from lakewatch.operators.storage import location_sizes
-from lakewatch.operators.attribution import segment_access_counts
+from lakewatch.operators.attribution import monthly_access_counts, monthly_tables
 from lakewatch.operators.usage import size_enrichment, table_access_counts
 from lakewatch.plans.ingest import INGESTED, ingest_audit_lines
-from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, USAGE, USAGE_COLUMNS
+from lakewatch.schemas import CATALOG_COLUMNS, SNAPSHOT_COLUMNS, USAGE, USAGE_COLUMNS
 from lakewatch.session import fresh_dir, observed_count, path_exists
 from lakewatch.settings import DEFAULT, Settings
 from lakewatch.sources.audit_log import read_audit_text
@@ -309,15 +309,13 @@ def count_backfill_chunk(spark: SparkSession, prepared: PreparedCatalog, audit_p
     inserted = absent_rows(prepared, days, before, settings)
     visible = (before.withColumn("visible_from", F.lit(None).cast("date"))
                .unionByName(inserted.withColumn("visible_from", F.col("date"))))
-    # Read several times below: to size the join, and for the join itself.
-    tables = f"{usage_dir}-tables/{days[0].isoformat()}"
-    visible.select(*SNAPSHOT_KEY, "location", "visible_from").write.parquet(tables)
-    visible = spark.read.parquet(tables)
-    counts = segment_access_counts(events, visible, settings.fs_prefix, settings.broadcast_rows,
-                                   carry=("log_day",), visible_from="visible_from")
-    out = f"{usage_dir}/{days[0].isoformat()}"
-    (counts.join(prepared.sizes.select("location", "filesize"), "location")
-     .select(F.date_add("log_day", 1).alias("run_date"), *USAGE_COLUMNS)
-     .write.parquet(out))
+    # Sizes join the tables, not the many more counts. Written as it is read several times
+    # below: to size the join, and for the join itself.
+    path = f"{usage_dir}-tables/{days[0].isoformat()}"
+    (monthly_tables(visible, settings.fs_prefix, "visible_from")
+     .join(prepared.sizes.select("location", "filesize"), "location").write.parquet(path))
+    counts = monthly_access_counts(events, spark.read.parquet(path), settings.broadcast_rows,
+                                   carry=("log_day",), table_columns=("filesize",))
     run_dates = [d + dt.timedelta(days=1) for d in days]
-    backfill_store.append(spark.read.parquet(out), replace=run_dates)
+    backfill_store.append(counts.select(F.date_add("log_day", 1).alias("run_date"), *USAGE_COLUMNS),
+                          replace=run_dates)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.functions import audit as fa
 from lakewatch.jobs.common import SETTINGS, snapshots, tables
-from lakewatch.operators.attribution import segment_access_counts
+from lakewatch.operators.attribution import monthly_access_counts, monthly_tables, segment_access_counts
 from lakewatch.plans import daily as plan
 from lakewatch.schemas import USAGE
 from lakewatch.session import new_run_dir
@@ -143,3 +143,32 @@ def test_counts_by_shuffle_join_move_no_paths(spark):
     assert {(r.date, r.table_name, r.cmdcount) for r in counts.collect()} == {(D1, "a", 21), (D2, "a", 1), (D2, "a/b", 1)}
     plan_text = counts._jdf.queryExecution().optimizedPlan().toString()
     assert not [x for x in plan_text.splitlines() if "Aggregate" in x and "path#" in x.split("], [")[0]]
+
+
+def test_counts_by_shuffle_join_deal_out_names_once(spark):
+    """Names cross a shuffle with the tables' rows, one for each month, and not with every count."""
+    events = spark.createDataFrame([(D1, "open", "/w/a/f"), (D2, "open", "/w/a/f")], "date date, cmd string, path string")
+    history = spark.createDataFrame([(d, "d", "a", "hdfs://nn1/w/a/") for d in (D1, D2, D2)],
+                                    "date date, db string, table_name string, location string")
+    counts = segment_access_counts(events, history, max_broadcast_rows=0)
+    assert {(r.date, r.location, r.cmdcount) for r in counts.collect()} == {(D1, "hdfs://nn1/w/a/", 1), (D2, "hdfs://nn1/w/a/", 2)}
+    plan_text = segment_access_counts(events, history, max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
+    dealt = [x for x in plan_text.splitlines() if "Exchange hashpartitioning" in x and "table_name#" in x]
+    assert dealt and not [x for x in dealt if "cmd#" in x]
+
+
+def test_rows_of_a_month_keep_their_days_copies_and_first_run(spark):
+    d3, april = dt.date(2024, 3, 31), dt.date(2024, 4, 1)
+    rows = [(D1, None), (D1, None), (D2, D2), (d3, april), (april, None)]
+    history = spark.createDataFrame([(d, "d", "a", "hdfs://nn1/w/a", v) for d, v in rows],
+                                    "date date, db string, table_name string, location string, visible_from date")
+    months = monthly_tables(history, visible_from="visible_from")
+    assert sorted((r.month.month, -1 if r.wait is None else r.wait, sum(r.days)) for r in months.collect()) == [
+        (3, -1, 2), (3, 0, 1), (3, 1, 1), (4, -1, 1)]
+    events = spark.createDataFrame([(run, day, "open", "/w/a/f") for run in (D1, D2, d3, april) for day in (D1, D2, d3, april)],
+                                   "log_day date, date date, cmd string, path string")
+    want = {(run, D1): 2 for run in (D1, D2, d3, april)} | {(run, april): 1 for run in (D1, D2, d3, april)}
+    want |= {(run, D2): 1 for run in (D2, d3, april)} | {(april, d3): 1}
+    for most in (0, 1000):
+        counts = monthly_access_counts(events, months, most, carry=("log_day",))
+        assert {(r.log_day, r.date): r.cmdcount for r in counts.collect()} == want
